@@ -49,7 +49,7 @@ def malformed_lines(raw: DataFrame) -> DataFrame:
 
 def decode_observations(raw: DataFrame, on_malformed: str = "fail",
                         bad_codes: tuple[str, ...] = BAD_CODES,
-                        extra: tuple[str, ...] = ()) -> DataFrame:
+                        extra: tuple[str, ...] = (), with_time: bool = False) -> DataFrame:
     """Decode and mask lines into observations.
 
     Temperature is in degrees C; direction in degrees; speed in tenths of
@@ -57,7 +57,8 @@ def decode_observations(raw: DataFrame, on_malformed: str = "fail",
     degree.  A measure is null at its sentinel or when its quality code is
     in ``bad_codes``; a coordinate is null only at its sentinel.  ``extra``
     names further layout fields to carry as raw text (such as
-    ``wban_id``).
+    ``wban_id``).  ``with_time`` adds ``obs_ts`` (date and HHMM time, null
+    when the time is not valid) and ``hour`` (null unless 0-23).
     """
     v = F.col("value")
     checked = _guard(raw, P.line_problem(v), on_malformed, "line")
@@ -78,6 +79,8 @@ def decode_observations(raw: DataFrame, on_malformed: str = "fail",
         P.int_or_null(v, "lon").alias("lon"),
         *[P.fixed(v, name).alias(name) for name in extra],
     ]
+    if with_time:
+        cols += [P.obs_timestamp(v).alias("obs_ts"), P.obs_hour(v).alias("hour")]
     return checked.select(*cols)
 
 

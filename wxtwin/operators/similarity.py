@@ -31,6 +31,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wxtwin.operators.joins import broadcast_if_small
+
 # Profile attributes a search may compare, in their canonical order.
 ATTRIBUTES = ("avg_temp", "avg_wind_speed", "avg_ceiling", "avg_wind_dir", "avg_visibility")
 DIMS = tuple(f"_d{j}" for j in range(len(ATTRIBUTES)))
@@ -87,10 +89,8 @@ def euclidean(left: str, right: str) -> Column:
     return F.sqrt(total)
 
 
-def _counted(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` if a count shows it is small; otherwise leave the
-    join to a shuffle.  The caller persists ``df`` first."""
-    return F.broadcast(df) if df.count() <= limit else df
+def _counted(df: DataFrame) -> DataFrame:
+    return broadcast_if_small(df, BROADCAST_ROWS)
 
 
 def _cell_of(cuts: Column, x: Column) -> Column:
@@ -229,6 +229,48 @@ def nearest(origins: DataFrame, targets: DataFrame, group: list[str], k: int = 1
                     *[F.col(f"_best.{p}").alias(p) for p in payload]))
 
 
+USE = tuple(f"use_{a}" for a in ATTRIBUTES)
+
+
+def with_mask(df: DataFrame, attrs: tuple[str, ...]) -> DataFrame:
+    """Add the ``use_`` columns that select ``attrs`` for a masked search."""
+    return df.select("*", *[F.lit(a in attrs).alias(f"use_{a}") for a in ATTRIBUTES])
+
+
+def masked_vector() -> list[Column]:
+    """Search dimensions chosen row by row by the ``use_`` columns."""
+    return [F.when(F.col(u), F.col(a).cast("double")).otherwise(F.lit(0.0)).alias(d)
+            for a, u, d in zip(ATTRIBUTES, USE, DIMS)]
+
+
+def masked_has_all() -> Column:
+    cond = F.lit(True)
+    for a, u in zip(ATTRIBUTES, USE):
+        cond = cond & (~F.col(u) | F.col(a).isNotNull())
+    return cond
+
+
+def masked_twin_matches(origins: DataFrame, targets: DataFrame, group: tuple[str, ...] = (),
+                        origin_key: str = "station_id", k: int = 1, epsilon: float = 0.0,
+                        **tuning) -> DataFrame:
+    """Like ``twin_matches``, with the attribute set chosen per row by the
+    boolean ``use_`` columns of both sides.  Each distinct attribute set is
+    its own search group, so many searches share one distributed job."""
+    group = [*group, *USE]
+    o = (origins.where(masked_has_all())
+         .select(*group, F.col(origin_key).alias("_oid"), F.col("station_id").alias("_sid"),
+                 *masked_vector()))
+    t = (targets.where(masked_has_all() & F.col("avg_lat").isNotNull()
+                       & F.col("avg_lon").isNotNull())
+         .select(*group, F.col("station_id").alias("_tid"),
+                 F.col("avg_lat").alias("match_lat"), F.col("avg_lon").alias("match_lon"),
+                 *masked_vector()))
+    found = nearest(o, t, group, k=k, epsilon=epsilon, payload=("match_lat", "match_lon"),
+                    **tuning)
+    return found.select(*group, F.col("_oid").alias(origin_key), "rank",
+                        F.col("_tid").alias("match_id"), "match_lat", "match_lon", "distance")
+
+
 def _search_inputs(origins: DataFrame, targets: DataFrame, attrs: tuple[str, ...],
                    group: list[str], origin_key: str):
     o = (origins.where(has_all(attrs))

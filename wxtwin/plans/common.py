@@ -4,6 +4,7 @@ and summarised forms of the raw lines that most jobs start from."""
 from __future__ import annotations
 
 import datetime as _dt
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,10 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return configured
+    if spark.sparkContext.master.startswith("local"):
+        # A single-machine session: its own disk is shared by all tasks.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wxtwin-"))
+        return jsc.sc().getCheckpointDir().get()
     raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
 
 
@@ -50,9 +55,11 @@ def raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "surface_lines")
 
 
-def observations(spark: SparkSession, tables_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
+def observations(spark: SparkSession, tables_dir: str, extra: tuple[str, ...] = (),
+                 with_time: bool = False) -> DataFrame:
     """Decoded and masked observations, malformed lines left out."""
-    return decode_observations(raw_lines(spark, tables_dir), on_malformed="drop", extra=extra)
+    return decode_observations(raw_lines(spark, tables_dir), on_malformed="drop", extra=extra,
+                               with_time=with_time)
 
 
 def in_years(df: DataFrame, first_year: int | None, last_year: int | None) -> DataFrame:

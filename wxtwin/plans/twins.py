@@ -125,22 +125,35 @@ def all_month_twins(spark: SparkSession, tables_dir: str, attributes=None) -> Da
                          "match_id", "distance")
 
 
+def attribute_subsets() -> list[tuple[str, ...]]:
+    """The 31 non-empty subsets of the five attributes, smallest first."""
+    return [subset for size in range(1, len(S.ATTRIBUTES) + 1)
+            for subset in combinations(S.ATTRIBUTES, size)]
+
+
+def _each_subset(df: DataFrame) -> DataFrame:
+    """Every row once per attribute subset, with its label and ``use_``
+    mask, generated in place (no join)."""
+    rows = F.array(*[
+        F.struct(F.lit(",".join(sub)).alias("attributes"),
+                 *[F.lit(a in sub).alias(u) for a, u in zip(S.ATTRIBUTES, S.USE)])
+        for sub in attribute_subsets()
+    ])
+    return df.select("*", F.inline(rows))
+
+
 def twin_subset_sweep(spark: SparkSession, tables_dir: str, origin=DEFAULT_ORIGIN,
                       target=DEFAULT_TARGET) -> DataFrame:
-    """Twins under each of the 31 non-empty attribute subsets."""
+    """Twins under each of the 31 non-empty attribute subsets, found in one
+    search whose groups are the subsets."""
     s = summary_months(spark, tables_dir, [origin, target])
-    o = s.where((F.col("year") == origin[0]) & (F.col("month") == origin[1]))
-    t = s.where((F.col("year") == target[0]) & (F.col("month") == target[1]))
-    parts = []
-    for size in range(1, len(S.ATTRIBUTES) + 1):
-        for subset in combinations(S.ATTRIBUTES, size):
-            r = S.weather_twins(o, t, subset)
-            parts.append(r.select(F.lit(",".join(subset)).alias("attributes"), "origin_id",
-                                  "match_id", "distance"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    o = _each_subset(s.where((F.col("year") == origin[0]) & (F.col("month") == origin[1])))
+    t = _each_subset(s.where((F.col("year") == target[0]) & (F.col("month") == target[1])))
+    found = S.masked_twin_matches(o, t, group=("attributes",))
+    found = found.select("attributes", "station_id", "match_id", "distance")
+    return (o.select("attributes", "station_id")
+            .join(found, ["attributes", "station_id"], "left")
+            .select("attributes", F.col("station_id").alias("origin_id"), "match_id", "distance"))
 
 
 def twin_geo_separation(spark: SparkSession, tables_dir: str, origin=DEFAULT_ORIGIN,

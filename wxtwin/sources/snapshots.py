@@ -82,3 +82,25 @@ def duplicate_profiles(snapshots: DataFrame) -> DataFrame:
     return (ids.where(F.col("station_id").isNotNull())
             .groupBy("path", "station_id").agg(F.count(F.lit(1)).alias("n_profiles"))
             .where(F.col("n_profiles") >= 2))
+
+
+# A month file name: <year>/<year>-<month>.json with the month unpadded.
+MONTH_FILE = r"(?:^|/)([1-9][0-9]*)/([1-9][0-9]*)-([1-9][0-9]*)\.json$"
+
+
+def all_profiles(snapshots: DataFrame) -> DataFrame:
+    """Profiles of every month file, with the year and month its name
+    gives and a unique ``_row`` key (position and path)."""
+    path = F.col("path")
+    named = snapshots.select(
+        "path", "body",
+        F.regexp_extract(path, MONTH_FILE, 1).alias("_y"),
+        F.regexp_extract(path, MONTH_FILE, 2).alias("_y2"),
+        F.regexp_extract(path, MONTH_FILE, 3).alias("_m"),
+    ).where((F.col("_y") != "") & (F.col("_y") == F.col("_y2")))
+    elements = named.select("path", F.col("_y").cast("int").alias("year"),
+                            F.col("_m").cast("int").alias("month"),
+                            F.posexplode(F.from_json("body", "array<map<string,string>>"))
+                            .alias("pos", "element"))
+    profiles = profiles_from_elements(elements, keep=("year", "month", "path", "pos"))
+    return profiles.withColumn("_row", F.concat_ws("#", F.col("pos").cast("string"), "path"))
