@@ -1,0 +1,41 @@
+"""Each query that SQL can state, compared with its reference SQL run in
+DuckDB over the same stored tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from tests.compare import assert_same_rows, duckdb_result, rows_of
+from wxtwin.plans import lines, monthly
+
+CASES = {
+    "station_line_counts": (lines.station_line_counts, lines.STATION_LINE_COUNTS_SQL),
+    "distinct_station_count": (lines.distinct_station_count, lines.DISTINCT_STATION_COUNT_SQL),
+    "malformed_line_quarantine": (lines.malformed_line_quarantine,
+                                  lines.MALFORMED_LINE_QUARANTINE_SQL),
+    "decoded_observations": (lines.decoded_observations, lines.DECODED_OBSERVATIONS_SQL),
+    "line_validation_summary": (lines.line_validation_summary, lines.LINE_VALIDATION_SUMMARY_SQL),
+    "measure_quality_profile": (lines.measure_quality_profile, lines.MEASURE_QUALITY_PROFILE_SQL),
+    "duplicate_line_report": (lines.duplicate_line_report, lines.DUPLICATE_LINE_REPORT_SQL),
+    "landing_latency": (lines.landing_latency, lines.LANDING_LATENCY_SQL),
+    "wban_conflicts": (lines.wban_conflicts, lines.WBAN_CONFLICTS_SQL),
+    "monthly_station_summary": (monthly.monthly_station_summary,
+                                monthly.MONTHLY_STATION_SUMMARY_SQL),
+    "monthly_measure_means": (monthly.monthly_measure_means, monthly.MONTHLY_MEASURE_MEANS_SQL),
+    "station_month_outcomes": (monthly.station_month_outcomes, monthly.STATION_MONTH_OUTCOMES_SQL),
+    "station_month_coverage": (monthly.station_month_coverage, monthly.STATION_MONTH_COVERAGE_SQL),
+}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, data_root, name, scale):
+    query, sql = CASES[name]
+    tables_dir = f"{data_root}/{scale}"
+    got = query(spark, tables_dir)
+    columns = got.columns
+    expected = duckdb_result(tables_dir, sql)
+    spark_rows = [tuple(r[c] for c in columns) for r in got.collect()]
+    spark_rows = [tuple(x if not hasattr(x, "tolist") else x.tolist() for x in r)
+                  for r in spark_rows]
+    assert_same_rows(spark_rows, rows_of(expected, columns), rel=1e-7)
