@@ -12,7 +12,7 @@ from wxtwin.plans.common import (
     in_years, job_dir, observations, raw_lines, run_label, run_start, shared_dir, summary,
 )
 from wxtwin.plans.lines import DECODED_LINES_SQL
-from wxtwin.sources.store import read_back, write_partitioned
+from wxtwin.sources.store import path_exists, read_back, write_partitioned
 
 SUMMARY_STATS_SQL = DECODED_LINES_SQL + """,
 stats AS (
@@ -149,13 +149,12 @@ def refresh_summary(spark: SparkSession, raw: DataFrame, table: str, first_year:
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "month").parquet(table))
     written = {(r.year, r.month) for r in fresh.select("year", "month").distinct().collect()}
-    try:
-        stored = spark.read.parquet(table).select("year", "month").distinct()
-        stale = [(r.year, r.month) for r in stored.where(
-            F.col("year").between(first_year, last_year)).collect()
-            if (r.year, r.month) not in written]
-    except Exception:  # no table yet
-        stale = []
+    stored = spark.read.parquet(table).select("year", "month").distinct() if path_exists(
+        spark, f"{table.rstrip('/')}/_SUCCESS") else None
+    stale = [] if stored is None else [
+        (r.year, r.month)
+        for r in stored.where(F.col("year").between(first_year, last_year)).collect()
+        if (r.year, r.month) not in written]
     empty = fresh.limit(0).drop("year", "month")
     for y, m in stale:
         empty.write.mode("overwrite").parquet(f"{table.rstrip('/')}/year={y}/month={m}")

@@ -106,6 +106,17 @@ def mutual_twins(spark: SparkSession, tables_dir: str, month=DEFAULT_TARGET,
             .select("station_a", "station_b", "distance"))
 
 
+def twin_graph_components(spark: SparkSession, tables_dir: str, month=DEFAULT_TARGET,
+                          attributes=None) -> DataFrame:
+    """Stations of one month grouped into connected components of the
+    graph that joins each station to its twin."""
+    from wxtwin.operators.graph import successor_components
+    m = _month_matches(spark, tables_dir, month, attributes)
+    edges = m.select(F.col("origin_id").alias("node"), F.col("match_id").alias("next"))
+    comps = successor_components(edges)
+    return comps.select(F.col("node").alias("station_id"), "component_id", "component_size")
+
+
 def all_month_twins(spark: SparkSession, tables_dir: str, attributes=None) -> DataFrame:
     """Twins of every month's profiles in the following calendar month.
 

@@ -94,3 +94,8 @@ def read_json_arrays(spark: SparkSession, root: str, schema) -> DataFrame:
             .option("recursiveFileLookup", True).option("pathGlobFilter", "*.json")
             .json(base)
             .withColumn("_path", F.col("_metadata.file_path")))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jvm = _hadoop_fs(spark, path)
+    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path)))
