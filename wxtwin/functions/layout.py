@@ -90,7 +90,3 @@ MEASURE_CODES: dict[str, str] = {
 # Quality codes that mark a reading as erroneous.
 BAD_CODES = ("3", "7")
 
-
-def sentinel_value(name: str) -> int:
-    """Numeric value of a numeric field's all-nines sentinel."""
-    return int(BY_NAME[name].sentinel)

@@ -17,7 +17,6 @@ from wxtwin.functions.layout import (
     MEASURE_CODES,
     MIN_SUMMARY_LENGTH,
     SUMMARY_NUMERIC,
-    sentinel_value,
 )
 
 # Reasons a line cannot be used by the monthly job, in the order they are
@@ -122,9 +121,9 @@ def raw_int(value: Column | str, name: str) -> Column:
 
 
 def int_or_null(value: Column | str, name: str) -> Column:
-    """Integer value of a numeric field, null at its sentinel."""
-    raw = raw_int(value, name)
-    return F.when(raw != F.lit(sentinel_value(name)), raw)
+    """Integer value of a numeric field, null when its text is the
+    sentinel."""
+    return F.when(~is_sentinel(value, name), raw_int(value, name))
 
 
 def text_or_null(value: Column | str, name: str) -> Column:
@@ -144,7 +143,7 @@ def masked_measure(value: Column | str, name: str, bad_codes=BAD_CODES) -> Colum
 
 
 def is_sentinel(value: Column | str, name: str) -> Column:
-    return raw_int(value, name) == F.lit(sentinel_value(name))
+    return fixed(value, name) == F.lit(BY_NAME[name].sentinel)
 
 
 def has_bad_code(value: Column | str, name: str, bad_codes=BAD_CODES) -> Column:

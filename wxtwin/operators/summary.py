@@ -16,9 +16,6 @@ from wxtwin.functions import parse as P
 
 MONTH_KEY = ("year", "month", "station_id")
 FOUR_MEASURES = ("temp", "wind_speed", "ceiling", "visibility")
-# Names the summary uses for the four measures' columns.
-SUMMARY_NAME = {"temp": "temp", "wind_speed": "wind_speed", "ceiling": "ceiling",
-                "visibility": "visibility"}
 DEFAULT_MIN_OBSERVATIONS = 30
 DEFAULT_MAX_STDDEV = 300.0
 

@@ -45,24 +45,24 @@ decoded AS (
     CAST(substring(value, 20, 2) AS INTEGER) AS month,
     CAST(substring(value, 22, 2) AS INTEGER) AS day,
     substring(value, 5, 6) AS station_id,
-    CASE WHEN CAST(substring(value, 88, 5) AS INTEGER) <> 9999
+    CASE WHEN substring(value, 88, 5) <> '+9999'
           AND substring(value, 93, 1) NOT IN ('3', '7')
          THEN CAST(substring(value, 88, 5) AS INTEGER) / 10 END AS temp,
-    CASE WHEN CAST(substring(value, 61, 3) AS INTEGER) <> 999
+    CASE WHEN substring(value, 61, 3) <> '999'
           AND substring(value, 64, 1) NOT IN ('3', '7')
          THEN CAST(substring(value, 61, 3) AS INTEGER) END AS wind_dir,
-    CASE WHEN CAST(substring(value, 66, 4) AS INTEGER) <> 9999
+    CASE WHEN substring(value, 66, 4) <> '9999'
           AND substring(value, 70, 1) NOT IN ('3', '7')
          THEN CAST(substring(value, 66, 4) AS INTEGER) END AS wind_speed,
-    CASE WHEN CAST(substring(value, 71, 5) AS INTEGER) <> 99999
+    CASE WHEN substring(value, 71, 5) <> '99999'
           AND substring(value, 76, 1) NOT IN ('3', '7')
          THEN CAST(substring(value, 71, 5) AS INTEGER) END AS ceiling,
-    CASE WHEN CAST(substring(value, 79, 6) AS INTEGER) <> 999999
+    CASE WHEN substring(value, 79, 6) <> '999999'
           AND substring(value, 85, 1) NOT IN ('3', '7')
          THEN CAST(substring(value, 79, 6) AS INTEGER) END AS visibility,
-    CASE WHEN CAST(substring(value, 29, 6) AS INTEGER) <> 99999
+    CASE WHEN substring(value, 29, 6) <> '+99999'
          THEN CAST(substring(value, 29, 6) AS INTEGER) END AS lat,
-    CASE WHEN CAST(substring(value, 35, 7) AS INTEGER) <> 999999
+    CASE WHEN substring(value, 35, 7) <> '+999999'
          THEN CAST(substring(value, 35, 7) AS INTEGER) END AS lon
   FROM checked WHERE reason IS NULL
 )"""
@@ -131,11 +131,11 @@ FROM decoded GROUP BY station_id HAVING count(DISTINCT substring(value, 11, 5))
 MEASURE_QUALITY_PROFILE_SQL = DECODED_LINES_SQL + """,
 states AS (
   SELECT year, month, m.measure,
-         CAST(substring(value, m.pos, m.len) AS INTEGER) = m.sentinel AS at_sentinel,
+         substring(value, m.pos, m.len) = m.sentinel AS at_sentinel,
          substring(value, m.code_pos, 1) IN ('3', '7') AS bad_code
-  FROM decoded, (VALUES ('temp', 88, 5, 9999, 93), ('wind_dir', 61, 3, 999, 64),
-                        ('wind_speed', 66, 4, 9999, 70), ('ceiling', 71, 5, 99999, 76),
-                        ('visibility', 79, 6, 999999, 85)) m(measure, pos, len, sentinel, code_pos)
+  FROM decoded, (VALUES ('temp', 88, 5, '+9999', 93), ('wind_dir', 61, 3, '999', 64),
+                        ('wind_speed', 66, 4, '9999', 70), ('ceiling', 71, 5, '99999', 76),
+                        ('visibility', 79, 6, '999999', 85)) m(measure, pos, len, sentinel, code_pos)
 )
 SELECT year, month, measure, count(*) AS n_lines,
        count(*) FILTER (WHERE at_sentinel) AS n_sentinel,
