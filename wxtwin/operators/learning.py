@@ -12,7 +12,7 @@ import math
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,72 +28,83 @@ def _station_window():
 
 
 def forecast_features(summary: DataFrame) -> DataFrame:
-    """Per station-month, what is known before that month: the same
-    month a year earlier, the previous month, the month thirteen months
-    earlier, and the mean of all earlier months."""
+    """Per station-month, what is known before that month: the value a
+    year earlier, the previous month's, the mean of all earlier months, and
+    the mean of the same calendar month in earlier years."""
     rows = summary.where(F.col("avg_temp").isNotNull()).select(
-        "station_id", "year", "month", "avg_temp", "avg_lat", month_index().alias("_mi"))
+        "station_id", "year", "month", "avg_temp", month_index().alias("_mi"))
     w = _station_window()
+    same_month = Window.partitionBy("station_id", "month").orderBy("year")
 
     def at(offset: int) -> Column:
         return F.first("avg_temp").over(w.rangeBetween(-offset, -offset))
 
     return rows.select(
-        "*",
-        at(12).alias("lag12"), at(1).alias("lag1"), at(13).alias("lag13"),
+        "*", at(12).alias("lag12"), at(1).alias("lag1"),
         F.avg("avg_temp").over(w.rangeBetween(Window.unboundedPreceding, -1)).alias("past_mean"),
+        F.avg("avg_temp").over(same_month.rowsBetween(Window.unboundedPreceding, -1))
+        .alias("same_month_mean"),
     )
 
 
-def baseline(features: DataFrame, global_mean: Column) -> Column:
+def baseline(global_mean: Column) -> Column:
     """Last year's value, else last month's, else the station's mean so
     far, else the mean of all training labels."""
     return F.coalesce("lag12", "lag1", "past_mean", global_mean)
 
 
-FORECAST_INPUTS = ("base", "anomaly", "past_mean_f", "season_sin", "season_cos", "lat_f")
+def _blend(weight: float, global_mean: Column) -> Column:
+    base = baseline(global_mean)
+    climatology = F.coalesce("same_month_mean", base)
+    return F.lit(1.0 - weight) * base + F.lit(weight) * climatology
 
 
-def _forecast_inputs(features: DataFrame, global_mean: Column) -> DataFrame:
-    base = baseline(features, global_mean)
-    anomaly = F.coalesce(F.col("lag1") - F.col("lag13"), F.lit(0.0))
-    angle = 2 * math.pi * (F.col("month") - 1) / 12
-    return features.select(
-        "*", base.alias("base"), anomaly.alias("anomaly"),
-        F.coalesce("past_mean", base).alias("past_mean_f"),
-        F.sin(angle).alias("season_sin"), F.cos(angle).alias("season_cos"),
-        F.coalesce(F.col("avg_lat") / 1000, F.lit(0.0)).alias("lat_f"),
-    )
+WEIGHTS = tuple(i / 20 for i in range(21))
+MIN_VALIDATION_ROWS = 100
+SHRINK_ROWS = 200
+
 
+def fit_forecast(summary: DataFrame, last_training_month: tuple[int, int],
+                 validation_months: int = 6) -> dict:
+    """Learn how much to move the baseline forecast toward the station's
+    same-month climatology.
 
-def fit_forecast(summary: DataFrame, last_training_month: tuple[int, int]):
-    """Fit a linear correction of the baseline forecast on the rows up to
-    ``last_training_month``.  Returns the model, the training rows and the
-    mean training label."""
+    The weight is the one with the smallest mean absolute error when the
+    last ``validation_months`` training months are forecast from the rows
+    before them.  It is shrunk toward 0 (the baseline) by
+    n / (n + SHRINK_ROWS) for n validation rows, and is 0 below
+    MIN_VALIDATION_ROWS rows, so thin evidence never moves the forecast.
+    Returns the fitted parameters and the training rows.
+    """
     feats = forecast_features(summary)
     cutoff = last_training_month[0] * 12 + last_training_month[1] - 1
-    train = feats.where(F.col("_mi") <= cutoff)
+    train = feats.where(F.col("_mi") <= cutoff).persist()
     mean_label = train.agg(F.avg("avg_temp")).first()[0]
-    train = _forecast_inputs(train, F.lit(mean_label)).persist()
-    model = Pipeline(stages=[
-        VectorAssembler(inputCols=list(FORECAST_INPUTS), outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="avg_temp", regParam=0.01,
-                         elasticNetParam=0.0),
-    ]).fit(train)
-    return model, train, mean_label
-
-
-def apply_forecast(model, summary: DataFrame, mean_label: float, first: tuple[int, int],
+    gm = F.lit(mean_label)
+    val = train.where(F.col("_mi") > cutoff - validation_months)
+    errs = val.agg(F.count(F.lit(1)).alias("n"),
+                   *[F.avg(F.abs(_blend(w, gm) - F.col("avg_temp"))).alias(f"e{i}")
+                     for i, w in enumerate(WEIGHTS)]).first()
+    n = errs["n"]
+    best = min(range(len(WEIGHTS)), key=lambda i: (errs[f"e{i}"] or 0.0, i)) if n else 0
+    weight = 0.0 if n < MIN_VALIDATION_ROWS else WEIGHTS[best] * n / (n + SHRINK_ROWS)
+    params = {"weight": weight, "mean_label": mean_label, "validation_rows": n,
+              "best_raw_weight": WEIGHTS[best]}
+    return {"params": params, "train": train}
+
+
+def apply_forecast(fit: dict, summary: DataFrame, first: tuple[int, int],
                    last: tuple[int, int]) -> DataFrame:
     """Forecast every row from ``first`` to ``last`` (inclusive) that has a
     mean temperature, from what was known before its own month."""
+    p = fit["params"]
     feats = forecast_features(summary)
     lo, hi = first[0] * 12 + first[1] - 1, last[0] * 12 + last[1] - 1
-    target = _forecast_inputs(feats.where(F.col("_mi").between(lo, hi)), F.lit(mean_label))
-    scored = model.transform(target)
-    return scored.select("station_id", "year", "month",
-                         F.coalesce("prediction", "base").alias("predicted_temp"),
-                         "avg_temp", "base")
+    rows = feats.where(F.col("_mi").between(lo, hi))
+    gm = F.lit(p["mean_label"])
+    return rows.select("station_id", "year", "month",
+                       _blend(p["weight"], gm).alias("predicted_temp"),
+                       "avg_temp", baseline(gm).alias("base"))
 
 
 CLUSTER_FEATURES = ("avg_temp", "avg_wind_speed", "avg_ceiling", "avg_visibility",

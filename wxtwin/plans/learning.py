@@ -16,14 +16,16 @@ FORECAST_FROM, FORECAST_TO = (2016, 7), (2016, 12)
 def next_month_temperature_forecast(spark: SparkSession, tables_dir: str,
                                     store: str | None = None) -> DataFrame:
     """Forecast each station's monthly mean temperature for July to
-    December 2016 from a model trained on months up to June 2016.  The
-    fitted model and the rows it was trained on are kept under ``store``."""
+    December 2016 with a model fitted on months up to June 2016: a blend of
+    last year's value and the same-month climatology whose weight is
+    learned by back-testing.  The fitted parameters and the rows they were
+    fitted on are kept under ``store``."""
     root = store or job_dir(spark, "forecast")
     s = summary(spark, tables_dir).persist()
-    model, train, mean_label = M.fit_forecast(s, TRAIN_UNTIL)
-    model.write().overwrite().save(f"{root}/model")
-    train.drop("_mi").write.mode("overwrite").parquet(f"{root}/training_rows")
-    out = M.apply_forecast(model, s, mean_label, FORECAST_FROM, FORECAST_TO)
+    fit = M.fit_forecast(s, TRAIN_UNTIL)
+    spark.createDataFrame([fit["params"]]).write.mode("overwrite").parquet(f"{root}/model")
+    fit["train"].drop("_mi").write.mode("overwrite").parquet(f"{root}/training_rows")
+    out = M.apply_forecast(fit, s, FORECAST_FROM, FORECAST_TO)
     return out.select("station_id", "year", "month", "predicted_temp")
 
 
