@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import duckdb
@@ -27,9 +28,15 @@ def _norm(v):
         return v.tolist()
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)
     return v
 
 
+def normalise(row: tuple) -> tuple:
+    return tuple(_norm(v) for v in row)
+
+
 def rows_of(df: pd.DataFrame, columns) -> list[tuple]:
     return [tuple(_norm(r[c]) for c in columns) for r in df.to_dict("records")]
 
@@ -40,6 +47,8 @@ def _key(row):
 
 def assert_same_rows(spark_rows: list[tuple], sql_rows: list[tuple], rel: float = 1e-9) -> None:
     """Equal as multisets; floats compared with a relative tolerance."""
+    spark_rows = [normalise(r) for r in spark_rows]
+    sql_rows = [normalise(r) for r in sql_rows]
     assert len(spark_rows) == len(sql_rows), (len(spark_rows), len(sql_rows))
     a = sorted(spark_rows, key=_key)
     b = sorted(sql_rows, key=_key)

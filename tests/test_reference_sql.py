@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same_rows, duckdb_result, rows_of
-from wxtwin.plans import lines, monthly
+from wxtwin.plans import climate, history, lines, monthly
 
 CASES = {
     "station_line_counts": (lines.station_line_counts, lines.STATION_LINE_COUNTS_SQL),
@@ -24,6 +24,30 @@ CASES = {
     "monthly_measure_means": (monthly.monthly_measure_means, monthly.MONTHLY_MEASURE_MEANS_SQL),
     "station_month_outcomes": (monthly.station_month_outcomes, monthly.STATION_MONTH_OUTCOMES_SQL),
     "station_month_coverage": (monthly.station_month_coverage, monthly.STATION_MONTH_COVERAGE_SQL),
+    "report_type_mix": (lines.report_type_mix, lines.REPORT_TYPE_MIX_SQL),
+    "latest_line_versions": (history.latest_line_versions, lines.LATEST_LINE_VERSIONS_SQL),
+    "climate_normals": (climate.climate_normals, climate.CLIMATE_NORMALS_SQL),
+    "monthly_temperature_anomalies": (climate.monthly_temperature_anomalies,
+                                      climate.MONTHLY_TEMPERATURE_ANOMALIES_SQL),
+    "extreme_station_months": (climate.extreme_station_months,
+                               climate.EXTREME_STATION_MONTHS_SQL),
+    "station_temperature_records": (climate.station_temperature_records,
+                                    climate.STATION_TEMPERATURE_RECORDS_SQL),
+    "daily_station_means": (climate.daily_station_means, climate.DAILY_STATION_MEANS_SQL),
+    "diurnal_temperature_range": (climate.diurnal_temperature_range,
+                                  climate.DIURNAL_TEMPERATURE_RANGE_SQL),
+    "reporting_gaps": (climate.reporting_gaps, climate.REPORTING_GAPS_SQL),
+    "yearly_rollup": (climate.yearly_rollup, climate.YEARLY_ROLLUP_SQL),
+    "grid_cell_climate": (climate.grid_cell_climate, climate.GRID_CELL_CLIMATE_SQL),
+    "station_temperature_trend": (climate.station_temperature_trend,
+                                  climate.STATION_TEMPERATURE_TREND_SQL),
+    "wind_rose": (climate.wind_rose, climate.WIND_ROSE_SQL),
+    "monthly_dewpoint_pressure": (climate.monthly_dewpoint_pressure,
+                                  climate.MONTHLY_DEWPOINT_PRESSURE_SQL),
+    "station_relocations": (climate.station_relocations, climate.STATION_RELOCATIONS_SQL),
+    "outlier_readings": (climate.outlier_readings, climate.OUTLIER_READINGS_SQL),
+    "station_hourly_temperature_profile": (climate.station_hourly_temperature_profile,
+                                           climate.STATION_HOURLY_TEMPERATURE_PROFILE_SQL),
 }
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wxtwin.operators import climate as C
 from wxtwin.operators.decode import decode_full_records
 from wxtwin.plans.common import observations, raw_lines, summary
+from wxtwin.plans.lines import DECODED_LINES_SQL
+from wxtwin.plans.monthly import FULL_RECORDS_SQL, SUMMARY_STATS_SQL, TIMED_LINES_SQL
 
 
 def climate_normals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,3 +78,154 @@ def approx_distinct_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_temperature_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.approx_temperature_percentiles(observations(spark, tables_dir))
+
+
+CLIMATE_NORMALS_SQL = SUMMARY_STATS_SQL + """
+SELECT station_id, month, count(*) AS n_years, avg(avg_temp) AS normal_temp,
+       avg(avg_wind_speed) AS normal_wind_speed, avg(avg_ceiling) AS normal_ceiling,
+       avg(avg_visibility) AS normal_visibility
+FROM summary GROUP BY station_id, month
+"""
+
+MONTHLY_TEMPERATURE_ANOMALIES_SQL = SUMMARY_STATS_SQL + """
+SELECT year, month, station_id, avg_temp, avg(avg_temp) OVER w AS normal_temp,
+       avg_temp - avg(avg_temp) OVER w AS anomaly, count(avg_temp) OVER w AS n_years
+FROM summary WHERE avg_temp IS NOT NULL
+WINDOW w AS (PARTITION BY station_id, month)
+"""
+
+EXTREME_STATION_MONTHS_SQL = SUMMARY_STATS_SQL + """,
+ranked AS (
+  SELECT year, month, 'warmest' AS kind, station_id, avg_temp,
+         row_number() OVER (PARTITION BY year, month ORDER BY avg_temp DESC, station_id) AS rank
+  FROM summary WHERE avg_temp IS NOT NULL
+  UNION ALL
+  SELECT year, month, 'coldest', station_id, avg_temp,
+         row_number() OVER (PARTITION BY year, month ORDER BY avg_temp ASC, station_id)
+  FROM summary WHERE avg_temp IS NOT NULL
+)
+SELECT year, month, kind, rank, station_id, avg_temp FROM ranked WHERE rank <= 10
+"""
+
+STATION_TEMPERATURE_RECORDS_SQL = TIMED_LINES_SQL + """,
+t AS (
+  SELECT station_id, temp, obs_ts,
+         max(temp) OVER (PARTITION BY station_id) AS hi,
+         min(temp) OVER (PARTITION BY station_id) AS lo
+  FROM timed WHERE temp IS NOT NULL AND obs_ts IS NOT NULL
+)
+SELECT station_id, count(*) AS n_temp, max(hi) AS max_temp,
+       min(obs_ts) FILTER (WHERE temp = hi) AS max_at, min(lo) AS min_temp,
+       min(obs_ts) FILTER (WHERE temp = lo) AS min_at
+FROM t GROUP BY station_id
+"""
+
+DAILY_STATION_MEANS_SQL = DECODED_LINES_SQL + """
+SELECT station_id, make_date(year, month, day) AS obs_date, count(*) AS n_lines,
+       count(temp) AS n_temp, avg(temp) AS avg_temp, min(temp) AS min_temp,
+       max(temp) AS max_temp, avg(wind_speed) AS avg_wind_speed,
+       avg(visibility) AS avg_visibility
+FROM decoded GROUP BY station_id, year, month, day
+"""
+
+DIURNAL_TEMPERATURE_RANGE_SQL = DECODED_LINES_SQL + """,
+days AS (
+  SELECT year, month, station_id, max(temp) - min(temp) AS r
+  FROM decoded GROUP BY year, month, day, station_id HAVING count(temp) >= 2
+)
+SELECT year, month, station_id, count(*) AS n_days, avg(r) AS mean_range
+FROM days GROUP BY year, month, station_id
+"""
+
+REPORTING_GAPS_SQL = TIMED_LINES_SQL + """,
+t AS (SELECT DISTINCT station_id, obs_ts FROM timed WHERE obs_ts IS NOT NULL),
+g AS (
+  SELECT station_id, lag(obs_ts) OVER (PARTITION BY station_id ORDER BY obs_ts) AS gap_start,
+         obs_ts AS gap_end
+  FROM t
+),
+best AS (
+  SELECT station_id, gap_start, gap_end,
+         CAST((epoch(gap_end) - epoch(gap_start)) / 60 AS BIGINT) AS longest_gap_minutes,
+         row_number() OVER (PARTITION BY station_id
+                            ORDER BY epoch(gap_end) - epoch(gap_start) DESC, gap_start) AS r
+  FROM g WHERE gap_start IS NOT NULL
+)
+SELECT n.station_id, n.n_times, b.longest_gap_minutes, b.gap_start, b.gap_end
+FROM (SELECT station_id, count(*) AS n_times FROM t GROUP BY station_id) n
+LEFT JOIN best b ON b.station_id = n.station_id AND b.r = 1
+"""
+
+YEARLY_ROLLUP_SQL = DECODED_LINES_SQL + """
+SELECT CASE grouping(year, station_id) WHEN 0 THEN 'station' WHEN 1 THEN 'year' ELSE 'all' END
+         AS level,
+       year, station_id, count(*) AS n_lines, count(temp) AS n_temp, avg(temp) AS avg_temp,
+       avg(wind_speed) AS avg_wind_speed, avg(ceiling) AS avg_ceiling,
+       avg(visibility) AS avg_visibility
+FROM decoded GROUP BY ROLLUP (year, station_id)
+"""
+
+GRID_CELL_CLIMATE_SQL = SUMMARY_STATS_SQL + """
+SELECT year, month, CAST(floor(avg_lat / 1000 / 5) * 5 AS INTEGER) AS cell_lat,
+       CAST(floor(avg_lon / 1000 / 5) * 5 AS INTEGER) AS cell_lon, count(*) AS n_stations,
+       avg(avg_temp) AS mean_temp, avg(avg_visibility) AS mean_visibility
+FROM summary WHERE avg_lat IS NOT NULL AND avg_lon IS NOT NULL
+GROUP BY 1, 2, 3, 4
+"""
+
+STATION_TEMPERATURE_TREND_SQL = SUMMARY_STATS_SQL + """
+SELECT station_id, count(*) AS n_months,
+       regr_slope(avg_temp, year + (month - 1) / 12.0) AS slope
+FROM summary WHERE avg_temp IS NOT NULL GROUP BY station_id HAVING count(*) >= 12
+"""
+
+WIND_ROSE_SQL = DECODED_LINES_SQL + """,
+c AS (
+  SELECT station_id, CAST(floor((wind_dir % 360) / 30) * 30 AS INTEGER) AS sector,
+         CAST(least(floor(wind_speed / 20), 5) AS INTEGER) AS speed_class, count(*) AS n
+  FROM decoded WHERE wind_dir IS NOT NULL AND wind_speed IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT station_id, sector, speed_class, n, n / sum(n) OVER (PARTITION BY station_id) AS share
+FROM c
+"""
+
+MONTHLY_DEWPOINT_PRESSURE_SQL = FULL_RECORDS_SQL + """,
+m AS (
+  SELECT year(obs_ts) AS year, month(obs_ts) AS month, station_id,
+    CASE WHEN substring(value, 94, 5) <> '+9999' AND substring(value, 99, 1) NOT IN ('3', '7')
+         THEN CAST(substring(value, 94, 5) AS INTEGER) END AS dew,
+    CASE WHEN substring(value, 100, 5) <> '99999' AND substring(value, 105, 1) NOT IN ('3', '7')
+         THEN CAST(substring(value, 100, 5) AS INTEGER) END AS pres
+  FROM full_records
+)
+SELECT year, month, station_id, count(dew) AS n_dew_point, avg(dew) / 10 AS avg_dew_point,
+       count(pres) AS n_pressure, avg(pres) / 10 AS avg_pressure
+FROM m GROUP BY year, month, station_id
+"""
+
+STATION_RELOCATIONS_SQL = SUMMARY_STATS_SQL + """,
+p AS (
+  SELECT station_id, year, month,
+         lag(year) OVER w AS prev_year, lag(month) OVER w AS prev_month,
+         avg_lat - lag(avg_lat) OVER w AS d_lat, avg_lon - lag(avg_lon) OVER w AS d_lon
+  FROM summary WHERE avg_lat IS NOT NULL AND avg_lon IS NOT NULL
+  WINDOW w AS (PARTITION BY station_id ORDER BY year, month)
+)
+SELECT * FROM p WHERE abs(d_lat) > 100 OR abs(d_lon) > 100
+"""
+
+OUTLIER_READINGS_SQL = DECODED_LINES_SQL + """,
+s AS (
+  SELECT year, month, station_id, avg(temp) AS m, stddev_samp(temp) AS sd
+  FROM decoded GROUP BY year, month, station_id HAVING count(temp) >= 30
+)
+SELECT d.member, d.line_no, d.landed_at, d.station_id, d.year, d.month, d.temp,
+       (d.temp - s.m) / s.sd AS z
+FROM decoded d JOIN s USING (year, month, station_id)
+WHERE d.temp IS NOT NULL AND s.sd > 0 AND abs(d.temp - s.m) > 4 * s.sd
+"""
+
+STATION_HOURLY_TEMPERATURE_PROFILE_SQL = TIMED_LINES_SQL + """
+SELECT station_id, month, hour, count(*) AS n_temp, avg(temp) AS avg_temp
+FROM timed WHERE temp IS NOT NULL AND hour IS NOT NULL GROUP BY station_id, month, hour
+"""

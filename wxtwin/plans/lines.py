@@ -261,3 +261,29 @@ def latest_versions(lines: DataFrame) -> DataFrame:
         F.max("landed_at").alias("landed_at"),
         F.count_distinct("landed_at").alias("n_versions"),
     )
+
+
+REPORT_TYPE_MIX_SQL = """WITH full_records AS (
+  SELECT strptime(substring(value, 16, 12), '%Y%m%d%H%M') AS obs_ts,
+         substring(value, 5, 6) AS station_id,
+         CASE WHEN substring(value, 42, 5) <> '99999' THEN trim(substring(value, 42, 5)) END
+           AS report_type
+  FROM surface_lines
+  WHERE length(value) >= 105
+    AND regexp_full_match(substring(value, 16, 12), '[0-9]{12}')
+    AND try_strptime(substring(value, 16, 12), '%Y%m%d%H%M') IS NOT NULL
+    AND regexp_full_match(substring(value, 29, 6), '[+-][0-9]{5}|[0-9]{6}')
+    AND regexp_full_match(substring(value, 35, 7), '[+-][0-9]{6}|[0-9]{7}')
+    AND regexp_full_match(substring(value, 47, 5), '[+-][0-9]{4}|[0-9]{5}')
+    AND regexp_full_match(substring(value, 61, 3), '[+-][0-9]{2}|[0-9]{3}')
+    AND regexp_full_match(substring(value, 66, 4), '[+-][0-9]{3}|[0-9]{4}')
+    AND regexp_full_match(substring(value, 71, 5), '[+-][0-9]{4}|[0-9]{5}')
+    AND regexp_full_match(substring(value, 79, 6), '[+-][0-9]{5}|[0-9]{6}')
+    AND regexp_full_match(substring(value, 88, 5), '[+-][0-9]{4}|[0-9]{5}')
+    AND regexp_full_match(substring(value, 94, 5), '[+-][0-9]{4}|[0-9]{5}')
+    AND regexp_full_match(substring(value, 100, 5), '[+-][0-9]{4}|[0-9]{5}')
+)
+SELECT year(obs_ts) AS year, report_type, count(*) AS n_lines,
+       count(DISTINCT station_id) AS n_stations
+FROM full_records GROUP BY 1, 2
+"""

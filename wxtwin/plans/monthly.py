@@ -173,3 +173,36 @@ def summary_partition_refresh(spark: SparkSession, tables_dir: str,
 def monthly_summary_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The summary over all years, for jobs that build on it."""
     return summary(spark, tables_dir)
+
+# Decoded lines with their observation time (null unless a valid HHMM)
+# and hour (null unless 00-23), in SQL.
+TIMED_LINES_SQL = DECODED_LINES_SQL + r""",
+timed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(substring(value, 16, 12), '[0-9]{12}')
+         THEN try_strptime(substring(value, 16, 12), '%Y%m%d%H%M') END AS obs_ts,
+    CASE WHEN regexp_full_match(substring(value, 24, 2), '[0-9]{2}')
+          AND CAST(substring(value, 24, 2) AS INTEGER) BETWEEN 0 AND 23
+         THEN CAST(substring(value, 24, 2) AS INTEGER) END AS hour
+  FROM decoded
+)"""
+
+# Lines the full 31-field decoder keeps, in SQL.
+FULL_RECORDS_SQL = r"""WITH full_records AS (
+  SELECT *, strptime(substring(value, 16, 12), '%Y%m%d%H%M') AS obs_ts,
+    substring(value, 5, 6) AS station_id
+  FROM surface_lines
+  WHERE length(value) >= 105
+    AND regexp_full_match(substring(value, 16, 12), '[0-9]{12}')
+    AND try_strptime(substring(value, 16, 12), '%Y%m%d%H%M') IS NOT NULL
+    AND regexp_full_match(substring(value, 29, 6), '[+-][0-9]{5}|[0-9]{6}')
+    AND regexp_full_match(substring(value, 35, 7), '[+-][0-9]{6}|[0-9]{7}')
+    AND regexp_full_match(substring(value, 47, 5), '[+-][0-9]{4}|[0-9]{5}')
+    AND regexp_full_match(substring(value, 61, 3), '[+-][0-9]{2}|[0-9]{3}')
+    AND regexp_full_match(substring(value, 66, 4), '[+-][0-9]{3}|[0-9]{4}')
+    AND regexp_full_match(substring(value, 71, 5), '[+-][0-9]{4}|[0-9]{5}')
+    AND regexp_full_match(substring(value, 79, 6), '[+-][0-9]{5}|[0-9]{6}')
+    AND regexp_full_match(substring(value, 88, 5), '[+-][0-9]{4}|[0-9]{5}')
+    AND regexp_full_match(substring(value, 94, 5), '[+-][0-9]{4}|[0-9]{5}')
+    AND regexp_full_match(substring(value, 100, 5), '[+-][0-9]{4}|[0-9]{5}')
+)"""
