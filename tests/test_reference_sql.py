@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same_rows, duckdb_result, rows_of
-from wxtwin.plans import climate, history, lines, monthly
+from wxtwin.plans import climate, history, lines, monthly, twins
 
 CASES = {
     "station_line_counts": (lines.station_line_counts, lines.STATION_LINE_COUNTS_SQL),
@@ -48,6 +48,14 @@ CASES = {
     "outlier_readings": (climate.outlier_readings, climate.OUTLIER_READINGS_SQL),
     "station_hourly_temperature_profile": (climate.station_hourly_temperature_profile,
                                            climate.STATION_HOURLY_TEMPERATURE_PROFILE_SQL),
+    "weather_twins": (twins.weather_twins, twins.WEATHER_TWINS_SQL),
+    "station_pair_distances": (twins.station_pair_distances, twins.STATION_PAIR_DISTANCES_SQL),
+    "raw_to_weather_twins": (twins.raw_to_weather_twins, twins.RAW_TO_WEATHER_TWINS_SQL),
+    "k_nearest_twins": (twins.k_nearest_twins, twins.K_NEAREST_TWINS_SQL),
+    "mutual_twins": (twins.mutual_twins, twins.MUTUAL_TWINS_SQL),
+    "all_month_twins": (twins.all_month_twins, twins.ALL_MONTH_TWINS_SQL),
+    "twin_geo_separation": (twins.twin_geo_separation, twins.TWIN_GEO_SEPARATION_SQL),
+    "twin_subset_sweep": (twins.twin_subset_sweep, twins.TWIN_SUBSET_SWEEP_SQL),
 }
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wxtwin.operators import similarity as S
 from wxtwin.plans.common import summary, summary_months
+from wxtwin.plans.monthly import SUMMARY_STATS_SQL
 from wxtwin.sources.snapshots import read_month
 from wxtwin.sources.tables import read_table
 
@@ -217,3 +218,155 @@ def approx_weather_twins(spark: SparkSession, tables_dir: str, origin=DEFAULT_OR
     t = s.where((F.col("year") == target[0]) & (F.col("month") == target[1]))
     r = S.weather_twins(o, t, attrs, epsilon=epsilon)
     return r.select("origin_id", "match_id", "distance")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL: the same searches stated as a brute-force comparison of
+# every pair, for checking the grid search on small tables.
+
+# Snapshot key of each profile column, as read by the snapshot loader.
+_SNAPSHOT_KEYS = (
+    ("avg_temp", "avg-temp"), ("avg_wind_speed", "avg-wind-speed"), ("avg_ceiling", "avg-sky"),
+    ("avg_visibility", "avg-visibility"), ("avg_wind_dir", "avg-wind-direction"),
+    ("avg_lat", "longitude"), ("avg_lon", "latitude"),
+)
+
+
+def _json_number(key: str) -> str:
+    text = f"json_extract_string(e, '$.\"{key}\"')"
+    return (f"CASE WHEN isnan(TRY_CAST({text} AS DOUBLE)) THEN NULL "
+            f"ELSE TRY_CAST({text} AS DOUBLE) END")
+
+
+def snapshot_profiles_sql(name: str, year: int, month: int) -> str:
+    """A CTE of one month's snapshot profiles, keyed by ``rk``."""
+    suffix = f"{year}/{year}-{month}.json"
+    ident = (f"CAST(CAST(TRY_CAST(json_extract_string(e, '$.identifier') AS DOUBLE) AS BIGINT)"
+             f" AS VARCHAR)")
+    cols = ",\n    ".join(f"{_json_number(k)} AS {c}" for c, k in _SNAPSHOT_KEYS)
+    return f"""{name} AS (
+  SELECT path || '#' || CAST(pos AS VARCHAR) AS rk,
+    CASE WHEN length({ident}) >= 6 THEN {ident} ELSE lpad({ident}, 6, '0') END AS station_id,
+    {cols}
+  FROM (SELECT path, unnest(CAST(json(body) AS JSON[])) AS e,
+               generate_subscripts(CAST(json(body) AS JSON[]), 1) AS pos
+        FROM month_snapshots
+        WHERE path = '{suffix}' OR path LIKE '%/{suffix}')
+)"""
+
+
+def _distance(attrs) -> str:
+    return "sqrt(" + " + ".join(f"power(o.{a} - t.{a}, 2)" for a in attrs) + ")"
+
+
+def _eligible(attrs) -> str:
+    return " AND ".join(["t.avg_lat IS NOT NULL", "t.avg_lon IS NOT NULL"]
+                        + [f"o.{a} IS NOT NULL AND t.{a} IS NOT NULL" for a in attrs])
+
+
+def _pairs_sql(attrs, key: str = "o.station_id", join: str = "") -> str:
+    return f"""pairs AS (
+  SELECT {key} AS rk, o.station_id AS origin_id, t.station_id AS match_id,
+         t.avg_lat AS match_lat, t.avg_lon AS match_lon, {_distance(attrs)} AS distance
+  FROM o JOIN t ON o.station_id <> t.station_id {join}
+  WHERE {_eligible(attrs)}
+),
+best AS (
+  SELECT *, row_number() OVER (PARTITION BY rk
+                               ORDER BY distance, match_id, match_lat, match_lon) AS r
+  FROM pairs
+)"""
+
+
+def _summary_month(name: str, month) -> str:
+    return (f"{name} AS (SELECT * FROM summary WHERE year = {month[0]} "
+            f"AND month = {month[1]})")
+
+
+WEATHER_TWINS_SQL = f"""WITH {snapshot_profiles_sql('o', *DEFAULT_ORIGIN)},
+{snapshot_profiles_sql('t', *DEFAULT_TARGET)},
+{_pairs_sql(S.ATTRIBUTES, key='o.rk')}
+SELECT o.station_id AS origin_id, o.avg_lat AS origin_lat, o.avg_lon AS origin_lon,
+       b.match_id, b.match_lat, b.match_lon, b.distance
+FROM o LEFT JOIN best b ON b.rk = o.rk AND b.r = 1
+"""
+
+STATION_PAIR_DISTANCES_SQL = f"""WITH {snapshot_profiles_sql('o', *DEFAULT_ORIGIN)},
+{snapshot_profiles_sql('t', *DEFAULT_TARGET)},
+{_pairs_sql(S.ATTRIBUTES, key='o.rk')}
+SELECT origin_id, match_id, distance FROM pairs
+"""
+
+RAW_TO_WEATHER_TWINS_SQL = SUMMARY_STATS_SQL + f""",
+{_summary_month('o', DEFAULT_ORIGIN)},
+{_summary_month('t', DEFAULT_TARGET)},
+{_pairs_sql(S.ATTRIBUTES)}
+SELECT o.station_id AS origin_id, o.avg_lat AS origin_lat, o.avg_lon AS origin_lon,
+       b.match_id, b.match_lat, b.match_lon, b.distance
+FROM o LEFT JOIN best b ON b.rk = o.station_id AND b.r = 1
+"""
+
+K_NEAREST_TWINS_SQL = SUMMARY_STATS_SQL + f""",
+{_summary_month('o', DEFAULT_ORIGIN)},
+{_summary_month('t', DEFAULT_TARGET)},
+{_pairs_sql(S.ATTRIBUTES)}
+SELECT origin_id, CAST(r AS INTEGER) AS rank, match_id, distance FROM best WHERE r <= 5
+"""
+
+MUTUAL_TWINS_SQL = SUMMARY_STATS_SQL + f""",
+{_summary_month('o', DEFAULT_TARGET)},
+{_summary_month('t', DEFAULT_TARGET)},
+{_pairs_sql(S.ATTRIBUTES)}
+SELECT a.origin_id AS station_a, a.match_id AS station_b, a.distance
+FROM best a JOIN best b ON a.r = 1 AND b.r = 1
+  AND a.origin_id = b.match_id AND a.match_id = b.origin_id
+WHERE a.origin_id < a.match_id
+"""
+
+ALL_MONTH_TWINS_SQL = SUMMARY_STATS_SQL + f""",
+o AS (SELECT *, CASE WHEN month = 12 THEN year + 1 ELSE year END AS ty,
+             CASE WHEN month = 12 THEN 1 ELSE month + 1 END AS tm FROM summary),
+t AS (SELECT * FROM summary),
+{_pairs_sql(S.ATTRIBUTES, key="o.year || '-' || o.month || '-' || o.station_id",
+            join='AND t.year = o.ty AND t.month = o.tm')}
+SELECT o.year, o.month, o.station_id AS origin_id, b.match_id, b.distance
+FROM o LEFT JOIN best b ON b.rk = o.year || '-' || o.month || '-' || o.station_id AND b.r = 1
+"""
+
+TWIN_GEO_SEPARATION_SQL = SUMMARY_STATS_SQL + f""",
+{_summary_month('o', DEFAULT_ORIGIN)},
+{_summary_month('t', DEFAULT_TARGET)},
+{_pairs_sql(S.ATTRIBUTES)},
+m AS (
+  SELECT o.station_id AS origin_id, b.match_id, b.distance,
+         radians(o.avg_lat / 1000) AS p1, radians(b.match_lat / 1000) AS p2,
+         radians(b.match_lon / 1000) - radians(o.avg_lon / 1000) AS dl
+  FROM o JOIN best b ON b.rk = o.station_id AND b.r = 1
+)
+SELECT origin_id, match_id, distance,
+       2 * 6371.0088 * asin(least(1.0, sqrt(power(sin((p2 - p1) / 2), 2)
+                                         + cos(p1) * cos(p2) * power(sin(dl / 2), 2)))) AS geo_km
+FROM m
+"""
+
+
+def _subset_sweep_sql() -> str:
+    blocks = []
+    for subset in attribute_subsets():
+        blocks.append(f"""SELECT '{",".join(subset)}' AS attributes, o.station_id AS origin_id,
+       b.match_id, b.distance
+FROM o LEFT JOIN (
+  SELECT * FROM (
+    SELECT o.station_id AS rk, t.station_id AS match_id, {_distance(subset)} AS distance,
+           row_number() OVER (PARTITION BY o.station_id
+                              ORDER BY {_distance(subset)}, t.station_id) AS r
+    FROM o JOIN t ON o.station_id <> t.station_id WHERE {_eligible(subset)}
+  ) WHERE r = 1
+) b ON b.rk = o.station_id""")
+    return (SUMMARY_STATS_SQL + f""",
+{_summary_month('o', DEFAULT_ORIGIN)},
+{_summary_month('t', DEFAULT_TARGET)}
+""" + "\nUNION ALL\n".join(blocks))
+
+
+TWIN_SUBSET_SWEEP_SQL = _subset_sweep_sql()
