@@ -62,13 +62,13 @@ def decode_observations(raw: DataFrame, on_malformed: str = "fail",
     """
     v = F.col("value")
     checked = _guard(raw, P.line_problem(v), on_malformed, "line")
-    date = P.obs_date(v)
     temp = P.masked_measure(v, "temp", bad_codes)
+    # the guard has validated the date, so its parts are plain digits
     cols = [
         *_provenance(raw),
-        F.year(date).alias("year"),
-        F.month(date).alias("month"),
-        F.dayofmonth(date).alias("day"),
+        F.substring(v, 16, 4).cast("int").alias("year"),
+        F.substring(v, 20, 2).cast("int").alias("month"),
+        F.substring(v, 22, 2).cast("int").alias("day"),
         P.fixed(v, "station_id").alias("station_id"),
         (temp / F.lit(10)).cast("double").alias("temp"),
         P.masked_measure(v, "wind_dir", bad_codes).alias("wind_dir"),
@@ -115,7 +115,6 @@ def measure_states(raw: DataFrame, bad_codes: tuple[str, ...] = BAD_CODES) -> Da
     reading is at its sentinel, flagged by its quality code, or valid."""
     v = F.col("value")
     usable = raw.where(P.is_usable(v))
-    date = P.obs_date(v)
     states = F.array(*[
         F.struct(
             F.lit(m).alias("measure"),
@@ -126,6 +125,7 @@ def measure_states(raw: DataFrame, bad_codes: tuple[str, ...] = BAD_CODES) -> Da
         for m in MEASURE_CODES
     ])
     return usable.select(
-        F.year(date).alias("year"), F.month(date).alias("month"),
+        F.substring(v, 16, 4).cast("int").alias("year"),
+        F.substring(v, 20, 2).cast("int").alias("month"),
         F.inline(states),
     )

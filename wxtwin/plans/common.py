@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wxtwin.operators.decode import decode_observations
 from wxtwin.operators.summary import monthly_summary
-from wxtwin.sources.tables import read_table
+from wxtwin.sources.tables import read_table, spread
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -52,7 +52,9 @@ def run_start() -> str:
 
 
 def raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "surface_lines")
+    """The raw line table, spread over the session's cores when it is
+    stored in fewer pieces than that."""
+    return spread(read_table(spark, tables_dir, "surface_lines"))
 
 
 def observations(spark: SparkSession, tables_dir: str, extra: tuple[str, ...] = (),
