@@ -44,6 +44,9 @@ CELL_COUNTS = tuple(d for d in range(1, QUANTILE_STEPS + 1) if QUANTILE_STEPS %
 CELL_BASE = 256  # radix that packs per-attribute cell numbers into one id
 
 DEFAULT_ROWS_PER_CELL = 64
+# An attribute is cut into cells only if its standard deviation is at least
+# this share of the widest attribute's.
+SPLIT_SPREAD_RATIO = 0.1
 DEFAULT_MAX_CELLS = 4096
 # Largest table broadcast to every task by the search.
 BROADCAST_ROWS = 200_000
@@ -103,8 +106,15 @@ def _grid(targets: DataFrame, group: list[str], rows_per_cell: int, max_cells: i
     aggs = [F.count(F.lit(1)).alias("_n")]
     for d in DIMS:
         aggs.append(F.percentile_approx(d, fractions, 10000).alias(f"_p{d}"))
-        aggs.append((F.min(d) < F.max(d)).alias(f"_a{d}"))
+        aggs.append(F.coalesce(F.stddev_pop(d), F.lit(0.0)).alias(f"_s{d}"))
     g = targets.groupBy(*group).agg(*aggs)
+    # Only attributes whose spread is comparable to the widest one are cut:
+    # distances are dominated by the wide ones, and cutting a narrow one
+    # would only multiply the cells each origin has to visit.
+    widest = F.greatest(*[F.col(f"_s{d}") for d in DIMS])
+    for d in DIMS:
+        g = g.withColumn(f"_a{d}", (F.col(f"_s{d}") > 0)
+                         & (F.col(f"_s{d}") >= F.lit(SPLIT_SPREAD_RATIO) * widest))
     active = sum(F.col(f"_a{d}").cast("int") for d in DIMS)
     per_dim = F.greatest(active, F.lit(1)).cast("double")
     cap = F.least(
@@ -131,6 +141,26 @@ def _cell_id(cell_cols: list[Column]) -> Column:
     return total
 
 
+def _cap_duplicates(targets: DataFrame, group: list[str], k: int,
+                    payload: tuple[str, ...]) -> DataFrame:
+    """Keep, of the targets that share one exact vector, the k + 1 lowest
+    station ids (each at its lowest payload).
+
+    Targets with the same vector are equally far from every origin, so
+    ties go to the lowest ids and one more covers an origin's own station;
+    the rest can never be chosen.  This bounds how many targets any one
+    point of the space can hold, so a flood of identical profiles cannot
+    make one cell's comparisons quadratic.  The row-number filter is
+    applied per partition before the shuffle as well.
+    """
+    distinct = targets.groupBy(*group, *DIMS, "_tid").agg(
+        *[F.min(F.struct(*payload))[p].alias(p) for p in payload]) if payload else \
+        targets.select(*group, *DIMS, "_tid").distinct()
+    w = Window.partitionBy(*group, *DIMS).orderBy("_tid")
+    return (distinct.withColumn("_dup", F.row_number().over(w))
+            .where(F.col("_dup") <= k + 1).drop("_dup"))
+
+
 def nearest(origins: DataFrame, targets: DataFrame, group: list[str], k: int = 1,
             epsilon: float = 0.0, payload: tuple[str, ...] = (),
             rows_per_cell: int = DEFAULT_ROWS_PER_CELL,
@@ -150,6 +180,7 @@ def nearest(origins: DataFrame, targets: DataFrame, group: list[str], k: int = 1
     if k < 1:
         raise ValueError("k must be at least 1")
     group = list(group)
+    targets = _cap_duplicates(targets, group, k, payload)
     grid = _grid(targets, group, rows_per_cell, max_cells).persist()
     grid_b = _counted(grid)
     cut_cols = [f"_cut{d}" for d in DIMS]
