@@ -56,6 +56,7 @@ CASES = {
     "all_month_twins": (twins.all_month_twins, twins.ALL_MONTH_TWINS_SQL),
     "twin_geo_separation": (twins.twin_geo_separation, twins.TWIN_GEO_SEPARATION_SQL),
     "twin_subset_sweep": (twins.twin_subset_sweep, twins.TWIN_SUBSET_SWEEP_SQL),
+    "twin_stability": (twins.twin_stability, twins.TWIN_STABILITY_SQL),
 }
 
 

@@ -134,3 +134,29 @@ def station_popup_report(spark: SparkSession, tables_dir: str, year: int = DEFAU
 def display_unit_profiles(spark: SparkSession, tables_dir: str, year: int = DEFAULT_ORIGIN[0],
                           month: int = DEFAULT_ORIGIN[1], preset: str = "physical") -> DataFrame:
     return R.display_units(snapshot_profiles(spark, tables_dir, year, month), preset)
+
+
+def snapshot_summary_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month, how far the map's snapshot profiles are from the summary
+    recomputed from raw lines: stations found in both, in only one, and
+    the mean absolute difference of each mean (directions compared on the
+    circle)."""
+    snaps = SN.all_profiles(read_table(spark, tables_dir, "month_snapshots"))
+    s = summary(spark, tables_dir).select("year", "month", "station_id", *[
+        F.col(c).alias(f"s_{c}") for c in ("avg_temp", "avg_wind_speed", "avg_ceiling",
+                                            "avg_visibility", "avg_wind_dir")])
+    keys = ["year", "month", "station_id"]
+    both = snaps.select(*keys, "avg_temp", "avg_wind_speed", "avg_ceiling", "avg_visibility",
+                        "avg_wind_dir", F.lit(True).alias("_in_snap")).join(
+        s.withColumn("_in_summary", F.lit(True)), keys, "full")
+    d_dir = F.abs(F.atan2(F.sin(F.col("avg_wind_dir") - F.col("s_avg_wind_dir")),
+                          F.cos(F.col("avg_wind_dir") - F.col("s_avg_wind_dir"))))
+    matched = F.col("_in_snap") & F.col("_in_summary")
+    return both.groupBy("year", "month").agg(
+        F.count(F.when(matched, 1)).alias("n_both"),
+        F.count(F.when(F.col("_in_summary").isNull(), 1)).alias("n_snapshot_only"),
+        F.count(F.when(F.col("_in_snap").isNull(), 1)).alias("n_summary_only"),
+        *[F.avg(F.abs(F.col(c) - F.col(f"s_{c}"))).alias(f"mad_{c.removeprefix('avg_')}")
+          for c in ("avg_temp", "avg_wind_speed", "avg_ceiling", "avg_visibility")],
+        F.avg(d_dir).alias("mad_wind_dir"),
+    )

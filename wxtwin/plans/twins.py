@@ -370,3 +370,49 @@ FROM o LEFT JOIN (
 
 
 TWIN_SUBSET_SWEEP_SQL = _subset_sweep_sql()
+
+
+def twin_stability(spark: SparkSession, tables_dir: str, attributes=None) -> DataFrame:
+    """How steady each station's weather twin is: of its consecutive
+    months that both have a twin (each month searched in the next), how
+    many keep the same twin."""
+    from pyspark.sql import Window
+    matches = all_month_twins(spark, tables_dir, attributes).where(F.col("match_id").isNotNull())
+    w = Window.partitionBy("origin_id").orderBy("_mi")
+    steps = (matches.withColumn("_mi", F.col("year") * 12 + F.col("month"))
+             .withColumn("_prev_mi", F.lag("_mi").over(w))
+             .withColumn("_prev_match", F.lag("match_id").over(w)))
+    consecutive = F.col("_prev_mi") == F.col("_mi") - 1
+    return steps.groupBy(F.col("origin_id").alias("station_id")).agg(
+        F.count(F.lit(1)).alias("n_months"),
+        F.count(F.when(consecutive, 1)).alias("n_steps"),
+        F.count(F.when(consecutive & (F.col("_prev_match") == F.col("match_id")), 1))
+        .alias("n_same"),
+    ).withColumn("same_share", F.when(F.col("n_steps") > 0,
+                                      F.col("n_same") / F.col("n_steps")))
+
+
+TWIN_STABILITY_SQL = SUMMARY_STATS_SQL + f""",
+o AS (SELECT *, CASE WHEN month = 12 THEN year + 1 ELSE year END AS ty,
+             CASE WHEN month = 12 THEN 1 ELSE month + 1 END AS tm FROM summary),
+t AS (SELECT * FROM summary),
+{_pairs_sql(S.ATTRIBUTES, key="o.year || '-' || o.month || '-' || o.station_id",
+            join='AND t.year = o.ty AND t.month = o.tm')},
+m AS (
+  SELECT o.station_id, o.year * 12 + o.month AS mi, b.match_id
+  FROM o JOIN best b ON b.rk = o.year || '-' || o.month || '-' || o.station_id AND b.r = 1
+),
+s AS (
+  SELECT station_id, match_id, mi,
+         lag(mi) OVER (PARTITION BY station_id ORDER BY mi) AS prev_mi,
+         lag(match_id) OVER (PARTITION BY station_id ORDER BY mi) AS prev_match
+  FROM m
+)
+SELECT station_id, count(*) AS n_months,
+       count(*) FILTER (WHERE prev_mi = mi - 1) AS n_steps,
+       count(*) FILTER (WHERE prev_mi = mi - 1 AND prev_match = match_id) AS n_same,
+       CASE WHEN count(*) FILTER (WHERE prev_mi = mi - 1) > 0
+            THEN count(*) FILTER (WHERE prev_mi = mi - 1 AND prev_match = match_id)
+                 / count(*) FILTER (WHERE prev_mi = mi - 1) END AS same_share
+FROM s GROUP BY station_id
+"""

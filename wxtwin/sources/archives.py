@@ -46,9 +46,13 @@ def entry_kind(name: str) -> str:
     return "other"
 
 
+CHUNK_BYTES = 64 * 1024 * 1024
+ENTRY_COLUMNS = ["path", "entry", "stored_bytes", "kind", "zip_ok", "data"]
+
+
 def _entries(batches):
     for pdf in batches:
-        out = []
+        out, held = [], 0
         for path, content in zip(pdf["path"], pdf["content"]):
             try:
                 zf = zipfile.ZipFile(io.BytesIO(content))
@@ -65,9 +69,12 @@ def _entries(batches):
                     except (zipfile.BadZipFile, OSError, EOFError, zlib.error, ValueError):
                         ok = False
                 out.append((path, info.filename, int(info.compress_size), kind, ok, data))
+                held += len(data) if data is not None else 0
+                if held >= CHUNK_BYTES:
+                    yield pd.DataFrame(out, columns=ENTRY_COLUMNS)
+                    out, held = [], 0
         if out:
-            yield pd.DataFrame(out, columns=["path", "entry", "stored_bytes", "kind", "zip_ok",
-                                             "data"])
+            yield pd.DataFrame(out, columns=ENTRY_COLUMNS)
 
 
 def archive_entries(archives: DataFrame) -> DataFrame:
