@@ -1,4 +1,4 @@
-"""Each query that SQL can state, compared with its reference SQL run in
+"""Each query that SQL can state, compared with its SQL statement run in
 DuckDB over the same stored tables."""
 
 from __future__ import annotations
@@ -62,7 +62,7 @@ CASES = {
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_root, name, scale):
+def test_matches_sql_statement(spark, data_root, name, scale):
     query, sql = CASES[name]
     tables_dir = f"{data_root}/{scale}"
     got = query(spark, tables_dir)

@@ -19,7 +19,7 @@ runs in three distributed steps, each an equi-join or an aggregation:
 With ``epsilon > 0`` step 3 only visits cells closer than ``u / (1 + eps)``,
 which guarantees a result within ``1 + eps`` of the exact distance.
 
-Nothing is collected to the driver; the only broadcast tables are the
+Nothing is collected to the Spark driver; the only broadcast tables are the
 per-group grid and the per-cell boxes, and both are broadcast only after a
 row count shows they are small, with a shuffle join otherwise.
 """

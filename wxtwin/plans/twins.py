@@ -221,7 +221,7 @@ def approx_weather_twins(spark: SparkSession, tables_dir: str, origin=DEFAULT_OR
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL: the same searches stated as a brute-force comparison of
+# Checking SQL: the same searches stated as a brute-force comparison of
 # every pair, for checking the grid search on small tables.
 
 # Snapshot key of each profile column, as read by the snapshot loader.
