@@ -57,6 +57,7 @@ CASES = {
     "twin_geo_separation": (twins.twin_geo_separation, twins.TWIN_GEO_SEPARATION_SQL),
     "twin_subset_sweep": (twins.twin_subset_sweep, twins.TWIN_SUBSET_SWEEP_SQL),
     "twin_stability": (twins.twin_stability, twins.TWIN_STABILITY_SQL),
+    "station_catalog_upsert": (history.station_catalog_upsert, history.STATION_CATALOG_SQL),
 }
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from wxtwin.operators.decode import decode_full_records
 from wxtwin.plans.common import job_dir, raw_lines, shared_dir
 from wxtwin.plans.lines import latest_versions
+from wxtwin.plans.monthly import FULL_RECORDS_SQL
 from wxtwin.sources.store import path_exists
 
 
@@ -112,3 +113,27 @@ def station_catalog_upsert(spark: SparkSession, tables_dir: str, store: str | No
     for y in years + years[:1]:
         catalog = merge_landing_days(spark, lines.where(F.year("landed_at") == y), root)
     return catalog
+
+
+STATION_CATALOG_SQL = FULL_RECORDS_SQL + """,
+r AS (
+  SELECT *, CAST(CASE WHEN substring(value, 29, 6) <> '+99999'
+                      THEN substring(value, 29, 6) END AS INTEGER) AS lat,
+         CAST(CASE WHEN substring(value, 35, 7) <> '+999999'
+                   THEN substring(value, 35, 7) END AS INTEGER) AS lon,
+         CAST(CASE WHEN substring(value, 47, 5) <> '+9999'
+                   THEN substring(value, 47, 5) END AS INTEGER) AS elevation,
+         CASE WHEN substring(value, 52, 5) <> '99999'
+              THEN trim(substring(value, 52, 5)) END AS call_letters,
+         substring(value, 11, 5) AS wban_id,
+         struct_pack(a := obs_ts, b := landed_at, c := member, d := line_no) AS k
+  FROM full_records
+)
+SELECT station_id, count(*) AS n_lines, min(obs_ts) AS first_obs_at, max(obs_ts) AS last_obs_at,
+       arg_max(lat, k) FILTER (WHERE lat IS NOT NULL AND lon IS NOT NULL) AS lat,
+       arg_max(lon, k) FILTER (WHERE lat IS NOT NULL AND lon IS NOT NULL) AS lon,
+       arg_max(elevation, k) FILTER (WHERE elevation IS NOT NULL) AS elevation,
+       arg_max(call_letters, k) FILTER (WHERE call_letters IS NOT NULL) AS call_letters,
+       list_sort(list(DISTINCT wban_id)) AS wban_ids
+FROM r GROUP BY station_id
+"""
