@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same_rows, duckdb_result, rows_of
-from wxtwin.plans import climate, history, lines, monthly, twins
+from wxtwin.plans import climate, exports, history, lines, monthly, requests, twins
 
 CASES = {
     "station_line_counts": (lines.station_line_counts, lines.STATION_LINE_COUNTS_SQL),
@@ -58,6 +58,17 @@ CASES = {
     "twin_subset_sweep": (twins.twin_subset_sweep, twins.TWIN_SUBSET_SWEEP_SQL),
     "twin_stability": (twins.twin_stability, twins.TWIN_STABILITY_SQL),
     "station_catalog_upsert": (history.station_catalog_upsert, history.STATION_CATALOG_SQL),
+    "single_station_twin": (twins.single_station_twin, twins.SINGLE_STATION_TWIN_SQL),
+    "standardized_weather_twins": (twins.standardized_weather_twins,
+                                   twins.STANDARDIZED_WEATHER_TWINS_SQL),
+    "month_station_points": (exports.month_station_points, exports.MONTH_STATION_POINTS_SQL),
+    "display_unit_profiles": (exports.display_unit_profiles, exports.DISPLAY_UNIT_PROFILES_SQL),
+    "snapshot_duplicate_profiles": (exports.snapshot_duplicate_profiles,
+                                    exports.SNAPSHOT_DUPLICATE_PROFILES_SQL),
+    "summary_json_export": (exports.summary_json_export, exports.SUMMARY_JSON_EXPORT_SQL),
+    "compact_json_export": (exports.compact_json_export, exports.COMPACT_JSON_EXPORT_SQL),
+    "twin_request_popularity": (requests.twin_request_popularity,
+                                requests.TWIN_REQUEST_POPULARITY_SQL),
 }
 
 

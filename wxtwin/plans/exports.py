@@ -9,7 +9,8 @@ from pyspark.sql import types as T
 
 from wxtwin.operators import report as R
 from wxtwin.plans.common import job_dir, summary
-from wxtwin.plans.twins import DEFAULT_ORIGIN, snapshot_profiles
+from wxtwin.plans.monthly import SUMMARY_STATS_SQL
+from wxtwin.plans.twins import DEFAULT_ORIGIN, snapshot_profiles, snapshot_profiles_sql
 from wxtwin.sources import snapshots as SN
 from wxtwin.sources.printed import parse_printed
 from wxtwin.sources.store import read_json_arrays, write_json_arrays
@@ -160,3 +161,43 @@ def snapshot_summary_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
           for c in ("avg_temp", "avg_wind_speed", "avg_ceiling", "avg_visibility")],
         F.avg(d_dir).alias("mad_wind_dir"),
     )
+
+
+# SQL statements of the snapshot reports and exports, for checking.
+
+MONTH_STATION_POINTS_SQL = f"""WITH {snapshot_profiles_sql('o', *DEFAULT_ORIGIN)}
+SELECT station_id, avg_lat / 1000 AS lat_deg, avg_lon / 1000 AS lon_deg
+FROM o WHERE avg_lat IS NOT NULL AND avg_lon IS NOT NULL
+ORDER BY station_id, lat_deg, lon_deg LIMIT 1001
+"""
+
+DISPLAY_UNIT_PROFILES_SQL = f"""WITH {snapshot_profiles_sql('o', *DEFAULT_ORIGIN)}
+SELECT station_id, avg_temp AS temp_c, avg_wind_speed * 0.1 AS wind_speed_ms,
+       avg_ceiling * 0.001 AS cloud_height_km,
+       ((degrees(avg_wind_dir) % 360) + 360) % 360 AS wind_dir_deg,
+       avg_visibility * 0.001 AS visibility_km
+FROM o
+"""
+
+SNAPSHOT_DUPLICATE_PROFILES_SQL = """
+WITH e AS (
+  SELECT path, CAST(CAST(TRY_CAST(json_extract_string(e, '$.identifier') AS DOUBLE) AS BIGINT)
+                    AS VARCHAR) AS ident
+  FROM (SELECT path, unnest(CAST(json(body) AS JSON[])) AS e FROM month_snapshots)
+)
+SELECT path, CASE WHEN length(ident) >= 6 THEN ident ELSE lpad(ident, 6, '0') END AS station_id,
+       count(*) AS n_profiles
+FROM e WHERE ident IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+SUMMARY_JSON_EXPORT_SQL = SUMMARY_STATS_SQL + """
+SELECT year, month, station_id, avg_temp, avg_wind_speed, avg_wind_dir, avg_ceiling,
+       avg_visibility, var_temp, var_wind_speed, var_ceiling, var_visibility, avg_lat, avg_lon
+FROM summary
+"""
+
+COMPACT_JSON_EXPORT_SQL = SUMMARY_STATS_SQL + """
+SELECT year, month, station_id, avg_lat, avg_lon, avg_temp, avg_wind_speed, var_temp,
+       min_temp, max_temp
+FROM summary
+"""

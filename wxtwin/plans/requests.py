@@ -71,3 +71,29 @@ def twin_request_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
                 F.count(F.lit(1)).alias("n_requests"),
                 F.min("requested_at").alias("first_at"),
                 F.max("requested_at").alias("last_at")))
+
+
+TWIN_REQUEST_POPULARITY_SQL = r"""
+WITH r AS (
+  SELECT origin_year, requested_at,
+         regexp_replace(origin_id, '^\s+|\s+$', '', 'g') AS oid,
+         lower(regexp_replace(origin_month, '^\s+|\s+$', '', 'g')) AS m
+  FROM twin_requests
+),
+n AS (
+  SELECT *, CASE WHEN list_position(['january', 'february', 'march', 'april', 'may', 'june',
+                                     'july', 'august', 'september', 'october', 'november',
+                                     'december'], m) > 0
+                 THEN list_position(['january', 'february', 'march', 'april', 'may', 'june',
+                                     'july', 'august', 'september', 'october', 'november',
+                                     'december'], m)
+                 WHEN regexp_full_match(m, '[0-9]{1,2}')
+                      AND CAST(m AS INTEGER) BETWEEN 1 AND 12 THEN CAST(m AS INTEGER) END
+              AS month
+  FROM r
+)
+SELECT origin_year, CAST(month AS INTEGER) AS origin_month,
+       CASE WHEN length(oid) >= 6 THEN oid ELSE lpad(oid, 6, '0') END AS origin_id,
+       count(*) AS n_requests, min(requested_at) AS first_at, max(requested_at) AS last_at
+FROM n WHERE month IS NOT NULL GROUP BY 1, 2, 3
+"""

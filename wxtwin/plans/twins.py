@@ -416,3 +416,33 @@ SELECT station_id, count(*) AS n_months,
                  / count(*) FILTER (WHERE prev_mi = mi - 1) END AS same_share
 FROM s GROUP BY station_id
 """
+
+
+SINGLE_STATION_TWIN_SQL = f"""WITH {snapshot_profiles_sql('o_all', *DEFAULT_ORIGIN)},
+o AS (SELECT * FROM o_all WHERE station_id = (SELECT min(station_id) FROM o_all)),
+{snapshot_profiles_sql('t', *DEFAULT_TARGET)},
+{_pairs_sql(S.ATTRIBUTES, key='o.rk')}
+SELECT o.station_id AS origin_id, o.avg_lat AS origin_lat, o.avg_lon AS origin_lon,
+       b.match_id, b.match_lat, b.match_lon, b.distance
+FROM o LEFT JOIN best b ON b.rk = o.rk AND b.r = 1
+"""
+
+
+def _standardized_sql() -> str:
+    cols = ", ".join(f"avg({a}) AS m_{a}, stddev_samp({a}) AS s_{a}" for a in S.ATTRIBUTES)
+    scaled = ", ".join(
+        f"CASE WHEN s_{a} IS NOT NULL AND s_{a} <> 0 THEN ({a} - m_{a}) / s_{a} END AS {a}"
+        for a in S.ATTRIBUTES)
+    return SUMMARY_STATS_SQL + f""",
+{_summary_month('o_raw', DEFAULT_ORIGIN)},
+{_summary_month('t_raw', DEFAULT_TARGET)},
+scale AS (SELECT {cols} FROM t_raw WHERE avg_lat IS NOT NULL AND avg_lon IS NOT NULL),
+o AS (SELECT station_id, avg_lat, avg_lon, {scaled} FROM o_raw, scale),
+t AS (SELECT station_id, avg_lat, avg_lon, {scaled} FROM t_raw, scale),
+{_pairs_sql(S.ATTRIBUTES)}
+SELECT o.station_id AS origin_id, b.match_id, b.distance
+FROM o LEFT JOIN best b ON b.rk = o.station_id AND b.r = 1
+"""
+
+
+STANDARDIZED_WEATHER_TWINS_SQL = _standardized_sql()
