@@ -14,7 +14,10 @@ from wxtwin.plans.common import (
 from wxtwin.plans.lines import DECODED_LINES_SQL
 from wxtwin.sources.store import path_exists, read_back, write_partitioned
 
-SUMMARY_STATS_SQL = DECODED_LINES_SQL + """,
+def summary_stats_sql(lines_sql: str = DECODED_LINES_SQL, source: str = "decoded") -> str:
+    """CTEs ``stats`` (every station-month of ``source``) and ``summary``
+    (those the gates keep), after the CTEs of ``lines_sql``."""
+    return lines_sql + f""",
 stats AS (
   SELECT year, month, station_id,
     avg(temp) AS avg_temp, avg(wind_speed) AS avg_wind_speed, avg(ceiling) AS avg_ceiling,
@@ -30,7 +33,7 @@ stats AS (
     avg(lat) AS avg_lat, avg(lon) AS avg_lon, var_samp(lat) AS var_lat, var_samp(lon) AS var_lon,
     count(lat) AS n_lat, count(lon) AS n_lon, count(*) AS n_lines,
     stddev_samp(lat) AS sd_lat, stddev_samp(lon) AS sd_lon
-  FROM decoded GROUP BY year, month, station_id
+  FROM {source} GROUP BY year, month, station_id
 ),
 summary AS (
   SELECT year, month, station_id, avg_temp, avg_wind_speed, avg_ceiling, avg_visibility,
@@ -40,6 +43,9 @@ summary AS (
   FROM stats WHERE n_lat >= 30 AND n_lon >= 30 AND sd_lat < 300 AND sd_lon < 300
 )"""
 
+
+SUMMARY_STATS_SQL = summary_stats_sql()
+
 MONTHLY_STATION_SUMMARY_SQL = SUMMARY_STATS_SQL + """
 SELECT * FROM summary
 """
@@ -206,3 +212,7 @@ FULL_RECORDS_SQL = r"""WITH full_records AS (
     AND regexp_full_match(substring(value, 94, 5), '[+-][0-9]{4}|[0-9]{5}')
     AND regexp_full_match(substring(value, 100, 5), '[+-][0-9]{4}|[0-9]{5}')
 )"""
+
+# A refresh of 2014-2015 then 2015-2016 leaves the table of one run over
+# all years.
+SUMMARY_PARTITION_REFRESH_SQL = MONTHLY_STATION_SUMMARY_SQL
