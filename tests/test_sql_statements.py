@@ -67,6 +67,9 @@ CASES = {
                                     exports.SNAPSHOT_DUPLICATE_PROFILES_SQL),
     "summary_json_export": (exports.summary_json_export, exports.SUMMARY_JSON_EXPORT_SQL),
     "compact_json_export": (exports.compact_json_export, exports.COMPACT_JSON_EXPORT_SQL),
+    "summary_text_load": (exports.summary_text_load, exports.SUMMARY_TEXT_LOAD_SQL),
+    "station_popup_report": (exports.station_popup_report, exports.STATION_POPUP_REPORT_SQL),
+    "legacy_results_export": (exports.legacy_results_export, exports.LEGACY_RESULTS_EXPORT_SQL),
     "twin_request_popularity": (requests.twin_request_popularity,
                                 requests.TWIN_REQUEST_POPULARITY_SQL),
 }

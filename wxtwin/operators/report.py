@@ -54,7 +54,8 @@ def popup_report(profiles: DataFrame, preset: str = "physical") -> DataFrame:
     '; '."""
     parts = []
     for name, label, unit, decimals, _p, _l in DISPLAY:
-        value = F.round(display_value(name, preset), decimals)
+        # adding 0.0 turns a rounded -0.0 into 0.0, so it prints without a sign
+        value = F.round(display_value(name, preset), decimals) + F.lit(0.0)
         if name == "avg_wind_dir" and preset == "physical":
             value = F.when(value >= 360.0, F.lit(0.0)).otherwise(value)
         text = F.format_string(f"{label} : %.{decimals}f {unit}", value)

@@ -12,7 +12,7 @@ from wxtwin.plans.common import job_dir, summary
 from wxtwin.plans.monthly import SUMMARY_STATS_SQL
 from wxtwin.plans.twins import DEFAULT_ORIGIN, snapshot_profiles, snapshot_profiles_sql
 from wxtwin.sources import snapshots as SN
-from wxtwin.sources.printed import parse_printed
+from wxtwin.sources.printed import PRINTED_ROWS_SQL, parse_printed
 from wxtwin.sources.store import read_json_arrays, write_json_arrays
 from wxtwin.sources.tables import read_table
 
@@ -201,3 +201,35 @@ SELECT year, month, station_id, avg_lat, avg_lon, avg_temp, avg_wind_speed, var_
        min_temp, max_temp
 FROM summary
 """
+
+SUMMARY_TEXT_LOAD_SQL = PRINTED_ROWS_SQL + """
+SELECT * FROM parsed
+"""
+
+LEGACY_RESULTS_EXPORT_SQL = PRINTED_ROWS_SQL + """
+SELECT regexp_replace(file, '/[^/]*$', '') AS run, year, month, station_id, avg_temp,
+       avg_wind_speed, avg_wind_dir, avg_ceiling, avg_visibility, var_temp, var_wind_speed,
+       var_ceiling, var_visibility, avg_lat, avg_lon
+FROM parsed WHERE year IS NOT NULL AND month IS NOT NULL
+"""
+
+
+def _popup_sql(preset: str = "physical") -> str:
+    parts = []
+    for name, label, unit, decimals, physical, legacy in R.DISPLAY:
+        if name == "avg_wind_dir":
+            deg = ("((degrees(avg_wind_dir) % 360) + 360) % 360" if preset == "physical"
+                   else "degrees(avg_wind_dir) + 180")
+            value = f"round(CAST({deg} AS DECIMAL(38, 10)), {decimals})"
+            if preset == "physical":
+                value = f"CASE WHEN {value} >= 360 THEN 0.0 ELSE {value} END"
+        else:
+            scale = physical if preset == "physical" else legacy
+            value = f"round(CAST({name} * {scale} AS DECIMAL(38, 10)), {decimals})"
+        parts.append(f"CASE WHEN {name} IS NOT NULL THEN '{label} : ' || "
+                     f"printf('%.{decimals}f', {value}) || ' {unit}' END")
+    return (f"WITH {snapshot_profiles_sql('o', *DEFAULT_ORIGIN)}\n"
+            f"SELECT station_id, concat_ws('; ', {', '.join(parts)}) AS report FROM o\n")
+
+
+STATION_POPUP_REPORT_SQL = _popup_sql()

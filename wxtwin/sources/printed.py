@@ -72,3 +72,49 @@ def parse_printed(lines: DataFrame) -> DataFrame:
             value = F.when(full, from_full)
         cols.append(value.alias(name))
     return staged.select(*cols)
+
+
+def _sql_piece(i: int) -> str:
+    text = f"regexp_replace(p[{i + 1}], '^''|''$', '', 'g')"
+    return (f"CASE WHEN {text} IN ('NaN', '9223372036854775807', '-9223372036854775808') "
+            f"THEN NULL ELSE {text} END")
+
+
+def _sql_value(name: str, i: int) -> str:
+    x = f"TRY_CAST({_sql_piece(i)} AS DOUBLE)"
+    if name in INT_FIELDS:
+        return f"CAST(CASE WHEN {x} = floor({x}) THEN {x} END AS INTEGER)"
+    return x
+
+
+def _sql_columns() -> str:
+    cols = []
+    for name in FULL_FIELDS:
+        full = _sql_value(name, 3 + FULL_FIELDS.index(name))
+        if name in COMPACT_FIELDS:
+            compact = _sql_value(name, 3 + COMPACT_FIELDS.index(name))
+            cols.append(f"CASE WHEN layout = 'full' THEN {full} ELSE {compact} END AS {name}")
+        else:
+            cols.append(f"CASE WHEN layout = 'full' THEN {full} END AS {name}")
+    return ",\n  ".join(cols)
+
+
+# Printed results parsed in SQL, for checking the parser.
+PRINTED_ROWS_SQL = f"""WITH s AS (
+  SELECT file, line_no,
+         list_transform(string_split(replace(replace(value, '(', ''), ')', ''), ','),
+                        lambda x: trim(x)) AS p
+  FROM printed_results
+),
+l AS (
+  SELECT *, CASE len(p) WHEN 24 THEN 'full' WHEN 7 THEN 'compact' END AS layout FROM s
+),
+parsed AS (
+SELECT file, line_no, layout,
+  TRY_CAST({_sql_piece(0)} AS INTEGER) AS year,
+  TRY_CAST({_sql_piece(1)} AS INTEGER) AS month,
+  CASE WHEN length({_sql_piece(2)}) >= 6 THEN {_sql_piece(2)}
+       ELSE lpad({_sql_piece(2)}, 6, '0') END AS station_id,
+  {_sql_columns()}
+FROM l WHERE layout IS NOT NULL
+)"""
