@@ -233,3 +233,11 @@ def _popup_sql(preset: str = "physical") -> str:
 
 
 STATION_POPUP_REPORT_SQL = _popup_sql()
+
+
+SNAPSHOT_MONTH_LOAD_SQL = f"""WITH {snapshot_profiles_sql('o', *DEFAULT_ORIGIN, with_var=True)}
+SELECT {DEFAULT_ORIGIN[0]} AS year, {DEFAULT_ORIGIN[1]} AS month, station_id, avg_temp,
+       avg_wind_speed, avg_ceiling, avg_visibility, avg_wind_dir, var_temp, var_wind_speed,
+       var_ceiling, var_visibility, avg_lat, avg_lon
+FROM o
+"""

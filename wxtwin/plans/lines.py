@@ -287,3 +287,60 @@ SELECT year(obs_ts) AS year, report_type, count(*) AS n_lines,
        count(DISTINCT station_id) AS n_stations
 FROM full_records GROUP BY 1, 2
 """
+
+
+def _null_at(pos: int, length: int, sentinel: str, as_int: bool) -> str:
+    text = f"substring(value, {pos}, {length})"
+    value = f"CAST({text} AS INTEGER)" if as_int else text
+    return f"CASE WHEN {text} <> '{sentinel}' THEN {value} END"
+
+
+FULL_RECORD_DECODE_SQL = """WITH full_records AS (
+  SELECT * FROM surface_lines
+  WHERE length(value) >= 105
+    AND regexp_full_match(substring(value, 16, 12), '[0-9]{12}')
+    AND try_strptime(substring(value, 16, 12), '%Y%m%d%H%M') IS NOT NULL
+    AND regexp_full_match(substring(value, 29, 6), '[+-][0-9]{5}|[0-9]{6}')
+    AND regexp_full_match(substring(value, 35, 7), '[+-][0-9]{6}|[0-9]{7}')
+    AND regexp_full_match(substring(value, 47, 5), '[+-][0-9]{4}|[0-9]{5}')
+    AND regexp_full_match(substring(value, 61, 3), '[+-][0-9]{2}|[0-9]{3}')
+    AND regexp_full_match(substring(value, 66, 4), '[+-][0-9]{3}|[0-9]{4}')
+    AND regexp_full_match(substring(value, 71, 5), '[+-][0-9]{4}|[0-9]{5}')
+    AND regexp_full_match(substring(value, 79, 6), '[+-][0-9]{5}|[0-9]{6}')
+    AND regexp_full_match(substring(value, 88, 5), '[+-][0-9]{4}|[0-9]{5}')
+    AND regexp_full_match(substring(value, 94, 5), '[+-][0-9]{4}|[0-9]{5}')
+    AND regexp_full_match(substring(value, 100, 5), '[+-][0-9]{4}|[0-9]{5}')
+)
+SELECT member, line_no, landed_at,
+  substring(value, 1, 4) AS extra_len,
+  substring(value, 5, 6) AS station_id,
+  substring(value, 11, 5) AS wban_id,
+  strptime(substring(value, 16, 12), '%Y%m%d%H%M') AS obs_ts,
+  """ + f"""{_null_at(28, 1, '9', False)} AS source_flag,
+  {_null_at(29, 6, '+99999', True)} AS lat,
+  {_null_at(35, 7, '+999999', True)} AS lon,
+  {_null_at(42, 5, '99999', False)} AS report_type,
+  {_null_at(47, 5, '+9999', True)} AS elevation,
+  {_null_at(52, 5, '99999', False)} AS call_letters,
+  substring(value, 57, 4) AS qc_process,
+  {_null_at(61, 3, '999', True)} AS wind_dir,
+  substring(value, 64, 1) AS wind_dir_q,
+  {_null_at(65, 1, '9', False)} AS wind_type,
+  {_null_at(66, 4, '9999', True)} AS wind_speed,
+  substring(value, 70, 1) AS wind_speed_q,
+  {_null_at(71, 5, '99999', True)} AS ceiling,
+  substring(value, 76, 1) AS ceiling_q,
+  {_null_at(77, 1, '9', False)} AS ceiling_method,
+  {_null_at(78, 1, '9', False)} AS cavok,
+  {_null_at(79, 6, '999999', True)} AS visibility,
+  substring(value, 85, 1) AS visibility_q,
+  {_null_at(86, 1, '9', False)} AS visibility_var,
+  substring(value, 87, 1) AS visibility_var_q,
+  {_null_at(88, 5, '+9999', True)} AS temp,
+  substring(value, 93, 1) AS temp_q,
+  {_null_at(94, 5, '+9999', True)} AS dew_point,
+  substring(value, 99, 1) AS dew_point_q,
+  {_null_at(100, 5, '99999', True)} AS pressure,
+  substring(value, 105, 1) AS pressure_q
+FROM full_records
+"""

@@ -238,12 +238,19 @@ def _json_number(key: str) -> str:
             f"ELSE TRY_CAST({text} AS DOUBLE) END")
 
 
-def snapshot_profiles_sql(name: str, year: int, month: int) -> str:
+_SNAPSHOT_VAR_KEYS = (
+    ("var_temp", "var-temp"), ("var_wind_speed", "var-wind-speed"), ("var_ceiling", "var-sky"),
+    ("var_visibility", "var-visibility"),
+)
+
+
+def snapshot_profiles_sql(name: str, year: int, month: int, with_var: bool = False) -> str:
     """A CTE of one month's snapshot profiles, keyed by ``rk``."""
     suffix = f"{year}/{year}-{month}.json"
+    keys = _SNAPSHOT_KEYS + (_SNAPSHOT_VAR_KEYS if with_var else ())
     ident = (f"CAST(CAST(TRY_CAST(json_extract_string(e, '$.identifier') AS DOUBLE) AS BIGINT)"
              f" AS VARCHAR)")
-    cols = ",\n    ".join(f"{_json_number(k)} AS {c}" for c, k in _SNAPSHOT_KEYS)
+    cols = ",\n    ".join(f"{_json_number(k)} AS {c}" for c, k in keys)
     return f"""{name} AS (
   SELECT path || '#' || CAST(pos AS VARCHAR) AS rk,
     CASE WHEN length({ident}) >= 6 THEN {ident} ELSE lpad({ident}, 6, '0') END AS station_id,
