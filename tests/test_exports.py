@@ -79,7 +79,7 @@ def test_snapshot_round_trip(spark, scratch):
         if c not in df.columns:
             df = df.withColumn(c, F.lit(None).cast("double"))
     write_json_arrays(spark, df, scratch, PROFILE_FIELDS, order_by="station_id")
-    assert sorted(os.listdir(scratch)) == ["2014", "2015", "_staging"]
+    assert sorted(n for n in os.listdir(scratch) if not n.startswith("_")) == ["2014", "2015"]
     with open(f"{scratch}/2014/2014-5.json") as fh:
         doc = json.load(fh)
     assert [e["identifier"] for e in doc] == ["000005", "010010"]

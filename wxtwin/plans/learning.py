@@ -23,8 +23,8 @@ def next_month_temperature_forecast(spark: SparkSession, tables_dir: str,
     root = store or job_dir(spark, "forecast")
     s = summary(spark, tables_dir).persist()
     fit = M.fit_forecast(s, TRAIN_UNTIL)
-    spark.createDataFrame([fit["params"]]).write.mode("overwrite").parquet(f"{root}/model")
-    fit["train"].drop("_mi").write.mode("overwrite").parquet(f"{root}/training_rows")
+    spark.createDataFrame([fit["params"]]).write.mode("errorifexists").parquet(f"{root}/model")
+    fit["train"].drop("_mi").write.mode("errorifexists").parquet(f"{root}/training_rows")
     out = M.apply_forecast(fit, s, FORECAST_FROM, FORECAST_TO)
     return out.select("station_id", "year", "month", "predicted_temp")
 
@@ -35,7 +35,7 @@ def climate_zone_clusters(spark: SparkSession, tables_dir: str, k: int = 6,
     standardised monthly profile); the model is kept under ``store``."""
     root = store or job_dir(spark, "zones")
     model, zones = M.climate_zones(summary(spark, tables_dir), k)
-    model.write().overwrite().save(f"{root}/model")
+    model.write().save(f"{root}/model")
     return zones
 
 
@@ -56,7 +56,7 @@ def temperature_gap_fill_model(spark: SparkSession, tables_dir: str,
     feats = feats.withColumn("is_holdout", F.col("avg_temp").isNotNull() & (bucket < holdout))
     train = feats.where(F.col("avg_temp").isNotNull() & ~F.col("is_holdout"))
     model, fill = M.fit_gap_fill(train)
-    model.write().overwrite().save(f"{root}/model")
+    model.write().save(f"{root}/model")
     scored = model.transform(feats.fillna({"neighbour_temp": fill}))
     return scored.select(
         "year", "month", "station_id", "avg_temp", "is_holdout",

@@ -161,7 +161,7 @@ def malformed_line_quarantine(spark: SparkSession, tables_dir: str,
     read back."""
     bad = D.malformed_lines(raw_lines(spark, tables_dir))
     path = out or job_dir(spark, "quarantine")
-    bad.write.mode("overwrite").parquet(path)
+    bad.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

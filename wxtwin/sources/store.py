@@ -3,12 +3,15 @@ named by month, and reading them back."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: tuple[str, ...],
-                      mode: str = "overwrite") -> str:
-    """Write ``df`` as Parquet partitioned by ``partition_cols``.
+                      mode: str = "errorifexists") -> str:
+    """Write ``df`` as Parquet partitioned by ``partition_cols``; by default
+    the write fails rather than replace an existing table.
 
     Rows are first clustered on the partition columns, so each partition
     folder is written by one task: one file per partition, and never two
@@ -41,8 +44,9 @@ def write_json_arrays(spark: SparkSession, df: DataFrame, out: str, fields, orde
     omitted.  Elements are ordered by ``order_by``.  Each document is
     written as its elements one per line, framed by ``[``, ``,`` and
     ``]``, by the single task that owns its month, so no array is ever
-    built in memory.  The task output is staged next to ``out`` and each
-    document is then renamed to its final name.
+    built in memory.  The task output is staged in a new folder next to
+    ``out`` and each document is then renamed to its final name; existing
+    files are never replaced.
     """
     from pyspark.sql import Window
     from pyspark.sql import functions as F
@@ -59,10 +63,10 @@ def write_json_arrays(spark: SparkSession, df: DataFrame, out: str, fields, orde
              .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*doc))))
     text = F.concat(F.when(F.col("_rn") == 1, F.lit("[")).otherwise(F.lit(",")), F.col("_e"),
                     F.when(F.col("_rn") == F.col("_n"), F.lit("]")).otherwise(F.lit("")))
-    stage = staging or f"{out.rstrip('/')}/_staging"
+    stage = staging or f"{out.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
     (lines.repartition(*doc).sortWithinPartitions(*doc, "_rn")
      .select(*doc, text.alias("value"))
-     .write.mode("overwrite").partitionBy(*doc).text(stage))
+     .write.mode("errorifexists").partitionBy(*doc).text(stage))
     fs, jvm = _hadoop_fs(spark, stage)
     Path = jvm.org.apache.hadoop.fs.Path
     unescape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
@@ -80,7 +84,9 @@ def write_json_arrays(spark: SparkSession, df: DataFrame, out: str, fields, orde
         folders = "/".join(parts[c] for c in folder_cols)
         target_dir = "/".join(x for x in (out.rstrip("/"), folders, year) if x)
         fs.mkdirs(Path(target_dir))
-        fs.rename(src, Path(f"{target_dir}/{year}-{month}.json"))
+        target = f"{target_dir}/{year}-{month}.json"
+        if not fs.rename(src, Path(target)):
+            raise FileExistsError(f"could not move a month document to {target}")
     return out
 
 
