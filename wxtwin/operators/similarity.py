@@ -102,7 +102,9 @@ def _cell_of(cuts: Column, x: Column) -> Column:
 
 def _grid(targets: DataFrame, group: list[str], rows_per_cell: int, max_cells: int) -> DataFrame:
     """Per group: the cut points of every dimension."""
-    fractions = [i / QUANTILE_STEPS for i in range(1, QUANTILE_STEPS)]
+    # one literal array, built by a single expression
+    fractions = F.expr("array(" + ", ".join(
+        f"{i / QUANTILE_STEPS!r}D" for i in range(1, QUANTILE_STEPS)) + ")")
     aggs = [F.count(F.lit(1)).alias("_n")]
     for d in DIMS:
         aggs.append(F.percentile_approx(d, fractions, 10000).alias(f"_p{d}"))
@@ -112,18 +114,18 @@ def _grid(targets: DataFrame, group: list[str], rows_per_cell: int, max_cells: i
     # distances are dominated by the wide ones, and cutting a narrow one
     # would only multiply the cells each origin has to visit.
     widest = F.greatest(*[F.col(f"_s{d}") for d in DIMS])
-    for d in DIMS:
-        g = g.withColumn(f"_a{d}", (F.col(f"_s{d}") > 0)
-                         & (F.col(f"_s{d}") >= F.lit(SPLIT_SPREAD_RATIO) * widest))
+    g = g.select(*group, "_n", *[F.col(f"_p{d}") for d in DIMS], *[
+        ((F.col(f"_s{d}") > 0) & (F.col(f"_s{d}") >= F.lit(SPLIT_SPREAD_RATIO) * widest))
+        .alias(f"_a{d}") for d in DIMS])
     active = sum(F.col(f"_a{d}").cast("int") for d in DIMS)
     per_dim = F.greatest(active, F.lit(1)).cast("double")
     cap = F.least(
         F.pow(F.col("_n") / F.lit(float(rows_per_cell)), F.lit(1.0) / per_dim),
         F.pow(F.lit(float(max_cells)), F.lit(1.0) / per_dim),
     )
-    counts = F.array(*[F.lit(c) for c in CELL_COUNTS])
+    counts = F.expr("array(" + ", ".join(str(c) for c in CELL_COUNTS) + ")")
     q = F.array_max(F.filter(counts, lambda c: c <= F.greatest(cap, F.lit(1.0))))
-    g = g.withColumn("_q", q)
+    g = g.select("*", q.alias("_q"))
     cols = list(group)
     for d in DIMS:
         step = F.lit(QUANTILE_STEPS) / F.col("_q")

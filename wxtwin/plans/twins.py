@@ -146,12 +146,13 @@ def attribute_subsets() -> list[tuple[str, ...]]:
 def _each_subset(df: DataFrame) -> DataFrame:
     """Every row once per attribute subset, with its label and ``use_``
     mask, generated in place (no join)."""
-    rows = F.array(*[
-        F.struct(F.lit(",".join(sub)).alias("attributes"),
-                 *[F.lit(a in sub).alias(u) for a, u in zip(S.ATTRIBUTES, S.USE)])
-        for sub in attribute_subsets()
-    ])
-    return df.select("*", F.inline(rows))
+    # one literal array of (label, mask) structs, built by a single expression
+    structs = ", ".join(
+        "named_struct('attributes', '" + ",".join(sub) + "', "
+        + ", ".join(f"'{u}', {str(a in sub).lower()}" for a, u in zip(S.ATTRIBUTES, S.USE))
+        + ")"
+        for sub in attribute_subsets())
+    return df.select("*", F.inline(F.expr(f"array({structs})")))
 
 
 def twin_subset_sweep(spark: SparkSession, tables_dir: str, origin=DEFAULT_ORIGIN,
