@@ -107,3 +107,15 @@ def test_forecast_beats_baseline(spark, data_root, scale):
                      F.count(F.lit(1)).alias("n")).first()
     assert errors.n > 0 and errors.m <= errors.b
     assert out.where(F.col("predicted_temp").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_twin_graph_components_on_tables(spark, data_root, scale):
+    from wxtwin.plans import twins
+    d = f"{data_root}/{scale}"
+    edges = [(r.origin_id, r.match_id)
+             for r in twins._month_matches(spark, d, twins.DEFAULT_TARGET, None).collect()]
+    expected = union_find(edges, [a for a, _ in edges])
+    got = {r.station_id: (r.component_id, r.component_size)
+           for r in twins.twin_graph_components(spark, d).collect()}
+    assert got == expected
