@@ -27,6 +27,22 @@ def _check(preset: str) -> None:
         raise ValueError(f"preset must be one of {PRESETS}, not {preset!r}")
 
 
+# Profile columns of a station-month, in their usual order.
+PROFILE_COLUMNS = ("station_id", "avg_lat", "avg_lon", "avg_temp", "avg_wind_speed",
+                   "avg_ceiling", "avg_wind_dir", "avg_visibility", "var_temp",
+                   "var_wind_speed", "var_ceiling", "var_visibility")
+
+
+def station_profiles(summary: DataFrame, fields: tuple[str, ...] = PROFILE_COLUMNS) -> DataFrame:
+    """The summary projected to station profiles: id, position, the five
+    means and four variances, or the subset named by ``fields``."""
+    unknown = [f for f in fields if f not in PROFILE_COLUMNS]
+    if unknown:
+        raise ValueError(f"not profile columns: {unknown}")
+    keys = [c for c in ("year", "month") if c in summary.columns]
+    return summary.select(*keys, *fields)
+
+
 def display_value(col: str, preset: str) -> Column:
     """One attribute in display units under a preset."""
     _check(preset)

@@ -357,6 +357,14 @@ def weather_twins(origins: DataFrame, targets: DataFrame, attributes=None,
     )
 
 
+def nearest_station(origins: DataFrame, targets: DataFrame, station_id: str,
+                    attributes=None, origin_key: str = "station_id", **tuning) -> DataFrame:
+    """The twin of one station: ``weather_twins`` for the origin rows of
+    ``station_id`` only (usually one row; none without a profile)."""
+    chosen = origins.where(F.col("station_id") == F.lit(station_id))
+    return weather_twins(chosen, targets, attributes, origin_key=origin_key, **tuning)
+
+
 def pair_distances(origins: DataFrame, targets: DataFrame, attributes=None,
                    replicas: int | None = None) -> DataFrame:
     """Every eligible origin-target pair with its distance.
