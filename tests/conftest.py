@@ -30,7 +30,7 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+    if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wxtwin-tests-"))
     yield session
     session.stop()

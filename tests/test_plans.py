@@ -11,7 +11,13 @@ from wxtwin.sources.tables import read_table
 
 
 def plan_of(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain`` prints it."""
+    import contextlib
+    import io
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_summary_scans_one_column_and_shuffles_once(spark, data_root):

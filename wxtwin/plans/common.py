@@ -18,18 +18,18 @@ from wxtwin.sources.tables import read_table, spread
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate results: the session's
     checkpoint directory (``spark.checkpoint.dir``)."""
-    jsc = spark.sparkContext._jsc
-    current = jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return current.get()
-    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    if spark.sparkContext.master.startswith("local"):
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir()
+    if sc.master.startswith("local"):
         # A single-machine session: its own disk is shared by all tasks.
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wxtwin-"))
-        return jsc.sc().getCheckpointDir().get()
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="wxtwin-"))
+        return sc.getCheckpointDir()
     raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
 
 
