@@ -84,6 +84,8 @@ def test_missing_longitude_keeps_latitude(spark):
     assert r.lon is None and r.lat == 70933
 
 
+# made-up corruptions of the line: blank, impossible date and month,
+# a blank inside a number, a letter inside a number
 @pytest.mark.parametrize("pos,text,reason", [
     (1, " " * 105, "blank"), (16, "20150231", "bad_date"), (20, "13", "bad_date"),
     (88, "+01 3", "bad_number"), (61, "3x0", "bad_number"),

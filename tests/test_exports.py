@@ -52,6 +52,7 @@ def test_station_points_cap(spark):
 
 
 def test_printed_results_both_layouts(spark):
+    # made-up printed tuples in both layouts, a blank line and a 64-bit marker
     lines = spark.createDataFrame([
         ("r/part-0", 1, "((2015, 5, 10010), (12.3, 50.0, 'NaN', 10000.0, -0.17, 4.0, 9.0, "
                         "'NaN', 0.0, 8.0, 44, 'NaN', 10000, 16.0, 56, 'NaN', 10000, 70933.0, "
@@ -90,6 +91,7 @@ def test_snapshot_round_trip(spark, scratch):
 
 
 def test_month_snapshot_read_swaps_coordinates(spark):
+    # a made-up snapshot with swapped coordinates, a NaN and a padded-month file
     body = json.dumps([{"identifier": 10010, "avg-temp": "NaN", "latitude": -8667.0,
                         "longitude": 70933.0}, {"identifier": 20}])
     snaps = spark.createDataFrame([("web/data/2015/2015-5.json", body),
@@ -109,6 +111,8 @@ def _zip(entries) -> bytes:
 
 
 def test_archive_expansion(spark):
+    # made up for the test: a good member, a cut-off (corrupted) member,
+    # an empty member, a folder entry and a note
     good = gzip.compress(b"a\r\nb\nc\n")
     damaged = gzip.compress(b"x\n" * 100)[:-12]
     content = _zip([("2014/", b""), ("2014/a.gz", good), ("2014/empty.gz", gzip.compress(b"")),
