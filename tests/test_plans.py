@@ -43,3 +43,20 @@ def test_snapshot_path_filter_is_pushed_to_the_scan(spark, data_root):
     plan = plan_of(read_month(snaps, 2015, 5))
     assert "PushedFilters: [IsNotNull(path), Or(EqualTo(path,2015/2015-5.json)" in plan or \
         "StringEndsWith(path,/2015/2015-5.json)" in plan
+
+
+def test_time_differences_ignore_session_time_zone(spark, data_root):
+    from wxtwin.plans import climate, lines
+    d = f"{data_root}/sf0.01"
+
+    def run():
+        a = sorted(map(str, lines.landing_latency(spark, d).collect()))
+        b = sorted(map(str, climate.reporting_gaps(spark, d).collect()))
+        return a, b
+    before = run()
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert run() == before
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

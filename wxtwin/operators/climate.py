@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wxtwin.functions.times import minutes_between
 from wxtwin.operators.joins import broadcast_if_small
 
 MEANS = ("temp", "wind_speed", "ceiling", "visibility")
@@ -92,11 +93,6 @@ def diurnal_range(obs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_days"), F.avg("range").alias("mean_range"))
 
 
-def _minutes_between(start, end):
-    micros = F.unix_micros(end.cast("timestamp")) - F.unix_micros(start.cast("timestamp"))
-    return (micros / F.lit(60_000_000)).cast("long")
-
-
 def reporting_gaps(obs: DataFrame) -> DataFrame:
     """Longest silence between consecutive distinct report times of each
     station, the earliest on ties.
@@ -122,7 +118,7 @@ def reporting_gaps(obs: DataFrame) -> DataFrame:
               .select("station_id", F.col("_prev_last").alias("gap_start"),
                       F.col("_first").alias("gap_end")))
     gaps = within.unionByName(across).withColumn(
-        "_len", _minutes_between(F.col("gap_start"), F.col("gap_end")))
+        "_len", minutes_between(F.col("gap_start"), F.col("gap_end")))
     best = gaps.groupBy("station_id").agg(
         F.min(F.struct((-F.col("_len")).alias("neg"), "gap_start", "gap_end")).alias("_b"))
     counts = years.groupBy("station_id").agg(F.sum("_n").alias("n_times"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxtwin.functions import parse as P
+from wxtwin.functions.times import hours_between
 from wxtwin.operators import decode as D
 from wxtwin.operators import summary as A
 from wxtwin.plans.common import job_dir, observations, raw_lines
@@ -217,8 +218,7 @@ def landing_latency(spark: SparkSession, tables_dir: str, allowed_lateness_days:
     """How long after its month each observation month's lines arrived."""
     obs = observations(spark, tables_dir)
     month_end = F.add_months(F.make_date("year", "month", F.lit(1)), 1).cast("timestamp_ntz")
-    delay = (F.unix_micros(F.col("landed_at").cast("timestamp"))
-             - F.unix_micros(month_end.cast("timestamp"))) / F.lit(3.6e9)
+    delay = hours_between(month_end, F.col("landed_at"))
     late = F.col("landed_at") > month_end + F.make_dt_interval(F.lit(allowed_lateness_days))
     return obs.groupBy("year", "month").agg(
         F.count(F.lit(1)).alias("n_lines"),

@@ -99,7 +99,7 @@ def daily_report_counts(spark: SparkSession, landing_dir: str, store: str, check
     path = f"{store}/counts"
 
     def handle(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.withColumn("obs_month", F.date_trunc("month", "obs_date").cast("date"))
+        changed = changed.withColumn("obs_month", F.trunc("obs_date", "month"))
         months = changed.select("obs_month").distinct()
         if path_exists(spark, path):
             old = spark.read.parquet(path).join(F.broadcast(months), "obs_month")
