@@ -59,7 +59,8 @@ def answer_requests(requests: DataFrame, profiles: DataFrame) -> DataFrame:
 def twin_request_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer every logged request at once."""
     requests = normalise_requests(read_table(spark, tables_dir, "twin_requests"))
-    profiles = all_profiles(read_table(spark, tables_dir, "month_snapshots"))
+    # parsed once: the search reads the profiles in several of its jobs
+    profiles = all_profiles(read_table(spark, tables_dir, "month_snapshots")).persist()
     return answer_requests(requests, profiles)
 
 
