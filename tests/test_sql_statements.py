@@ -68,6 +68,8 @@ CASES = {
     "summary_json_export": (exports.summary_json_export, exports.SUMMARY_JSON_EXPORT_SQL),
     "compact_json_export": (exports.compact_json_export, exports.COMPACT_JSON_EXPORT_SQL),
     "summary_text_load": (exports.summary_text_load, exports.SUMMARY_TEXT_LOAD_SQL),
+    "snapshot_summary_drift": (exports.snapshot_summary_drift,
+                               exports.SNAPSHOT_SUMMARY_DRIFT_SQL),
     "full_record_decode": (lines.full_record_decode, lines.FULL_RECORD_DECODE_SQL),
     "snapshot_month_load": (exports.snapshot_month_load, exports.SNAPSHOT_MONTH_LOAD_SQL),
     "station_popup_report": (exports.station_popup_report, exports.STATION_POPUP_REPORT_SQL),

@@ -241,3 +241,52 @@ SELECT {DEFAULT_ORIGIN[0]} AS year, {DEFAULT_ORIGIN[1]} AS month, station_id, av
        var_ceiling, var_visibility, avg_lat, avg_lon
 FROM o
 """
+
+
+def _all_snapshot_profiles_sql() -> str:
+    month_file = r"(?:^|/)([1-9][0-9]*)/([1-9][0-9]*)-([1-9][0-9]*)\.json$"
+    ident = ("CAST(CAST(TRY_CAST(json_extract_string(e, '$.identifier') AS DOUBLE) AS BIGINT)"
+             " AS VARCHAR)")
+
+    def num(key: str) -> str:
+        text = f"json_extract_string(e, '$.\"{key}\"')"
+        return (f"CASE WHEN isnan(TRY_CAST({text} AS DOUBLE)) THEN NULL "
+                f"ELSE TRY_CAST({text} AS DOUBLE) END")
+    return f"""snaps AS (
+  SELECT CAST(regexp_extract(path, '{month_file}', 1) AS INTEGER) AS year,
+         CAST(regexp_extract(path, '{month_file}', 3) AS INTEGER) AS month,
+         CASE WHEN length({ident}) >= 6 THEN {ident} ELSE lpad({ident}, 6, '0') END
+           AS station_id,
+         {num('avg-temp')} AS avg_temp, {num('avg-wind-speed')} AS avg_wind_speed,
+         {num('avg-sky')} AS avg_ceiling, {num('avg-visibility')} AS avg_visibility,
+         {num('avg-wind-direction')} AS avg_wind_dir, true AS in_snap
+  FROM (SELECT path, unnest(CAST(json(body) AS JSON[])) AS e FROM month_snapshots)
+  WHERE regexp_extract(path, '{month_file}', 1) <> ''
+    AND regexp_extract(path, '{month_file}', 1) = regexp_extract(path, '{month_file}', 2)
+)"""
+
+
+SNAPSHOT_SUMMARY_DRIFT_SQL = SUMMARY_STATS_SQL + f""",
+{_all_snapshot_profiles_sql()},
+j AS (
+  SELECT coalesce(n.year, s.year) AS year, coalesce(n.month, s.month) AS month,
+         n.in_snap, s.station_id IS NOT NULL AS in_summary,
+         n.avg_temp, n.avg_wind_speed, n.avg_ceiling, n.avg_visibility, n.avg_wind_dir,
+         s.avg_temp AS s_avg_temp, s.avg_wind_speed AS s_avg_wind_speed,
+         s.avg_ceiling AS s_avg_ceiling, s.avg_visibility AS s_avg_visibility,
+         s.avg_wind_dir AS s_avg_wind_dir
+  FROM snaps n FULL JOIN summary s
+    ON n.year = s.year AND n.month = s.month AND n.station_id = s.station_id
+)
+SELECT year, month,
+       count(*) FILTER (WHERE in_snap AND in_summary) AS n_both,
+       count(*) FILTER (WHERE NOT in_summary) AS n_snapshot_only,
+       count(*) FILTER (WHERE in_snap IS NULL) AS n_summary_only,
+       avg(abs(avg_temp - s_avg_temp)) AS mad_temp,
+       avg(abs(avg_wind_speed - s_avg_wind_speed)) AS mad_wind_speed,
+       avg(abs(avg_ceiling - s_avg_ceiling)) AS mad_ceiling,
+       avg(abs(avg_visibility - s_avg_visibility)) AS mad_visibility,
+       avg(abs(atan2(sin(avg_wind_dir - s_avg_wind_dir), cos(avg_wind_dir - s_avg_wind_dir))))
+         AS mad_wind_dir
+FROM j GROUP BY year, month
+"""
