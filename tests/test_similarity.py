@@ -152,3 +152,27 @@ def test_pair_distances_minimum_equals_twin(spark):
     assert len(joined) == twins.count()
     for r in joined:
         assert math.isclose(r.distance, r.d)
+
+
+def test_nearest_station_is_its_row_of_all(spark):
+    rng = random.Random(21)
+    o = profiles(spark, random_rows(rng, 30, "o"))
+    t = profiles(spark, random_rows(rng, 40, "t"))
+    one = S.nearest_station(o, t, "o00007").collect()
+    every = S.weather_twins(o, t).where(F.col("origin_id") == "o00007").collect()
+    assert one == every and len(one) == 1
+    assert S.nearest_station(o, t, "absent").count() == 0
+
+
+def test_station_profiles_projection(spark):
+    from wxtwin.operators.report import PROFILE_COLUMNS, station_profiles
+    cols = ("year int, month int, station_id string, avg_lat double, avg_lon double, "
+            "avg_temp double, avg_wind_speed double, avg_ceiling double, avg_wind_dir double, "
+            "avg_visibility double, var_temp double, var_wind_speed double, var_ceiling double, "
+            "var_visibility double, min_temp double")
+    df = spark.createDataFrame([(2015, 5, "A") + (1.0,) * 12], cols)
+    assert station_profiles(df).columns == ["year", "month", *PROFILE_COLUMNS]
+    assert station_profiles(df, ("station_id", "avg_temp")).columns == [
+        "year", "month", "station_id", "avg_temp"]
+    with pytest.raises(ValueError):
+        station_profiles(df, ("min_temp",))
