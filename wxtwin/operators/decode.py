@@ -12,16 +12,9 @@ from pyspark.sql import functions as F
 from wxtwin.functions import parse as P
 from wxtwin.functions.layout import BAD_CODES, FIELDS, MEASURE_CODES
 
-MEASURES = ("temp", "wind_dir", "wind_speed", "ceiling", "visibility")
-COORDINATES = ("lat", "lon")
 # Columns that identify where a line came from, carried when present.
 PROVENANCE = ("member", "line_no", "landed_at")
 
-OBSERVATION_COLUMNS = (
-    "year", "month", "day", "station_id",
-    "temp", "wind_dir", "wind_speed", "ceiling", "visibility", "lat", "lon",
-)
-
 
 def _provenance(df: DataFrame) -> list[str]:
     return [c for c in PROVENANCE if c in df.columns]

@@ -265,11 +265,6 @@ def nearest(origins: DataFrame, targets: DataFrame, group: list[str], k: int = 1
 USE = tuple(f"use_{a}" for a in ATTRIBUTES)
 
 
-def with_mask(df: DataFrame, attrs: tuple[str, ...]) -> DataFrame:
-    """Add the ``use_`` columns that select ``attrs`` for a masked search."""
-    return df.select("*", *[F.lit(a in attrs).alias(f"use_{a}") for a in ATTRIBUTES])
-
-
 def masked_vector() -> list[Column]:
     """Search dimensions chosen row by row by the ``use_`` columns."""
     return [F.when(F.col(u), F.col(a).cast("double")).otherwise(F.lit(0.0)).alias(d)

@@ -22,9 +22,6 @@ from wxtwin.sources.tables import read_table
 DEFAULT_ORIGIN = (2015, 5)
 DEFAULT_TARGET = (2015, 6)
 
-TWIN_COLUMNS = ("origin_id", "origin_lat", "origin_lon", "match_id", "match_lat",
-                "match_lon", "distance")
-
 
 def snapshot_profiles(spark: SparkSession, tables_dir: str, year: int, month: int) -> DataFrame:
     """Profiles of one month from the snapshot files, each with a unique
