@@ -175,7 +175,7 @@ def resample(docs: DataFrame, labels: DataFrame, work_dir: str, keep_docs: int |
 
     By default that number is how many target documents the weights let
     expect: the sum, over all documents, of the probability that a document
-    comes from the target model, given the share of good labels.
+    comes from the target model, given the share of good labels among them.
 
     ``docs`` needs ``doc_id``, ``text`` and ``lang``.  Returns ``row`` (all columns of
     ``docs``), ``log_weight``, ``gumbel_key`` (in units of 2**-20) and
@@ -184,6 +184,7 @@ def resample(docs: DataFrame, labels: DataFrame, work_dir: str, keep_docs: int |
     kept; an empty table gives an empty one.  Keys are stored under
     ``work_dir``, which must not exist.
     """
+    labels = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
     common = (docs.where("lang IS NOT NULL").groupBy("lang").count()
               .orderBy(F.desc("count"), "lang").limit(STRATA - 1).collect())
     strata = sorted(r["lang"] for r in common)
