@@ -49,6 +49,7 @@ def test_gap_fill_beats_month_mean_on_held_out_rows(spark, data_root):
                     F.avg(F.abs(F.col("mm") - F.col("avg_temp"))).alias("naive"),
                     F.count(F.lit(1)).alias("n")).first()
     assert errs.n > 20 and errs.model < errs.naive
+    assert out.where("avg_temp IS NOT NULL AND filled_temp <> avg_temp").count() == 0
     filled = out.where(F.col("avg_temp").isNull())
     assert filled.where(F.col("filled_temp").isNull()).count() == 0
 

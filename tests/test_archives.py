@@ -9,6 +9,7 @@ import zlib
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from wxtwin.operators.summary import SUMMARY_COLUMNS
@@ -61,3 +62,31 @@ def test_summary_from_archives(spark, data_root):
            for r in archives.archive_to_monthly_summary(spark, d).collect()]
     assert_same_rows(got, want)
     assert got
+
+
+def test_reload_replaces_all_lines_of_an_archive(spark, scratch):
+    """Archives made up for the test: damaged first, then repaired, then with
+    fewer members."""
+    def archive(**members: bytes) -> tuple:
+        data = io.BytesIO()
+        with zipfile.ZipFile(data, "w") as z:
+            for name, content in members.items():
+                z.writestr(f"{name[1:5]}/{name}.gz", content)
+        return ("/in/2014.zip", data.getvalue())
+
+    whole = gzip.compress(b"one\ntwo\n")
+    versions = [
+        (archive(y2014a=whole, y2014b=whole[:12]), {("y2014a", 2)}, {"y2014b"}),
+        (archive(y2014a=whole, y2014b=whole), {("y2014a", 2), ("y2014b", 2)}, set()),
+        (archive(y2014b=gzip.compress(b"new\n")), {("y2014b", 1)}, set()),
+        (archive(y2014b=whole[:12]), set(), {"y2014b"}),
+    ]
+    for content, lines, skipped in versions:
+        table = spark.createDataFrame([content], "path string, content binary").selectExpr(
+            "path", "timestamp_ntz '2020-01-01' AS modification_time", "length(content) AS length", "content")
+        stored, left_out = archives.ingest_archives(table, f"{scratch}/store")
+        name = F.regexp_extract("member", r"/(\w+)\.gz", 1).alias("m")
+        got = spark.read.parquet(stored).groupBy(name).count().collect()
+        assert {(r.m, r["count"]) for r in got} == lines
+        entries = spark.read.parquet(left_out).select("entry").collect()
+        assert {r.entry.split("/")[1].removesuffix(".gz") for r in entries} == skipped

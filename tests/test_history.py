@@ -106,6 +106,10 @@ def test_forecast_beats_baseline(spark, data_root, scale):
                      F.avg(F.abs(F.col("base") - F.col("avg_temp"))).alias("b"),
                      F.count(F.lit(1)).alias("n")).first()
     assert errors.n > 0 and errors.m <= errors.b
+    weight = fit["params"]["weight"]
+    moved = out.where(F.abs(F.col("predicted_temp") - F.col("base")) > 1e-9).count()
+    assert (moved > 0) == (weight > 0)
+    assert weight > 0 or scale == "sf0.01"
     assert out.where(F.col("predicted_temp").isNull()).count() == 0
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wxtwin.functions.times import minutes_between
 from wxtwin.operators.joins import broadcast_if_small
+from wxtwin.sources.store import stored
 
 MEANS = ("temp", "wind_speed", "ceiling", "visibility")
 
@@ -219,10 +220,10 @@ def outlier_readings(obs: DataFrame, min_readings: int = 30, z_limit: float = 4.
     readings; the join broadcasts them when a count shows they are small.
     """
     key = ["year", "month", "station_id"]
-    stats = (obs.groupBy(*key).agg(
+    stats = stored(obs.groupBy(*key).agg(
         F.count("temp").alias("_n"), F.avg("temp").alias("_m"), F.stddev_samp("temp").alias("_s"))
         .where((F.col("_n") >= min_readings) & (F.col("_s") > 0))
-        .select(*key, "_m", "_s")).persist()
+        .select(*key, "_m", "_s"))
     rows = obs.where(F.col("temp").isNotNull()).join(broadcast_if_small(stats), key)
     z = (F.col("temp") - F.col("_m")) / F.col("_s")
     return rows.where(F.abs(F.col("temp") - F.col("_m")) > z_limit * F.col("_s")).select(

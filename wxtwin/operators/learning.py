@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxtwin.operators.joins import broadcast_if_small
+from wxtwin.sources.store import stored
 
 
 def month_index(year: str = "year", month: str = "month") -> Column:
@@ -60,7 +61,6 @@ def _blend(weight: float, global_mean: Column) -> Column:
 
 
 WEIGHTS = tuple(i / 20 for i in range(21))
-MIN_VALIDATION_ROWS = 100
 SHRINK_ROWS = 200
 
 
@@ -69,25 +69,27 @@ def fit_forecast(summary: DataFrame, last_training_month: tuple[int, int],
     """Learn how much to move the baseline forecast toward the station's
     same-month climatology.
 
-    The weight is the one with the smallest mean absolute error when the
-    last ``validation_months`` training months are forecast from the rows
-    before them.  It is shrunk toward 0 (the baseline) by
-    n / (n + SHRINK_ROWS) for n validation rows, and is 0 below
-    MIN_VALIDATION_ROWS rows, so thin evidence never moves the forecast.
+    The last ``validation_months`` training months are forecast from the rows
+    before them.  The weight is the one that lowers the mean absolute error
+    of the baseline most, counting for each weight two standard errors less
+    than it gains, so what may be chance does not move the forecast.  It is
+    shrunk by n / (n + SHRINK_ROWS) for n validation rows.
     Returns the fitted parameters and the training rows.
     """
     feats = forecast_features(summary)
     cutoff = last_training_month[0] * 12 + last_training_month[1] - 1
-    train = feats.where(F.col("_mi") <= cutoff).persist()
+    train = stored(feats.where(F.col("_mi") <= cutoff))
     mean_label = train.agg(F.avg("avg_temp")).first()[0]
     gm = F.lit(mean_label)
     val = train.where(F.col("_mi") > cutoff - validation_months)
+    lost = [F.abs(_blend(w, gm) - F.col("avg_temp")) - F.abs(baseline(gm) - F.col("avg_temp"))
+            for w in WEIGHTS]
     errs = val.agg(F.count(F.lit(1)).alias("n"),
-                   *[F.avg(F.abs(_blend(w, gm) - F.col("avg_temp"))).alias(f"e{i}")
-                     for i, w in enumerate(WEIGHTS)]).first()
+                   *[(F.avg(x) + 2 * F.stddev_samp(x) / F.sqrt(F.count(x))).alias(f"e{i}")
+                     for i, x in enumerate(lost)]).first()
     n = errs["n"]
-    best = min(range(len(WEIGHTS)), key=lambda i: (errs[f"e{i}"] or 0.0, i)) if n else 0
-    weight = 0.0 if n < MIN_VALIDATION_ROWS else WEIGHTS[best] * n / (n + SHRINK_ROWS)
+    best = min(range(len(WEIGHTS)), key=lambda i: (errs[f"e{i}"] or 0.0, i))
+    weight = WEIGHTS[best] * n / (n + SHRINK_ROWS)
     params = {"weight": weight, "mean_label": mean_label, "validation_rows": n,
               "best_raw_weight": WEIGHTS[best]}
     return {"params": params, "train": train}
@@ -133,8 +135,8 @@ def climate_zones(summary: DataFrame, k: int = 6, seed: int = 17):
 
 def _others_mean(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
     """Mean temperature of the other stations sharing ``keys``."""
-    groups = rows.groupBy(*keys).agg(F.sum("avg_temp").alias("_sum"),
-                                     F.count("avg_temp").alias("_n")).persist()
+    groups = stored(rows.groupBy(*keys).agg(F.sum("avg_temp").alias("_sum"),
+                                            F.count("avg_temp").alias("_n")))
     joined = rows.join(broadcast_if_small(groups), keys)
     own = F.coalesce(F.col("avg_temp"), F.lit(0.0))
     own_n = F.col("avg_temp").isNotNull().cast("int")
@@ -142,14 +144,15 @@ def _others_mean(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
     return joined.withColumn(name, others).drop("_sum", "_n")
 
 
-def neighbour_features(summary: DataFrame, cell_deg: float = 10.0,
-                       band_deg: float = 30.0) -> DataFrame:
+def neighbour_features(summary: DataFrame, cell_deg: float = 10.0, band_deg: float = 30.0,
+                       keep: tuple[str, ...] = ()) -> DataFrame:
     """Per located station-month: position, season, and the mean
     temperature of the other stations of the same month in the same grid
-    cell, else the same latitude band, else anywhere (null when alone)."""
+    cell, else the same latitude band, else anywhere (null when alone).
+    Columns named in ``keep`` are passed on."""
     lat_deg, lon_deg = F.col("avg_lat") / 1000, F.col("avg_lon") / 1000
     rows = summary.where(F.col("avg_lat").isNotNull() & F.col("avg_lon").isNotNull()).select(
-        "year", "month", "station_id", "avg_temp", "avg_lat", "avg_lon",
+        "year", "month", "station_id", "avg_temp", "avg_lat", "avg_lon", *keep,
         F.concat_ws(":", F.floor(lat_deg / cell_deg), F.floor(lon_deg / cell_deg)).alias("_cell"),
         F.floor(lat_deg / band_deg).alias("_band"))
     rows = _others_mean(rows, ["year", "month", "_cell"], "_cell_temp")
@@ -158,7 +161,7 @@ def neighbour_features(summary: DataFrame, cell_deg: float = 10.0,
     angle = 2 * math.pi * (F.col("month") - 1) / 12
     lat, lon = F.radians(F.col("avg_lat") / 1000), F.radians(F.col("avg_lon") / 1000)
     return rows.select(
-        "year", "month", "station_id", "avg_temp",
+        "year", "month", "station_id", "avg_temp", *keep,
         F.coalesce("_cell_temp", "_band_temp", "_month_temp").alias("neighbour_temp"),
         F.col("_cell_temp").isNotNull().cast("double").alias("has_cell_neighbour"),
         F.sin(lat).alias("lat_sin"),

@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxtwin.operators.joins import broadcast_if_small
+from wxtwin.sources.store import stored
 
 # Profile attributes a search may compare, in their canonical order.
 ATTRIBUTES = ("avg_temp", "avg_wind_speed", "avg_ceiling", "avg_wind_dir", "avg_visibility")
@@ -183,18 +184,17 @@ def nearest(origins: DataFrame, targets: DataFrame, group: list[str], k: int = 1
         raise ValueError("k must be at least 1")
     group = list(group)
     targets = _cap_duplicates(targets, group, k, payload)
-    grid = _grid(targets, group, rows_per_cell, max_cells).persist()
+    grid = stored(_grid(targets, group, rows_per_cell, max_cells))
     grid_b = _counted(grid)
     cut_cols = [f"_cut{d}" for d in DIMS]
 
-    tc = (targets.join(grid_b, group)
+    tc = stored(targets.join(grid_b, group)
           .withColumn("_cell", _cell_id([_cell_of(F.col(f"_cut{d}"), F.col(d)) for d in DIMS]))
-          .drop(*cut_cols)
-          .persist())
-    boxes = tc.groupBy(*group, "_cell").agg(
+          .drop(*cut_cols))
+    boxes = stored(tc.groupBy(*group, "_cell").agg(
         *[F.min(d).alias(f"_lo{d}") for d in DIMS],
         *[F.max(d).alias(f"_hi{d}") for d in DIMS],
-    ).persist()
+    ))
 
     oc = (origins.join(grid_b, group)
           .withColumn("_home", _cell_id([_cell_of(F.col(f"_cut{d}"), F.col(d)) for d in DIMS]))
@@ -304,7 +304,7 @@ def _search_inputs(origins: DataFrame, targets: DataFrame, attrs: tuple[str, ...
     o = (origins.where(has_all(attrs))
          .select(*group, F.col(origin_key).alias("_oid"), F.col("station_id").alias("_sid"),
                  *vector(attrs)))
-    t = (targets.where(has_all(attrs) & F.col("avg_lat").isNotNull() & F.col("avg_lon").isNotNull())
+    t = stored(targets.where(has_all(attrs) & F.col("avg_lat").isNotNull() & F.col("avg_lon").isNotNull())
          .select(*group, F.col("station_id").alias("_tid"),
                  F.col("avg_lat").alias("match_lat"), F.col("avg_lon").alias("match_lon"),
                  *vector(attrs)))
@@ -373,9 +373,9 @@ def pair_distances(origins: DataFrame, targets: DataFrame, attributes=None,
     attrs = chosen_attributes(attributes)
     o = (origins.where(has_all(attrs))
          .select(F.col("station_id").alias("origin_id"), *vector(attrs)))
-    t = (targets.where(has_all(attrs) & F.col("avg_lat").isNotNull() & F.col("avg_lon").isNotNull())
+    t = stored(targets.where(has_all(attrs) & F.col("avg_lat").isNotNull() & F.col("avg_lon").isNotNull())
          .select(F.col("station_id").alias("match_id"),
-                 *[c.alias("_t" + d) for c, d in zip(vector(attrs), DIMS)])).persist()
+                 *[c.alias("_t" + d) for c, d in zip(vector(attrs), DIMS)]))
     n = t.count()
     s = replicas or max(1, math.ceil(n / BROADCAST_ROWS))
     o = o.withColumn("_salt", F.pmod(F.xxhash64("origin_id", *DIMS), F.lit(s)))

@@ -9,7 +9,7 @@ from wxtwin.operators.summary import SUMMARY_COLUMNS
 from wxtwin.plans.common import job_dir
 from wxtwin.plans.monthly import summarize_lines, write_monthly_summary
 from wxtwin.sources import archives as Z
-from wxtwin.sources.store import read_back
+from wxtwin.sources.store import read_back, replace_partitions
 from wxtwin.sources.tables import read_table
 
 INGEST_COLUMNS = ("path", "member", "year", "line_no", "value")
@@ -19,23 +19,18 @@ def ingest_archives(archives: DataFrame, out: str) -> tuple[str, str]:
     """Expand archives into ``<out>/lines`` (partitioned by year and
     archive) and list unusable entries in ``<out>/skipped``.
 
-    Both tables use dynamic partition overwrite keyed by the archive path,
-    so loading an archive again replaces its lines instead of adding them.
-    The expanded members are checkpointed once and feed both tables.
+    Both tables are partitioned by the archive's path, and loading an archive
+    again replaces all its partitions, with an empty one where it has no rows
+    any more.  The expanded members are checkpointed once and feed both tables.
     """
     entries = Z.archive_entries(archives).checkpoint()
     expanded = Z.expand_members(entries).checkpoint()
     lines_path, skipped_path = f"{out}/lines", f"{out}/skipped"
-    (Z.archive_lines(expanded)
-     .withColumn("archive", F.col("path"))
-     .repartition("year", "archive")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year", "archive").parquet(lines_path))
-    (Z.unreadable_entries(entries, expanded)
-     .withColumn("archive", F.col("path"))
-     .repartition("archive")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("archive").parquet(skipped_path))
+    loaded = archives.select(F.col("path").alias("archive")).distinct()
+    replace_partitions(Z.archive_lines(expanded).withColumn("archive", F.col("path")), lines_path,
+                       ("year", "archive"), loaded)
+    replace_partitions(Z.unreadable_entries(entries, expanded).withColumn("archive", F.col("path")),
+                       skipped_path, ("archive",), loaded)
     return lines_path, skipped_path
 
 

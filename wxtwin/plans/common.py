@@ -4,7 +4,6 @@ and summarised forms of the raw lines that most jobs start from."""
 from __future__ import annotations
 
 import datetime as _dt
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,27 +11,10 @@ from pyspark.sql import functions as F
 
 from wxtwin.operators.decode import decode_observations
 from wxtwin.operators.summary import monthly_summary
+from wxtwin.sources.store import shared_dir, stored
 from wxtwin.sources.tables import read_table, spread
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for intermediate results: the session's
-    checkpoint directory (``spark.checkpoint.dir``)."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    if sc.master.startswith("local"):
-        # A single-machine session: its own disk is shared by all tasks.
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="wxtwin-"))
-        return sc.getCheckpointDir()
-    raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-
-
 def job_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the shared folder."""
     return f"{shared_dir(spark).rstrip('/')}/wxtwin/{name}-{uuid.uuid4().hex[:12]}"
@@ -44,6 +26,8 @@ def run_label(first_year: int | None, last_year: int | None) -> str:
         return "all"
     if last_year is None or first_year == last_year:
         return str(first_year)
+    if first_year is None:
+        return f"until-{last_year}"
     return f"{first_year}-{last_year}"
 
 
@@ -83,10 +67,10 @@ def summary_months(spark: SparkSession, tables_dir: str, months) -> DataFrame:
 
     The month filter sits on the grouping keys, so Catalyst applies it to
     the decoded lines before the aggregation.  The result is small and
-    persisted, because searches read it more than once.
+    stored, because searches read it more than once.
     """
     obs = observations(spark, tables_dir)
     cond = F.lit(False)
     for y, m in months:
         cond = cond | ((F.col("year") == y) & (F.col("month") == m))
-    return monthly_summary(obs.where(cond)).persist()
+    return stored(monthly_summary(obs.where(cond)))

@@ -17,11 +17,11 @@ from wxtwin.operators.decode import decode_full_records
 from wxtwin.plans.common import job_dir, raw_lines, shared_dir
 from wxtwin.plans.lines import latest_versions
 from wxtwin.plans.monthly import FULL_RECORDS_SQL
-from wxtwin.sources.store import path_exists
+from wxtwin.sources.store import clustered, path_exists
 
 
 def _overwrite_partitions(df: DataFrame, path: str, cols: tuple[str, ...]) -> None:
-    (df.repartition(*cols).write.mode("overwrite")
+    (clustered(df, *cols).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path))
 
 
@@ -51,7 +51,7 @@ def latest_line_versions(spark: SparkSession, tables_dir: str, store: str | None
     other, newest first, then the first merged again; the table read back
     equals a merge in landing order."""
     root = store or job_dir(spark, "line-versions")
-    lines = raw_lines(spark, tables_dir).persist()  # read once for all deliveries
+    lines = raw_lines(spark, tables_dir)
     years = sorted((r[0] for r in lines.select(F.year("landed_at")).distinct().collect()),
                    reverse=True)
     for y in years + years[:1]:
@@ -107,7 +107,7 @@ def station_catalog_upsert(spark: SparkSession, tables_dir: str, store: str | No
     """The catalog after merging each landing year's days, and the first
     year's days again."""
     root = store or job_dir(spark, "station-catalog")
-    lines = raw_lines(spark, tables_dir).persist()  # read once for all deliveries
+    lines = raw_lines(spark, tables_dir)
     years = sorted(r[0] for r in lines.select(F.year("landed_at")).distinct().collect())
     catalog = None
     for y in years + years[:1]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wxtwin.operators import learning as M
 from wxtwin.plans.common import job_dir, summary
+from wxtwin.sources.store import stored
 
 TRAIN_UNTIL = (2016, 6)
 FORECAST_FROM, FORECAST_TO = (2016, 7), (2016, 12)
@@ -21,7 +22,7 @@ def next_month_temperature_forecast(spark: SparkSession, tables_dir: str,
     learned by back-testing.  The fitted parameters and the rows they were
     fitted on are kept under ``store``."""
     root = store or job_dir(spark, "forecast")
-    s = summary(spark, tables_dir).persist()
+    s = stored(summary(spark, tables_dir))
     fit = M.fit_forecast(s, TRAIN_UNTIL)
     spark.createDataFrame([fit["params"]]).write.mode("errorifexists").parquet(f"{root}/model")
     fit["train"].drop("_mi").write.mode("errorifexists").parquet(f"{root}/training_rows")
@@ -34,7 +35,7 @@ def climate_zone_clusters(spark: SparkSession, tables_dir: str, k: int = 6,
     """Station-months grouped into ``k`` climate zones (k-means over the
     standardised monthly profile); the model is kept under ``store``."""
     root = store or job_dir(spark, "zones")
-    model, zones = M.climate_zones(summary(spark, tables_dir), k)
+    model, zones = M.climate_zones(stored(summary(spark, tables_dir)), k)
     model.write().save(f"{root}/model")
     return zones
 
@@ -46,21 +47,23 @@ def temperature_gap_fill_model(spark: SparkSession, tables_dir: str,
 
     A share ``holdout`` of the rows with a known mean (chosen by a hash of
     the key, so reruns agree) is kept out of training; ``is_holdout``
-    marks them so their error can be measured.  Returns every located
+    marks them so their error can be measured, and no feature of another row
+    uses their temperatures.  Returns every located
     station-month with ``predicted_temp`` and ``filled_temp`` (the known
     mean, else the prediction).
     """
     root = store or job_dir(spark, "gap-fill")
-    feats = M.neighbour_features(summary(spark, tables_dir)).persist()
     bucket = F.pmod(F.xxhash64("year", "month", "station_id"), F.lit(1000)) / 1000.0
-    feats = feats.withColumn("is_holdout", F.col("avg_temp").isNotNull() & (bucket < holdout))
-    train = feats.where(F.col("avg_temp").isNotNull() & ~F.col("is_holdout"))
+    known = (stored(summary(spark, tables_dir)).withColumn("known_temp", F.col("avg_temp"))
+             .withColumn("is_holdout", F.col("known_temp").isNotNull() & (bucket < holdout))
+             .withColumn("avg_temp", F.when(~F.col("is_holdout"), F.col("known_temp"))))
+    feats = stored(M.neighbour_features(known, keep=("known_temp", "is_holdout")))
+    train = feats.where(F.col("avg_temp").isNotNull())
     model, fill = M.fit_gap_fill(train)
     model.write().save(f"{root}/model")
     scored = model.transform(feats.fillna({"neighbour_temp": fill}))
     return scored.select(
-        "year", "month", "station_id", "avg_temp", "is_holdout",
+        "year", "month", "station_id", F.col("known_temp").alias("avg_temp"), "is_holdout",
         F.col("prediction").alias("predicted_temp"),
-        F.coalesce(F.when(~F.col("is_holdout"), F.col("avg_temp")), F.col("prediction"))
-        .alias("filled_temp"),
+        F.coalesce("known_temp", "prediction").alias("filled_temp"),
     )

@@ -204,8 +204,13 @@ def measure_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Line texts that occur in two or more rows."""
-    return (raw_lines(spark, tables_dir).groupBy("value").agg(
+    """Line texts that occur in two or more rows.
+
+    Counting hashes first leaves only repeated lines for the distinct counts,
+    which send each full text several times."""
+    lines = raw_lines(spark, tables_dir).withColumn("_h", F.xxhash64("value"))
+    again = lines.groupBy("_h").count().where("count >= 2").select("_h")
+    return (lines.join(again, "_h", "left_semi").groupBy("value").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("member").alias("n_members"),
         F.count_distinct("landed_at").alias("n_landings"),

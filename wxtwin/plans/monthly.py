@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from wxtwin.operators import summary as A
 from wxtwin.operators.decode import decode_observations
 from wxtwin.plans.common import (
-    in_years, job_dir, observations, raw_lines, run_label, run_start, shared_dir, summary,
+    in_years, job_dir, observations, raw_lines, run_label, run_start, shared_dir,
 )
 from wxtwin.plans.lines import DECODED_LINES_SQL
-from wxtwin.sources.store import path_exists, read_back, write_partitioned
+from wxtwin.sources.files import scan_raw_records, scan_year_range
+from wxtwin.sources.store import read_back, replace_partitions, write_partitioned
 
 def summary_stats_sql(lines_sql: str = DECODED_LINES_SQL, source: str = "decoded") -> str:
     """CTEs ``stats`` (every station-month of ``source``) and ``summary``
@@ -99,12 +100,39 @@ def write_monthly_summary(summary_df: DataFrame, root: str, run_id: str, label:
     return write_partitioned(summary_df, path, ("year", "month"))
 
 
-def monthly_station_summary(spark: SparkSession, tables_dir: str, first_year: int | None = None,
-                            last_year: int | None = None, out_root: str | None = None) -> DataFrame:
-    """Decode, mask, summarise and gate, store by month, and read back."""
-    s = summarize_lines(raw_lines(spark, tables_dir), first_year, last_year, on_malformed="drop")
-    root = out_root or job_dir(spark, "summary")
+def store_station_summary(raw: DataFrame, root: str, first_year: int | None = None,
+                          last_year: int | None = None, on_malformed: str = "fail") -> DataFrame:
+    """Decode, mask, summarise and gate raw lines, store the summary by month
+    in a new folder below ``root`` named by run start and years, and read it
+    back.  Malformed lines fail the run unless ``on_malformed`` is
+    ``"drop"``."""
+    s = summarize_lines(raw, first_year, last_year, on_malformed)
     path = write_monthly_summary(s, root, run_start(), run_label(first_year, last_year))
+    return read_back(raw.sparkSession, path, A.SUMMARY_COLUMNS)
+
+
+def monthly_station_summary(spark: SparkSession, tables_dir: str, first_year: int | None = None,
+                            last_year: int | None = None, out_root: str | None = None,
+                            on_malformed: str = "drop") -> DataFrame:
+    """The stored summary of the raw line table, which holds malformed lines:
+    these are dropped unless ``on_malformed`` is ``"fail"``."""
+    return store_station_summary(raw_lines(spark, tables_dir), out_root or job_dir(spark, "summary"),
+                                 first_year, last_year, on_malformed)
+
+
+def year_folder_summary(spark: SparkSession, folder: str, out_root: str, first_year: int | None = None,
+                        last_year: int | None = None, on_malformed: str = "fail") -> DataFrame:
+    """The stored summary of gzip station files in year folders below
+    ``folder``.  Only the folders of the chosen years are read: one year, an
+    inclusive range, or all; a line's own date decides its month."""
+    if first_year is None and last_year is not None:
+        raise ValueError("a range of years needs its first year")
+    if first_year is None:
+        raw = scan_raw_records(spark, f"{folder.rstrip('/')}/*/*.gz")
+    else:
+        raw = scan_year_range(spark, folder, first_year, last_year)
+    s = summarize_lines(raw, on_malformed=on_malformed)
+    path = write_monthly_summary(s, out_root, run_start(), run_label(first_year, last_year))
     return read_back(spark, path, A.SUMMARY_COLUMNS)
 
 
@@ -151,19 +179,8 @@ def refresh_summary(spark: SparkSession, raw: DataFrame, table: str, first_year:
     """
     shared_dir(spark)
     fresh = summarize_lines(raw, first_year, last_year, on_malformed="drop").checkpoint()
-    (fresh.repartition("year", "month").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year", "month").parquet(table))
-    written = {(r.year, r.month) for r in fresh.select("year", "month").distinct().collect()}
-    stored = spark.read.parquet(table).select("year", "month").distinct() if path_exists(
-        spark, f"{table.rstrip('/')}/_SUCCESS") else None
-    stale = [] if stored is None else [
-        (r.year, r.month)
-        for r in stored.where(F.col("year").between(first_year, last_year)).collect()
-        if (r.year, r.month) not in written]
-    empty = fresh.limit(0).drop("year", "month")
-    for y, m in stale:
-        empty.write.mode("overwrite").parquet(f"{table.rstrip('/')}/year={y}/month={m}")
+    years = spark.range(first_year, last_year + 1).select(F.col("id").cast("int").alias("year"))
+    replace_partitions(fresh, table.rstrip("/"), ("year", "month"), years)
 
 
 def summary_partition_refresh(spark: SparkSession, tables_dir: str,
@@ -175,11 +192,6 @@ def summary_partition_refresh(spark: SparkSession, tables_dir: str,
     refresh_summary(spark, raw, path, 2015, 2016)
     return read_back(spark, path, A.SUMMARY_COLUMNS)
 
-
-def monthly_summary_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The summary over all years, for jobs that build on it."""
-    return summary(spark, tables_dir)
-
 # Decoded lines with their observation time (null unless a valid HHMM)
 # and hour (null unless 00-23), in SQL.
 TIMED_LINES_SQL = DECODED_LINES_SQL + r""",

@@ -9,6 +9,7 @@ from wxtwin.operators import similarity as S
 from wxtwin.operators.joins import broadcast_if_small
 from wxtwin.sources.requests import normalise_requests
 from wxtwin.sources.snapshots import all_profiles
+from wxtwin.sources.store import stored
 from wxtwin.sources.tables import read_table
 
 ANSWER_COLUMNS = ("request_id", "status", "origin_id", "match_id", "distance")
@@ -18,22 +19,24 @@ def answer_requests(requests: DataFrame, profiles: DataFrame) -> DataFrame:
     """Answer normalised requests against month profiles.
 
     Every distinct (target month, attribute set) among the requests is one
-    search group, so all requests are answered by a single search.  A
+    search group, and equal requests are searched once.  A
     request whose origin has several profiles takes the smallest distance
     over them, ties to the lower match id.
     """
     good = requests.where(F.col("attrs_ok") & F.col("origin_month").isNotNull()
                           & F.col("target_month").isNotNull())
-    origin_rows = good.join(
+    asked = ("origin_year", "origin_month", "origin_id", "target_year", "target_month", *S.USE)
+    good = good.withColumn("_ask", F.concat_ws("|", *[F.col(c).cast("string") for c in asked]))
+    origin_rows = good.select("_ask", *asked).distinct().join(
         profiles.select(F.col("year").alias("origin_year"), F.col("month").alias("origin_month"),
                         F.col("station_id").alias("origin_id"), "_row",
                         *S.ATTRIBUTES, "avg_lat", "avg_lon"),
         ["origin_year", "origin_month", "origin_id"])
     origins = origin_rows.select(
         "target_year", "target_month", *S.USE,
-        F.concat_ws("#", F.col("request_id").cast("string"), "_row").alias("_okey"),
-        "request_id", F.col("origin_id").alias("station_id"), *S.ATTRIBUTES)
-    wanted = good.select("target_year", "target_month", *S.USE).distinct().persist()
+        F.concat_ws("#", "_ask", F.col("_row").cast("string")).alias("_okey"),
+        "_ask", F.col("origin_id").alias("station_id"), *S.ATTRIBUTES)
+    wanted = stored(good.select("target_year", "target_month", *S.USE).distinct())
     targets = profiles.join(
         broadcast_if_small(wanted.withColumnRenamed("target_year", "year")
                            .withColumnRenamed("target_month", "month")),
@@ -41,17 +44,18 @@ def answer_requests(requests: DataFrame, profiles: DataFrame) -> DataFrame:
         "month", "target_month")
     found = S.masked_twin_matches(origins, targets, group=("target_year", "target_month"),
                                   origin_key="_okey")
-    per_request = (origins.select("_okey", "request_id")
-                   .join(found.select("_okey", "match_id", "distance"), "_okey")
-                   .groupBy("request_id")
-                   .agg(F.min(F.struct("distance", "match_id")).alias("_b")))
-    known = origin_rows.select("request_id").distinct().withColumn("_known", F.lit(True))
+    best = (origins.select("_okey", "_ask")
+            .join(found.select("_okey", "match_id", "distance"), "_okey", "left")
+            .groupBy("_ask").agg(F.min(F.when(F.col("match_id").isNotNull(),
+                                              F.struct("distance", "match_id"))).alias("_b"),
+                                 F.lit(True).alias("_known")))
+    answers = good.select("request_id", "_ask").join(best, "_ask").drop("_ask")
     status = (F.when(~F.col("attrs_ok") | F.col("origin_month").isNull()
                      | F.col("target_month").isNull(), F.lit("bad_request"))
               .when(F.col("_known").isNull(), F.lit("unknown_origin"))
               .when(F.col("_b").isNull(), F.lit("no_match"))
               .otherwise(F.lit("ok")))
-    return (requests.join(known, "request_id", "left").join(per_request, "request_id", "left")
+    return (requests.join(answers, "request_id", "left")
             .select("request_id", status.alias("status"), "origin_id",
                     F.col("_b.match_id").alias("match_id"), F.col("_b.distance").alias("distance")))
 
@@ -60,7 +64,7 @@ def twin_request_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer every logged request at once."""
     requests = normalise_requests(read_table(spark, tables_dir, "twin_requests"))
     # parsed once: the search reads the profiles in several of its jobs
-    profiles = all_profiles(read_table(spark, tables_dir, "month_snapshots")).persist()
+    profiles = stored(all_profiles(read_table(spark, tables_dir, "month_snapshots")))
     return answer_requests(requests, profiles)
 
 

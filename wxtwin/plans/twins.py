@@ -17,6 +17,7 @@ from wxtwin.operators import similarity as S
 from wxtwin.plans.common import summary, summary_months
 from wxtwin.plans.monthly import SUMMARY_STATS_SQL
 from wxtwin.sources.snapshots import read_month
+from wxtwin.sources.store import stored
 from wxtwin.sources.tables import read_table
 
 DEFAULT_ORIGIN = (2015, 5)
@@ -122,7 +123,7 @@ def all_month_twins(spark: SparkSession, tables_dir: str, attributes=None) -> Da
     group, so each origin only meets the grid of its own next month.
     """
     attrs = S.chosen_attributes(attributes)
-    s = summary(spark, tables_dir).persist()
+    s = stored(summary(spark, tables_dir))
     nxt = F.when(F.col("month") == 12, F.col("year") + 1).otherwise(F.col("year"))
     o = s.withColumn("_ty", nxt).withColumn(
         "_tm", F.when(F.col("month") == 12, F.lit(1)).otherwise(F.col("month") + 1)

@@ -3,9 +3,41 @@ named by month, and reading them back."""
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The cluster's shared folder for intermediate results: the session's
+    checkpoint directory (``spark.checkpoint.dir``)."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir()
+    if sc.master.startswith("local"):
+        # A single-machine session: its own disk is shared by all tasks.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="wxtwin-"))
+        return sc.getCheckpointDir()
+    raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once and read from the shared folder from then on."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
+def clustered(df: DataFrame, *columns: str) -> DataFrame:
+    """Rows gathered by ``columns`` for a partitioned write, where adaptive
+    execution splits what is too large for one task."""
+    return df.hint("rebalance", *[F.col(c) for c in columns])
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: tuple[str, ...],
@@ -13,15 +45,31 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: tuple[str, ...],
     """Write ``df`` as Parquet partitioned by ``partition_cols``; by default
     the write fails rather than replace an existing table.
 
-    Rows are first clustered on the partition columns, so each partition
-    folder is written by one task: one file per partition, and never two
-    partitions' rows in one file.
+    Rows are first clustered on the partition columns, so a small partition
+    is one file; a large one is written by several tasks.  No file holds rows
+    of two partitions.
     """
-    (df.repartition(*partition_cols)
+    (clustered(df, *partition_cols)
        .write.mode(mode).partitionBy(*partition_cols).parquet(path))
     return path
 
 
+def replace_partitions(df: DataFrame, path: str, columns: tuple[str, ...], scope: DataFrame) -> None:
+    """Write ``df`` and empty every other stored partition that belongs to
+    ``scope``, a table with some of the partition columns."""
+    spark = df.sparkSession
+    new = df.select(*columns).distinct()
+    old = spark.read.schema(df.schema).parquet(path) if path_exists(spark, path) else df.limit(0)
+    stale = (old.select(*columns).distinct().join(scope, scope.columns, "left_semi")
+             .join(new, list(columns), "left_anti").collect())
+    (clustered(df, *columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*columns).parquet(path))
+    escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    for row in stale:
+        folder = "/".join(f"{c}={escape(str(row[c]))}" for c in columns)
+        df.limit(0).drop(*columns).write.mode("overwrite").parquet(f"{path}/{folder}")
+
+
 def read_back(spark: SparkSession, path: str, columns: tuple[str, ...]) -> DataFrame:
     """Read a written table and restore the column order (partition
     columns come back last otherwise)."""
@@ -49,7 +97,6 @@ def write_json_arrays(spark: SparkSession, df: DataFrame, out: str, fields, orde
     files are never replaced.
     """
     from pyspark.sql import Window
-    from pyspark.sql import functions as F
 
     doc = [*folder_cols, "year", "month"]
     element = F.to_json(F.struct(*[
@@ -93,8 +140,6 @@ def write_json_arrays(spark: SparkSession, df: DataFrame, out: str, fields, orde
 def read_json_arrays(spark: SparkSession, root: str, schema) -> DataFrame:
     """Read back documents written by ``write_json_arrays`` under ``root``,
     one row per element, with ``_path`` the document's full path."""
-    from pyspark.sql import functions as F
-
     base = root.rstrip("/")
     return (spark.read.schema(schema).option("multiLine", True)
             .option("recursiveFileLookup", True).option("pathGlobFilter", "*.json")

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wxtwin.plans.requests import ANSWER_COLUMNS, answer_requests
 from wxtwin.sources.requests import normalise_requests
 from wxtwin.sources.snapshots import all_profiles
+from wxtwin.sources.store import stored
 from wxtwin.sources.tables import TWIN_REQUESTS
 
 FILES_PER_BATCH = 4
@@ -23,7 +24,7 @@ def twin_answer_stream(spark: SparkSession, request_dir: str, snapshots: DataFra
     so a replayed batch replaces its own answers and every request is
     answered exactly once.
     """
-    profiles = all_profiles(snapshots).persist()
+    profiles = stored(all_profiles(snapshots))
     stream = (spark.readStream.schema(TWIN_REQUESTS)
               .option("maxFilesPerTrigger", files_per_batch).parquet(request_dir))
 
