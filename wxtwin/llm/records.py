@@ -26,9 +26,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wxtwin.llm.tokenizers import encoded
+from wxtwin.llm.tokenizers import word_encoder
+from wxtwin.llm.words import in_chunks
 
-FILE_BYTES = 32 << 20      # text per file
+FILE_BYTES = 16 << 20      # text per file
 _HEAD = struct.Struct("<QI")
 _START = struct.Struct("<qB")
 
@@ -74,10 +75,13 @@ def write_records(docs: DataFrame, vocabulary: str, path: str, end_id: int = 2,
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            rows = zip(b.column("doc_id").to_pylist(), encoded(b.column("text"), vocabulary))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([frame(d, np.append(ids, np.uint32(end_id))) for d, ids in rows], pa.binary())],
-                names=["record"])
+            # A few megabytes of text at a time, so that little waits in memory.
+            for i, t in in_chunks(b.column("text")):
+                ids, at = word_encoder(vocabulary).encode(t)
+                rows = zip(b.column("doc_id")[i:i + t.count].to_pylist(), at[:-1], at[1:])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([frame(d, np.append(ids[s:e], np.uint32(end_id))) for d, s, e in rows],
+                              pa.binary())], names=["record"])
 
     (docs.select("doc_id", "text").repartitionByRange(int(size // file_bytes) + 1, "doc_id")
      .sortWithinPartitions("doc_id").mapInArrow(records, "record binary")

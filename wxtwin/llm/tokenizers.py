@@ -11,18 +11,16 @@ give the ids that the library gives for the text.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pyarrow as pa
 from tokenizers import Tokenizer
 
 from wxtwin.llm.byte_chars import TO_CHARACTERS
-from wxtwin.llm.words import SEPARATORS, Texts, hash_spans, in_chunks
+from wxtwin.llm.words import SEPARATORS, Texts, hash_spans
 
 # Words whose ids a worker process remembers; it starts afresh beyond that.
-MAX_WORDS = 3_000_000
+MAX_WORDS = 2_000_000
 
 # The split pattern of the vocabulary after lower-casing, with its classes of
 # letters, numbers and white space written out for Latin-1.
@@ -94,11 +92,3 @@ class WordEncoder:
 def word_encoder(vocabulary: str) -> WordEncoder:
     """The worker process's encoder for a vocabulary (its JSON text)."""
     return WordEncoder(vocabulary)
-
-
-def encoded(texts: pa.Array, vocabulary: str) -> Iterator[np.ndarray]:
-    """Ids of each text in turn; a null text is empty."""
-    for _, t in in_chunks(texts):
-        ids, bounds = word_encoder(vocabulary).encode(t)
-        for i in range(t.count):
-            yield ids[bounds[i]:bounds[i + 1]]
