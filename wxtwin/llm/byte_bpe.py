@@ -15,6 +15,7 @@ import base64
 import struct
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 import sentencepiece
@@ -27,7 +28,7 @@ from wxtwin.llm.byte_chars import TO_CHARACTERS
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Pre-tokens whose ids a worker process remembers; it starts afresh beyond
 # that.  Longer ones are rare and are not kept.
-MAX_KNOWN = 500_000
+MAX_KNOWN = 400_000
 MAX_KNOWN_LENGTH = 64
 
 
@@ -70,14 +71,16 @@ def sentencepiece_model(ranked: list[bytes]) -> bytes:
 
 
 class _Known(dict):
-    """Ids of each pre-token; a new one is encoded when asked for."""
+    """Ids of each pre-token, as 32-bit integers in a byte string, which takes
+    much less memory than a list; a new one is encoded when asked for."""
 
     def __init__(self, model: bytes):
         super().__init__()
         self.encode = sentencepiece.SentencePieceProcessor(model_proto=model).encode
 
-    def __missing__(self, token: str) -> list[int]:
-        ids = self.encode(token.encode().decode("latin-1").translate(TO_CHARACTERS))
+    def __missing__(self, token: str) -> bytes:
+        ids = np.array(self.encode(token.encode().decode("latin-1").translate(TO_CHARACTERS)),
+                       dtype=np.int32).tobytes()
         if len(token) <= MAX_KNOWN_LENGTH:
             self[token] = ids
         return ids
@@ -91,13 +94,11 @@ class ByteBpe:
         self.known = _Known(sentencepiece_model(self.pieces))
         self.split = regex.compile(PATTERN).findall
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> bytes:
+        """Ids of a text as 32-bit integers."""
         if len(self.known) > MAX_KNOWN:
             self.known.clear()
-        out: list[int] = []
-        for ids in map(self.known.__getitem__, self.split(text)):
-            out += ids
-        return out
+        return b"".join(map(self.known.__getitem__, self.split(text)))
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.pieces.__getitem__, ids))
@@ -113,7 +114,10 @@ def encoded(text: F.Column, ranks: str) -> F.Column:
     """Column with the ids of a text; a null text is empty."""
     def encode(texts: pa.Array) -> pa.Array:
         bpe = byte_bpe(ranks)
-        return pa.array([bpe.encode(t.as_py() or "") for t in texts], pa.list_(pa.int32()))
+        found = [bpe.encode(t.as_py() or "") for t in texts]
+        ends = np.cumsum([0, *map(len, found)]) // 4
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                        pa.array(np.frombuffer(b"".join(found), dtype=np.int32)))
     return F.arrow_udf(encode, T.ArrayType(T.IntegerType())).asNondeterministic()(text)
 
 
@@ -121,6 +125,6 @@ def decoded(ids: F.Column, ranks: str) -> F.Column:
     """Column with the bytes that ids stand for; null for null."""
     def decode(rows: pa.Array) -> pa.Array:
         bpe = byte_bpe(ranks)
-        return pa.array([None if r is None else bpe.decode(r)
-                         for r in (x.as_py() for x in rows)], pa.binary())
+        return pa.array([bpe.decode(r.values.to_numpy().tolist()) if r.is_valid else None
+                         for r in rows], pa.binary())
     return F.arrow_udf(decode, T.BinaryType()).asNondeterministic()(ids)
