@@ -128,29 +128,34 @@ def unclear(candidates: DataFrame, share: float = 0.05) -> DataFrame:
 
 
 def find_secrets(docs: DataFrame, work_dir: str) -> DataFrame:
-    """Secrets in every text: ``doc_id`` and ``spans``, an array of ``start``,
-    ``kind`` (index into ``KINDS``) and ``stop`` in order.
+    """Secrets in every text: ``doc_id``, ``text_hash`` (``xxhash64`` of the
+    text) and ``spans``, an array of ``start``, ``kind`` (index into ``KINDS``)
+    and ``stop`` in order.
 
     Positions count characters from 0, ``stop`` is exclusive.  ``docs`` has
-    ``doc_id`` (unique) and ``text``; null and empty texts have no span.
+    ``doc_id`` and ``text``; each of its rows gives one, also where ids repeat
+    or are null.  Null and empty texts have no span.
     Strings that a pattern found are not reported again as random.  What the
     texts are searched for once is stored in ``work_dir``, which must not exist.
     """
     text = F.coalesce("text", F.lit(""))
     value = F.regexp_extract
     docs.select(
-        "doc_id",
+        "doc_id", F.xxhash64("text").alias("text_hash"),
         F.filter(_matches(text, ASSIGN), lambda m: F.length(value(m["s"], ASSIGN, 1)) >= 6).alias("assign"),
         _matches(text, ACCESS).alias("access"), _matches(text, HEX).alias("hex"),
         F.filter(_matches(text, CANDIDATE),
                  lambda m: m["s"].rlike("[0-9]") & m["s"].rlike("[A-Za-z]")).alias("candidates"),
     ).write.parquet(work_dir)
     found = docs.sparkSession.read.parquet(work_dir)
-    random = (unclear(tested(found.select("doc_id", F.explode("candidates").alias("c")).select("doc_id", "c.*")))
-              .groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop", "s")).alias("random")))
+    candidates = found.select("doc_id", "text_hash", F.explode("candidates").alias("c"))
+    random = (unclear(tested(candidates.select("doc_id", "text_hash", "c.*")))
+              .groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
+              .agg(F.collect_set(F.struct("start", "stop", "s")).alias("random")))
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
     base = F.concat(*[_spans(k, F.col(k)) for k in KINDS[:3]])
-    return (found.select("doc_id", base.alias("base")).join(random, "doc_id", "left")
-            .select("doc_id", F.array_sort(F.concat("base", F.filter(
+    return (found.select("doc_id", "text_hash", base.alias("base")).join(random, same, "left")
+            .select("doc_id", "text_hash", F.array_sort(F.concat("base", F.filter(
                 _spans("random", F.col("random")),
                 lambda r: ~F.exists("base", lambda b: (b["start"] <= r["start"]) & (r["stop"] <= b["stop"])))))
                 .alias("spans")))
