@@ -34,20 +34,24 @@ def keep_target_like(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates;
+    rows without an id stay."""
     groups = jaccard.near_duplicates(docs, job_dir(spark, "near-duplicates"))
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace secrets in texts by a placeholder."""
-    found = secret_scan.find_secrets(docs, job_dir(spark, "secrets")).where(F.size("spans") > 0)
-    clean = secret_scan.redacted(F.col("text"), F.col("spans"))
-    return (docs.join(found, "doc_id", "left")
-            .withColumn("text", F.when(F.col("spans").isNotNull(), clean).otherwise(F.col("text")))
-            .withColumn("n_chars", F.when(F.col("spans").isNotNull(), F.length("text").cast("long"))
-                        .otherwise(F.col("n_chars")))
-            .select(*docs.columns))
+    found = secret_scan.find_secrets(docs, job_dir(spark, "secrets")).where(F.size("spans") > 0).distinct()
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("row.text") == F.col("text_hash"))
+    row, hit = F.col("row"), F.col("spans").isNotNull()
+    clean = F.when(hit, secret_scan.redacted(row["text"], F.col("spans"))).otherwise(row["text"])
+    n_chars = F.when(hit, F.length(row["text"]).cast("long")).otherwise(row["n_chars"])
+    return (docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+            .join(found, same, "left")
+            .withColumn("row", row.withField("text", clean))
+            .withColumn("row", row.withField("n_chars", n_chars))
+            .select("row.*"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
