@@ -18,7 +18,7 @@ import pyarrow as pa
 SEPARATORS = bytes([0x20, *range(0x09, 0x0E)])
 # Bytes hashed in one step: bounds the temporary arrays, not the texts.
 SLICE_BYTES = 1 << 20
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 _U = np.uint64
 _BASE = _U(0x9E3779B97F4A7C15)
