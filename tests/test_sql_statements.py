@@ -56,6 +56,10 @@ CASES = {
     "all_month_twins": (twins.all_month_twins, twins.ALL_MONTH_TWINS_SQL),
     "twin_geo_separation": (twins.twin_geo_separation, twins.TWIN_GEO_SEPARATION_SQL),
     "twin_subset_sweep": (twins.twin_subset_sweep, twins.TWIN_SUBSET_SWEEP_SQL),
+    "merged_run_results": (exports.merged_run_results, exports.MERGED_RUN_RESULTS_SQL),
+    "monthly_precipitation": (climate.monthly_precipitation, climate.MONTHLY_PRECIPITATION_SQL),
+    "neighbour_temperature_check": (climate.neighbour_temperature_check,
+                                    climate.NEIGHBOUR_TEMPERATURE_CHECK_SQL),
     "twin_stability": (twins.twin_stability, twins.TWIN_STABILITY_SQL),
     "station_catalog_upsert": (history.station_catalog_upsert, history.STATION_CATALOG_SQL),
     "single_station_twin": (twins.single_station_twin, twins.SINGLE_STATION_TWIN_SQL),

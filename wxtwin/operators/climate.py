@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wxtwin.functions.geo import great_circle_km
+from wxtwin.functions.layout import BAD_CODES
 from wxtwin.functions.times import minutes_between
 from wxtwin.operators.joins import broadcast_if_small
+from wxtwin.operators.similarity import DIMS, nearest
 from wxtwin.sources.store import stored
 
 MEANS = ("temp", "wind_speed", "ceiling", "visibility")
@@ -253,3 +256,53 @@ def approx_temperature_percentiles(obs: DataFrame, accuracy: int = 10000) -> Dat
     return agg.select("year", "month", "station_id", "n_temp",
                       F.col("_p")[0].alias("p10"), F.col("_p")[1].alias("p50"),
                       F.col("_p")[2].alias("p90"))
+
+
+def precipitation(lines: DataFrame) -> DataFrame:
+    """Monthly precipitation from the additional data of usable raw lines.
+
+    Reports stand right after the ``ADD`` mark, 11 characters each: ``AA`` and
+    a digit, hours, depth in 0.1 mm, condition and quality code.  The same
+    letters further on mean nothing.  Missing and erroneous reports are left
+    out, and periods of different length are kept apart, since they overlap.
+    """
+    report = "AA[1-4][0-9]{6}.{2}"
+    block = F.regexp_extract(F.substring("value", 106, 1 << 30), f"(?s)^ADD((?:{report})+)", 1)
+    found = lines.select(
+        F.substring("value", 16, 4).cast("int").alias("year"),
+        F.substring("value", 20, 2).cast("int").alias("month"),
+        F.substring("value", 5, 6).alias("station_id"),
+        F.explode(F.regexp_extract_all(block, F.lit(f"(?s){report}"), 0)).alias("r"))
+    hours, depth = F.substring("r", 4, 2), F.substring("r", 6, 4)
+    return (found.where((hours != "99") & (depth != "9999") & ~F.substring("r", 11, 1).isin(*BAD_CODES))
+            .select("year", "month", "station_id", hours.cast("int").alias("period_hours"),
+                    depth.cast("int").alias("depth"))
+            .groupBy("year", "month", "station_id", "period_hours")
+            .agg(F.count("*").alias("n_readings"), F.count_if(F.col("depth") > 0).alias("n_wet"),
+                 (F.avg("depth") / 10).alias("mean_mm"), (F.max("depth") / 10).alias("max_mm")))
+
+
+def neighbour_temperatures(summary: DataFrame, k: int) -> DataFrame:
+    """Mean temperature of each station-month's ``k`` nearest stations of the
+    same month, ties to the lowest id; fewer where there are fewer.
+
+    Positions are points on the unit sphere, where the straight distance orders
+    stations like the great circle, so the twin search finds the neighbours.
+    """
+    key = ["year", "month", "station_id"]
+    rows = stored(summary.where("avg_temp IS NOT NULL").select(*key, "avg_temp", "avg_lat", "avg_lon"))
+    lat, lon = F.radians(F.col("avg_lat") / 1000), F.radians(F.col("avg_lon") / 1000)
+    place = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat), F.lit(0.0), F.lit(0.0))
+    dims = [c.alias(d) for c, d in zip(place, DIMS)]
+    found = nearest(
+        rows.select("year", "month", F.col("station_id").alias("_oid"), F.col("station_id").alias("_sid"), *dims),
+        rows.select("year", "month", F.col("station_id").alias("_tid"), F.col("avg_lat").alias("lat"),
+                    F.col("avg_lon").alias("lon"), F.col("avg_temp").alias("temp"), *dims),
+        ["year", "month"], k=k, payload=("lat", "lon", "temp"))
+    km = great_circle_km(F.col("avg_lat") / 1000, F.col("avg_lon") / 1000, F.col("lat") / 1000, F.col("lon") / 1000)
+    return (rows.join(found.withColumnRenamed("_oid", "station_id"), key, "left")
+            .groupBy(*key, "avg_temp")
+            .agg(F.count("_tid").alias("n_neighbours"),
+                 F.max(F.when(F.col("_tid").isNotNull(), km)).alias("farthest_km"),
+                 F.avg("temp").alias("neighbour_temp"))
+            .withColumn("difference", F.col("avg_temp") - F.col("neighbour_temp")))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxtwin.operators.summary import SUMMARY_COLUMNS
-from wxtwin.plans.common import job_dir
+from wxtwin.operators.decode import decode_observations
+from wxtwin.operators.summary import MONTH_KEY, SUMMARY_COLUMNS, monthly_statistics
+from wxtwin.plans.common import job_dir, observations
 from wxtwin.plans.monthly import summarize_lines, write_monthly_summary
 from wxtwin.sources import archives as Z
 from wxtwin.sources.store import read_back, replace_partitions
@@ -57,3 +58,31 @@ def archive_to_monthly_summary(spark: SparkSession, tables_dir: str,
     s = summarize_lines(raw, on_malformed="drop")
     path = write_monthly_summary(s, f"{root}/summary", "archives", "all")
     return read_back(spark, path, SUMMARY_COLUMNS)
+
+
+def differing_statistics(archive: DataFrame, lines: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Statistics on which two monthly summaries differ, for the station-months
+    in both: exactly one value is null, or they are further apart than
+    ``tolerance`` times the largest of 1 and both sizes.  Directions are
+    compared around the circle."""
+    names = [c for c in SUMMARY_COLUMNS if c not in MONTH_KEY]
+    both = (archive.select(*MONTH_KEY, F.struct(*names).alias("a"))
+            .join(lines.select(*MONTH_KEY, F.struct(*names).alias("l")), list(MONTH_KEY)))
+    pairs = both.select(*MONTH_KEY, F.inline(F.array(*[
+        F.struct(F.lit(c).alias("statistic"), F.col(f"a.{c}").cast("double").alias("archive_value"),
+                 F.col(f"l.{c}").cast("double").alias("lines_value")) for c in names])))
+    a, b = F.col("archive_value"), F.col("lines_value")
+    apart = F.when(F.col("statistic") == "avg_wind_dir", F.abs(F.atan2(F.sin(a - b), F.cos(a - b)))) \
+        .otherwise(F.abs(a - b))
+    return pairs.where((a.isNull() != b.isNull())
+                       | (apart > tolerance * F.greatest(F.lit(1.0), F.abs(a), F.abs(b))))
+
+
+def archive_vs_lines_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where archives issued again disagree with the delivered lines, by
+    station, month and statistic, before sparse and moving stations drop out."""
+    lines_path, _ = ingest_archives(read_table(spark, tables_dir, "reissued_archives"),
+                                    job_dir(spark, "reissued"))
+    again = decode_observations(spark.read.parquet(lines_path).select("value"), on_malformed="drop")
+    return differing_statistics(monthly_statistics(again),
+                                monthly_statistics(observations(spark, tables_dir)))

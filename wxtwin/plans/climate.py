@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wxtwin.functions.parse import is_usable
 from wxtwin.operators import climate as C
 from wxtwin.operators.decode import decode_full_records
 from wxtwin.plans.common import observations, raw_lines, summary
@@ -60,6 +62,18 @@ def monthly_dewpoint_pressure(spark: SparkSession, tables_dir: str) -> DataFrame
     return C.dewpoint_pressure(full)
 
 
+def monthly_precipitation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precipitation per station, month and length of the reported period."""
+    usable = raw_lines(spark, tables_dir).where(is_usable(F.col("value")))
+    return C.precipitation(usable)
+
+
+def neighbour_temperature_check(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Each station-month's mean temperature beside that of the ``k`` nearest
+    stations, to find wrong positions and faulty sensors."""
+    return C.neighbour_temperatures(summary(spark, tables_dir), k)
+
+
 def station_relocations(spark: SparkSession, tables_dir: str, threshold: float = 100.0) -> DataFrame:
     return C.relocations(summary(spark, tables_dir), threshold)
 
@@ -229,3 +243,35 @@ STATION_HOURLY_TEMPERATURE_PROFILE_SQL = TIMED_LINES_SQL + """
 SELECT station_id, month, hour, count(*) AS n_temp, avg(temp) AS avg_temp
 FROM timed WHERE temp IS NOT NULL AND hour IS NOT NULL GROUP BY station_id, month, hour
 """
+
+MONTHLY_PRECIPITATION_SQL = DECODED_LINES_SQL + r""",
+groups AS (
+  SELECT year, month, station_id, unnest(regexp_extract_all(
+    regexp_extract(substring(value, 106), '(?s)^ADD((AA[1-4][0-9]{6}..)+)', 1),
+    '(?s)AA[1-4][0-9]{6}..')) AS g
+  FROM decoded
+)
+SELECT year, month, station_id, CAST(g[4:5] AS INTEGER) AS period_hours, count(*) AS n_readings,
+       count(*) FILTER (WHERE g[6:9] <> '0000') AS n_wet,
+       avg(CAST(g[6:9] AS INTEGER)) / 10 AS mean_mm, max(CAST(g[6:9] AS INTEGER)) / 10 AS max_mm
+FROM groups WHERE g[4:5] <> '99' AND g[6:9] <> '9999' AND g[11:11] NOT IN ('3', '7')
+GROUP BY 1, 2, 3, 4
+"""
+
+NEIGHBOUR_TEMPERATURE_CHECK_SQL = SUMMARY_STATS_SQL + """,
+s AS (SELECT year, month, station_id, avg_temp, radians(avg_lat / 1000) AS p,
+             radians(avg_lon / 1000) AS q FROM summary WHERE avg_temp IS NOT NULL),
+n AS (
+  SELECT a.year, a.month, a.station_id, b.avg_temp AS temp,
+         2 * 6371.0088 * asin(least(1.0, sqrt(power(sin((b.p - a.p) / 2), 2)
+           + cos(a.p) * cos(b.p) * power(sin((b.q - a.q) / 2), 2)))) AS km
+  FROM s a JOIN s b ON a.year = b.year AND a.month = b.month AND a.station_id <> b.station_id
+  QUALIFY row_number() OVER (PARTITION BY a.year, a.month, a.station_id
+                             ORDER BY km, b.station_id) <= 5
+),
+g AS (SELECT year, month, station_id, count(*) AS n_neighbours, max(km) AS farthest_km,
+             avg(temp) AS neighbour_temp FROM n GROUP BY ALL)
+SELECT year, month, station_id, avg_temp, coalesce(n_neighbours, 0) AS n_neighbours, farthest_km,
+       neighbour_temp, avg_temp - neighbour_temp AS difference
+FROM s LEFT JOIN g USING (year, month, station_id)
+"""

@@ -12,7 +12,7 @@ from wxtwin.plans.common import job_dir, summary
 from wxtwin.plans.monthly import SUMMARY_STATS_SQL
 from wxtwin.plans.twins import DEFAULT_ORIGIN, snapshot_profiles, snapshot_profiles_sql
 from wxtwin.sources import snapshots as SN
-from wxtwin.sources.printed import PRINTED_ROWS_SQL, parse_printed
+from wxtwin.sources.printed import FULL_FIELDS, PRINTED_ROWS_SQL, parse_printed
 from wxtwin.sources.store import read_json_arrays, write_json_arrays
 from wxtwin.sources.tables import read_table
 
@@ -88,6 +88,22 @@ def summary_text_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_printed(read_table(spark, tables_dir, "printed_results"))
 
 
+def merged_run_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current summary from the printed results of all earlier runs.
+
+    Each station-month takes all its statistics from one printed row: full
+    rows go before compact ones, then the latest run wins.  ``n_runs`` counts
+    the runs that hold the station-month.
+    """
+    keys = ["year", "month", "station_id"]
+    rows = summary_text_load(spark, tables_dir).dropna(subset=keys)
+    newest = F.struct((F.col("layout") == "full").alias("full"), "run", "file", "line_no", "layout", *FULL_FIELDS)
+    per_run = (rows.withColumn("run", F.regexp_extract("file", "([^/]*)/[^/]*$", 1))
+               .groupBy(*keys, "run").agg(F.max(newest).alias("best")))
+    return (per_run.groupBy(*keys).agg(F.max("best").alias("best"), F.count("*").alias("n_runs"))
+            .select(*keys, "best.run", "best.layout", "n_runs", *[f"best.{c}" for c in FULL_FIELDS]))
+
+
 def summary_json_export(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write the summary as one JSON array per month and read it back."""
     root = out or job_dir(spark, "snapshots")
@@ -139,16 +155,23 @@ def display_unit_profiles(spark: SparkSession, tables_dir: str, year: int = DEFA
 
 def snapshot_summary_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per month, how far the map's snapshot profiles are from the summary
-    recomputed from raw lines: stations found in both, in only one, and
-    the mean absolute difference of each mean (directions compared on the
-    circle)."""
-    snaps = SN.all_profiles(read_table(spark, tables_dir, "month_snapshots"))
-    s = summary(spark, tables_dir).select("year", "month", "station_id", *[
+    recomputed from raw lines."""
+    return summary_drift(SN.all_profiles(read_table(spark, tables_dir, "month_snapshots")),
+                         summary(spark, tables_dir))
+
+
+def summary_drift(snaps: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Per month, stations found in both tables and in only one, and the mean
+    absolute difference of each mean (directions compared on the circle).  Of
+    several snapshot profiles of a station-month, the one from the greatest
+    path and position counts."""
+    s = summaries.select("year", "month", "station_id", *[
         F.col(c).alias(f"s_{c}") for c in ("avg_temp", "avg_wind_speed", "avg_ceiling",
                                             "avg_visibility", "avg_wind_dir")])
     keys = ["year", "month", "station_id"]
-    both = snaps.select(*keys, "avg_temp", "avg_wind_speed", "avg_ceiling", "avg_visibility",
-                        "avg_wind_dir", F.lit(True).alias("_in_snap")).join(
+    means = ("avg_temp", "avg_wind_speed", "avg_ceiling", "avg_visibility", "avg_wind_dir")
+    one = snaps.groupBy(*keys).agg(F.max(F.struct("path", "pos", *means)).alias("last"))
+    both = one.select(*keys, *[f"last.{c}" for c in means], F.lit(True).alias("_in_snap")).join(
         s.withColumn("_in_summary", F.lit(True)), keys, "full")
     d_dir = F.abs(F.atan2(F.sin(F.col("avg_wind_dir") - F.col("s_avg_wind_dir")),
                           F.cos(F.col("avg_wind_dir") - F.col("s_avg_wind_dir"))))
@@ -206,6 +229,17 @@ SUMMARY_TEXT_LOAD_SQL = PRINTED_ROWS_SQL + """
 SELECT * FROM parsed
 """
 
+MERGED_RUN_RESULTS_SQL = PRINTED_ROWS_SQL + f""",
+r AS (SELECT *, string_split(file, '/')[-2] AS run FROM parsed
+      WHERE year IS NOT NULL AND month IS NOT NULL AND station_id IS NOT NULL)
+SELECT year, month, station_id, run, layout,
+       (SELECT count(DISTINCT run) FROM r o WHERE o.year = r.year AND o.month = r.month
+          AND o.station_id = r.station_id) AS n_runs, {", ".join(FULL_FIELDS)}
+FROM r
+QUALIFY row_number() OVER (PARTITION BY year, month, station_id
+                           ORDER BY layout DESC, run DESC, file DESC, line_no DESC) = 1
+"""
+
 LEGACY_RESULTS_EXPORT_SQL = PRINTED_ROWS_SQL + """
 SELECT regexp_replace(file, '/[^/]*$', '') AS run, year, month, station_id, avg_temp,
        avg_wind_speed, avg_wind_dir, avg_ceiling, avg_visibility, var_temp, var_wind_speed,
@@ -260,9 +294,11 @@ def _all_snapshot_profiles_sql() -> str:
          {num('avg-temp')} AS avg_temp, {num('avg-wind-speed')} AS avg_wind_speed,
          {num('avg-sky')} AS avg_ceiling, {num('avg-visibility')} AS avg_visibility,
          {num('avg-wind-direction')} AS avg_wind_dir, true AS in_snap
-  FROM (SELECT path, unnest(CAST(json(body) AS JSON[])) AS e FROM month_snapshots)
+  FROM (SELECT path, unnest(CAST(json(body) AS JSON[])) AS e,
+               generate_subscripts(CAST(json(body) AS JSON[]), 1) AS pos FROM month_snapshots)
   WHERE regexp_extract(path, '{month_file}', 1) <> ''
     AND regexp_extract(path, '{month_file}', 1) = regexp_extract(path, '{month_file}', 2)
+  QUALIFY row_number() OVER (PARTITION BY year, month, station_id ORDER BY path DESC, pos DESC) = 1
 )"""
 
 

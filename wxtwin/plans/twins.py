@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wxtwin.operators import similarity as S
 from wxtwin.plans.common import summary, summary_months
 from wxtwin.plans.monthly import SUMMARY_STATS_SQL
-from wxtwin.sources.snapshots import read_month
+from wxtwin.sources.snapshots import all_profiles, read_month
 from wxtwin.sources.store import stored
 from wxtwin.sources.tables import read_table
 
@@ -58,6 +58,29 @@ def single_station_twin(spark: SparkSession, tables_dir: str, station_id: str |
     return S.weather_twins(o, t, attrs, origin_key="_row")
 
 
+def station_month_twin_history(spark: SparkSession, tables_dir: str, station_id: str | None = None,
+                               year: int = DEFAULT_ORIGIN[0], attributes=None) -> DataFrame:
+    """One station's twin within each month of a year, and in how many months
+    that twin is the match.  Always twelve rows; months without a profile or
+    an eligible target have no match.  Without a ``station_id``, the lowest id
+    of the year is used."""
+    attrs = S.chosen_attributes(attributes)
+    profiles = stored(all_profiles(read_table(spark, tables_dir, "month_snapshots"))
+                      .where((F.col("year") == year) & F.col("month").between(1, 12)))
+    if station_id is None:
+        station_id = profiles.agg(F.min("station_id")).first()[0]
+    station = F.lit(station_id).cast("string")
+    found = S.twin_matches(profiles.where(F.col("station_id") == station), profiles, attrs,
+                           group=("month",), origin_key="_row")
+    best = (found.groupBy("month").agg(F.min(F.struct("distance", "match_id")).alias("b"))
+            .select("month", "b.match_id", "b.distance"))
+    return (spark.range(1, 13).select(F.col("id").cast("int").alias("month"))
+            .join(best, "month", "left")
+            .join(best.groupBy("match_id").agg(F.count("*").alias("n_months")), "match_id", "left")
+            .select(station.alias("station_id"), F.lit(year).alias("year"), "month", "match_id",
+                    "distance", "n_months"))
+
+
 def station_pair_distances(spark: SparkSession, tables_dir: str, origin=DEFAULT_ORIGIN,
                            target=DEFAULT_TARGET, attributes=None) -> DataFrame:
     attrs = S.chosen_attributes(attributes)
