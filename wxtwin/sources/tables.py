@@ -48,6 +48,7 @@ TWIN_REQUESTS = T.StructType([
 SCHEMAS: dict[str, T.StructType] = {
     "surface_lines": SURFACE_LINES,
     "year_archives": YEAR_ARCHIVES,
+    "reissued_archives": YEAR_ARCHIVES,
     "printed_results": PRINTED_RESULTS,
     "month_snapshots": MONTH_SNAPSHOTS,
     "twin_requests": TWIN_REQUESTS,
