@@ -34,9 +34,9 @@ def keep_target_like(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates;
-    rows without an id stay."""
-    groups = jaccard.near_duplicates(docs, job_dir(spark, "near-duplicates"))
+    """Keep the document with the smallest id of each group of near duplicates,
+    which share 80 % of their runs of five words; rows without an id stay."""
+    groups = jaccard.near_duplicates(docs, job_dir(spark, "near-duplicates"), n=5, percent=80)
     return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")
 
 
