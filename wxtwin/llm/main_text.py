@@ -26,8 +26,9 @@ BLOCK_TAGS = frozenset(
     "thead tr ul".split())
 VOID_TAGS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split())
-# Elements whose content is no text of the page.
-HIDDEN_TAGS = frozenset("head noscript script style svg template title".split())
+# Elements whose content is no text of the page.  A head is none of them: all
+# that it can hold is void or hidden itself, and anything else ends it.
+HIDDEN_TAGS = frozenset("noscript script style svg template title".split())
 # Elements that a new one of the same group ends, up to the nearest container.
 SIBLINGS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
             "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -88,19 +89,20 @@ def leaf_blocks(html: str) -> list[Block]:
             break
         at = m.end()
         tag = (m[2] or "").lower()
-        if not tag:
+        if not tag or tag == "head":
             continue
         if hidden:
-            if m[1] and tag == hidden or hidden == "head" and tag == "body":
+            if m[1] and tag == hidden:
                 hidden = ""
-            if tag != "body":
-                continue
+            continue
         if m[1]:
             found = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
             if found:
                 pop(found)
             elif tag in BLOCK_TAGS:
                 end_block()
+        elif tag == "svg" and m[3].endswith("/"):
+            continue             # only in such markup does "/>" end an element
         elif tag in HIDDEN_TAGS:
             hidden = tag
             if tag in ("script", "style"):
