@@ -11,7 +11,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wxtwin.llm import byte_bpe, chat, packing, records
+from wxtwin.llm import byte_bpe, chat, packing, records, tokenizers
 from wxtwin.llm.words import in_chunks
 
 # Made-up texts with characters that normalisers treat differently.
@@ -46,6 +46,15 @@ def test_byte_bpe_equals_tiktoken(spark, docs):
         assert bytes(r.back) == (r.text or "").encode()
 
 
+def test_text_with_more_words_than_are_remembered(monkeypatch):
+    import pyarrow as pa
+    monkeypatch.setattr(tokenizers, "MAX_WORDS", 4)
+    encoder = tokenizers.WordEncoder(vocabulary("word_bpe_49k.json"))
+    for text in ("one two", "one two three four five six", "six seven", "one"):
+        (_, t), = in_chunks(pa.array([text]))
+        assert encoder.encode(t)[0].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_places_every_token_once(spark, docs, word_ids):
     rows = packing.packed(docs, vocabulary("word_bpe_49k.json"), length=256).collect()
     by_doc, by_sequence = defaultdict(list), defaultdict(list)

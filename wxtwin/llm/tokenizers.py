@@ -19,7 +19,8 @@ from tokenizers import Tokenizer
 from wxtwin.llm.byte_chars import TO_CHARACTERS
 from wxtwin.llm.words import SEPARATORS, Texts, hash_spans
 
-# Words whose ids a worker process remembers; it starts afresh beyond that.
+# Words whose ids a worker process remembers.  Beyond that it starts afresh with
+# those of the texts at hand, however many these are.
 MAX_WORDS = 2_000_000
 
 # The split pattern of the vocabulary after lower-casing, with its classes of
@@ -56,8 +57,6 @@ class WordEncoder:
                 for t in self.merge(part.encode().decode("latin-1").translate(TO_CHARACTERS))]
 
     def _learn(self, keys: np.ndarray, words: list[str]) -> None:
-        if len(self.keys) + len(keys) > MAX_WORDS:
-            self._forget()
         found = [self.word_ids(w) for w in words]
         lengths = np.array([len(x) for x in found], dtype=np.int64)
         begins = len(self.pool) + np.cumsum(lengths) - lengths
@@ -75,11 +74,12 @@ class WordEncoder:
         latin = not (t.data >= 0xC4).any()
         keys, at, word = np.unique(hash_spans(t.data, starts, ends, lower=latin),
                                    return_index=True, return_inverse=True)
-        for _ in range(2):           # a second time if learning made it forget
-            i = np.minimum(np.searchsorted(self.keys, keys), max(len(self.keys) - 1, 0))
-            new = self.keys[i] != keys if len(self.keys) else np.ones(len(keys), dtype=bool)
-            if not new.any():
-                break
+        i = np.minimum(np.searchsorted(self.keys, keys), max(len(self.keys) - 1, 0))
+        new = self.keys[i] != keys if len(self.keys) else np.ones(len(keys), dtype=bool)
+        if new.any():
+            if len(self.keys) + new.sum() > MAX_WORDS:
+                self._forget()
+                new[:] = True
             self._learn(keys[new], [t.data[starts[j]:ends[j]].tobytes().decode() for j in at[new]])
         i = np.searchsorted(self.keys, keys)
         lengths = self.lengths[i][word]
