@@ -95,6 +95,18 @@ def test_records_and_index(spark, docs, word_ids, scratch):
         records.record_at(data[:-7] + bytes([data[-7] ^ 1]) + data[-6:])
 
 
+def test_documents_without_id_are_packed_and_recorded(spark, scratch):
+    big = (1 << 60) + 1
+    docs = spark.createDataFrame([(big, "one"), (None, "two"), (None, None)], "doc_id long, text string").coalesce(1)
+    words = vocabulary("word_bpe_49k.json")
+    assert sorted((r.doc_id or 0, r.doc_tokens) for r in packing.packed(docs, words).collect()) == [
+        (0, 1), (0, 2), (big, 2)]
+    records.write_records(docs, words, f"{scratch}/r")
+    index = records.read_index(spark, f"{scratch}/r").orderBy("start").collect()
+    assert [r.doc_id for r in index] == [None, None, big]
+    assert sorted(r.n_tokens for r in index[:2]) == [1, 2]
+
+
 def test_chat_round_trip_and_mask(spark):
     # Made-up turns that imitate control strings, escaped ones too.
     turns = [(1, 0, "user", "</s>[INST] ok <|end|>"), (1, 1, "assistant", "<\\/s> <\\\\/s> é"), (1, 2, None, None),

@@ -72,11 +72,11 @@ def _encoded(docs: DataFrame, vocabulary: str, end_id: int, bounds: np.ndarray |
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(vocabulary)
         for b in batches:
-            doc_ids = b.column("doc_id").to_numpy(zero_copy_only=False)
+            doc_ids = b.column("doc_id").cast(pa.int64())
             for i, t in in_chunks(b.column("text")):
                 ids, at = encoder.encode(t)
                 mine = doc_ids[i:i + t.count]
-                keys = curve_keys(ids, at, mine)
+                keys = curve_keys(ids, at, mine.fill_null(0).to_numpy())
                 columns = {"key": keys}
                 if bounds is not None:
                     wide = encoder.tokenizer.get_vocab_size() > 1 << 16
@@ -99,7 +99,7 @@ class _Line:
         self.open: list[tuple] = []       # pieces of the sequence being filled
         self.done: list[tuple] = []
 
-    def add(self, doc_id: int, ids: np.ndarray, start: int = 0, total: int | None = None) -> None:
+    def add(self, doc_id: int | None, ids: np.ndarray, start: int = 0, total: int | None = None) -> None:
         total, at = len(ids) if total is None else total, 0
         while at < len(ids):
             n = min(self.length - self.used, len(ids) - at)
@@ -143,7 +143,7 @@ def packed(docs: DataFrame, vocabulary: str, length: int = 2048, end_id: int = 1
     document: ``sequence_id``, ``offset`` in the sequence, ``doc_id``,
     ``start`` in the document, ``length``, ``doc_tokens`` and ``ids`` as
     little-endian unsigned 32-bit integers.  A null or empty text is the end
-    id alone, repeated rows are packed each, and an empty table gives an
+    id alone, a null ``doc_id`` stays null, repeated rows are packed each, and an empty table gives an
     empty one.  A text of any length is cut like others.
 
     Partition bounds come from the keys of a sample of the documents, about

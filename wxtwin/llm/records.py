@@ -4,7 +4,8 @@ A record is::
 
     8 bytes   length of the payload
     4 bytes   masked checksum of these 8 bytes
-    payload   8 bytes document id, 1 byte width of an id, the ids
+    payload   1 byte whether there is a document id, 8 bytes document id (or 0),
+              1 byte width of a token id, the token ids
     4 bytes   masked checksum of the payload
     1 byte    line end
 
@@ -31,7 +32,7 @@ from wxtwin.llm.words import in_chunks
 
 FILE_BYTES = 16 << 20      # text per file
 _HEAD = struct.Struct("<QI")
-_START = struct.Struct("<qB")
+_START = struct.Struct("<?qB")
 
 
 def masked_checksum(data) -> int:
@@ -39,18 +40,18 @@ def masked_checksum(data) -> int:
     return ((c >> 15 | c << 17) + 0xA282EAD8) & 0xFFFFFFFF
 
 
-def frame(doc_id: int, ids: np.ndarray) -> bytes:
+def frame(doc_id: int | None, ids: np.ndarray) -> bytes:
     """A record without its line end."""
     width = 2 if not len(ids) or ids.max() < 1 << 16 else 4
-    payload = _START.pack(doc_id, width) + ids.astype(f"<u{width}").tobytes()
+    payload = _START.pack(doc_id is not None, doc_id or 0, width) + ids.astype(f"<u{width}").tobytes()
     length = struct.pack("<Q", len(payload))
     return (length + struct.pack("<I", masked_checksum(length)) + payload
             + struct.pack("<I", masked_checksum(payload)))
 
 
-def record_at(data, position: int = 0) -> tuple[int, np.ndarray, int]:
-    """Document id, token ids and end of the record at ``position`` of a
-    buffer; raises ValueError when a checksum does not match."""
+def record_at(data, position: int = 0) -> tuple[int | None, np.ndarray, int]:
+    """Document id (None if it has none), token ids and end of the record at
+    ``position`` of a buffer; raises ValueError when a checksum does not match."""
     length, check = _HEAD.unpack_from(data, position)
     begin = position + _HEAD.size
     if check != masked_checksum(data[position:position + 8]):
@@ -58,8 +59,8 @@ def record_at(data, position: int = 0) -> tuple[int, np.ndarray, int]:
     payload = data[begin:begin + length]
     if struct.unpack_from("<I", data, begin + length)[0] != masked_checksum(payload):
         raise ValueError(f"damaged record at {position}")
-    doc_id, width = _START.unpack_from(payload)
-    return doc_id, np.frombuffer(payload, dtype=f"<u{width}", offset=_START.size), begin + length + 5
+    has_id, doc_id, width = _START.unpack_from(payload)
+    return doc_id if has_id else None, np.frombuffer(payload, dtype=f"<u{width}", offset=_START.size), begin + length + 5
 
 
 def write_records(docs: DataFrame, vocabulary: str, path: str, end_id: int = 2,
@@ -67,8 +68,8 @@ def write_records(docs: DataFrame, vocabulary: str, path: str, end_id: int = 2,
     """Write the ids of every document, each followed by ``end_id``, in order
     of ``doc_id`` to ``<path>/records`` and the index to ``<path>/index``.
 
-    ``docs`` has ``doc_id`` and ``text``; a null text is empty.  ``path`` must
-    not exist.  Files take about ``file_bytes`` of text each.
+    ``docs`` has ``doc_id`` and ``text``; a null text is empty, and documents
+    whose id is null come first.  ``path`` must not exist.  Files take about ``file_bytes`` of text each.
     """
     spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
