@@ -105,6 +105,22 @@ def test_near_duplicates_match_all_pairs(spark, scratch):
     assert len({r.component_id for r in got}) < len(texts) - 40
 
 
+def test_long_near_copies_are_compared_in_parts(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jaccard, "PART", 1000)
+    monkeypatch.setattr(jaccard, "BLOCK", 8)
+    # Made-up near copies of a long text, and a text of its own.
+    words = [f"w{i}" for i in range(3000)]
+    texts = [" ".join([*words[:50 * i], "x", *words[50 * i:]]) for i in range(20)] + ["y " * 3 + "z"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in jaccard.near_duplicates(docs, f"{scratch}/near").collect()}
+    assert got == {i: 0 for i in range(20)} | {20: 20}
+    distinct = spark.read.parquet(f"{scratch}/near/distinct").where("n_shingles > 1000")
+    groups = distinct.select(F.col("set_id").alias("node"), F.lit(1).cast("long").alias("component"))
+    tasks = (jaccard.dealt(docs, groups, distinct, 4).groupBy("low", "high", "part")
+             .agg(F.sum(F.size("grams")).alias("n")).collect())
+    assert max(r.n for r in tasks) < 4 * 1000
+
+
 def test_overlaps_are_summed_over_fragments(monkeypatch):
     monkeypatch.setattr(jaccard, "FRAGMENT", 3)
     rng = np.random.default_rng(0)

@@ -12,8 +12,9 @@ into fragments cuts every document's set into segments.
   passages make few candidates.  ``D`` depends on the sizes, hence sets are
   classed by size, and every set also takes part in the next larger class.
 * **Verification.**  Sets that are connected by equal segments form a group.
-  Groups are cut into blocks, and for each pair of blocks the overlaps of all
-  their pairs are counted fragment by fragment and summed per pair.
+  Groups are cut into blocks, and the order of n-grams into as many parts as
+  keep a block's n-grams in one part few.  For each pair of blocks the overlaps
+  of all their pairs are counted part by part and summed per pair.
 
 Equal sets are reduced to one first, so copies cost nothing further.
 """
@@ -34,6 +35,7 @@ PERCENT = 85          # least similarity, in percent
 WORDS = 4             # words per n-gram
 SPARE = 3             # equal segments beyond the one that must exist
 BLOCK = 256           # sets per block of a group
+PART = 1 << 20        # n-grams of a block, about, that one task compares
 FRAGMENT = 4096       # n-grams per fragment in verification
 
 _U = np.uint64
@@ -124,15 +126,63 @@ def set_key(s: np.ndarray) -> int | None:
     return int(mix(mix(s).sum(keepdims=True) + _U(len(s)))[0]) >> 1 if len(s) else None
 
 
-def set_of(text, n: int) -> F.Column:
-    """Struct column with the n-gram set of a text and its identifier."""
-    def members(texts: pa.Array) -> pa.Array:
-        sets = list(document_sets(texts, n))
-        return pa.StructArray.from_arrays(
-            [pa.array([set_key(s) for s in sets], pa.int64()),
-             pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
-            names=["set_id", "grams"])
-    return F.arrow_udf(members, "set_id long, grams array<long>").asNondeterministic()(text)
+def dealt(docs: DataFrame, groups: DataFrame, distinct: DataFrame, n: int) -> DataFrame:
+    """The sets of each group for comparison: a row for each set, pair of
+    blocks (``low`` and ``high``) and part of the n-grams' order, with the
+    n-grams ``grams`` in it and the ``size`` of the whole set.
+
+    ``groups`` has ``node`` (a set's identifier) and ``component``,
+    ``distinct`` has ``set_id``, ``node`` (a document with that set) and ``n_shingles``.
+    """
+    members = groups.select(F.col("node").alias("set_id"), F.col("component").alias("group")).join(distinct, "set_id")
+    shape = (members.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"),
+                                          F.sum("n_shingles").alias("all"), F.max("n_shingles").alias("most"))
+             .select("group", "blocks", F.ceil((F.col("all") / F.col("blocks") + F.col("most")) / PART)
+                     .cast("int").alias("parts")))
+    members = (members.join(shape, "group")
+               .select("set_id", "node", "group", "blocks", "parts",
+                       F.expr("int(pmod(xxhash64(set_id), blocks))").alias("block")))
+    kept = ["set_id", "node", "group", "blocks", "block"]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            rows, part, size, pieces = [], [], [], []
+
+            def sent() -> pa.RecordBatch:
+                bounds = np.cumsum([0, *map(len, pieces)])
+                grams = np.concatenate(pieces).view(np.int64)
+                out = pa.RecordBatch.from_arrays(
+                    [*(b.column(c).take(pa.array(rows)) for c in kept), pa.array(part, pa.int32()),
+                     pa.array(size, pa.int64()), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), grams)],
+                    names=[*kept, "part", "size", "grams"])
+                for x in (rows, part, size, pieces):
+                    x.clear()
+                return out
+
+            waiting = 0
+            set_ids, parts = b.column("set_id").to_pylist(), b.column("parts").to_pylist()
+            for i, s in enumerate(document_sets(b.column("text"), n)):
+                if set_key(s) != set_ids[i]:
+                    continue         # another text under the same id
+                starts = (np.arange(1, parts[i], dtype=np.uint64) << _U(32)) // _U(parts[i]) << _U(32)
+                for k, piece in enumerate(np.split(s, np.searchsorted(s, starts))):
+                    rows.append(i)
+                    part.append(k)
+                    size.append(len(s))
+                    pieces.append(piece)
+                    waiting += len(piece)
+                    if waiting >= PART:
+                        yield sent()
+                        waiting = 0
+            if rows:
+                yield sent()
+    return (docs.select(F.col("doc_id").alias("node"), "text").join(members, "node")
+            .select(*kept, "parts", "text")
+            .mapInArrow(cut, "set_id long, node long, group long, blocks int, block int, part int, size long, "
+                             "grams array<long>")
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("set_id", "node", "group", "block", "part", "size", "grams",
+                    F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
 
 
 def _set_rows(docs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -178,23 +228,43 @@ def count_overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarra
     return total
 
 
-def _links(group: pa.Table, percent: int) -> pa.Table:
-    """Links between two blocks (or within one), as one link from each set to
-    the smallest that it is connected to here."""
-    nodes = group.column("node").to_numpy()
-    first = group.column("block").to_numpy() == group.column("low").to_numpy()
-    sets = group.column("grams").combine_chunks()
-    bounds = sets.offsets.to_numpy()
-    flat = sets.values.to_numpy().view(np.uint64)
-    each = [flat[bounds[i]:bounds[i + 1]] for i in range(len(nodes))]
-    within = group.column("low")[0] == group.column("high")[0]
+def _overlaps(piece: pa.Table) -> pa.Table:
+    """Common n-grams, in one part of their order, of every pair of sets of two
+    blocks (or within one): a row with the sets' documents and sizes, in an
+    order that is the same in all parts, and the counts."""
+    order = np.argsort(piece.column("set_id").to_numpy(), kind="stable")
+    nodes, size = piece.column("node").to_numpy()[order], piece.column("size").to_numpy()[order]
+    first = (piece.column("block").to_numpy() == piece.column("low").to_numpy())[order]
+    sets = piece.column("grams").combine_chunks()
+    bounds, flat = sets.offsets.to_numpy(), sets.values.to_numpy().view(np.uint64)
+    each = [flat[bounds[i]:bounds[i + 1]] for i in order]
+    within = piece.column("low")[0] == piece.column("high")[0]
     lefts = np.flatnonzero(first)
     rights = lefts if within else np.flatnonzero(~first)
-    if not len(lefts) or not len(rights):
-        return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
-    both = count_overlaps([each[i] for i in lefts], [each[i] for i in rights])
-    size = np.array([len(s) for s in each])
-    linked = 100 * both >= percent * (size[lefts][:, None] + size[rights][None, :] - both)
+    both = count_overlaps([each[i] for i in lefts], [each[i] for i in rights]).astype(np.int32)
+    columns = {k: piece.column(k)[:1] for k in ("group", "low", "high")}
+    for k, v in (("left", nodes[lefts]), ("right", nodes[rights]), ("left_size", size[lefts]),
+                 ("right_size", size[rights]), ("both", both.ravel())):
+        columns[k] = pa.array([v])
+    return pa.table(columns).slice(0, int(both.size > 0))
+
+
+def _links(parts: Iterator[pa.RecordBatch], percent: int) -> pa.RecordBatch:
+    """Links between two blocks (or within one) from their overlaps in all
+    parts, as one link from each set to the smallest that it is connected to
+    here."""
+    both = 0
+    for b in parts:
+        for counts in b.column("both"):
+            both = both + counts.values.to_numpy().astype(np.int64)
+    left, right, left_size, right_size = (b.column(c)[0].values.to_numpy()
+                                          for c in ("left", "right", "left_size", "right_size"))
+    both = both.reshape(len(left), len(right))
+    linked = 100 * both >= percent * (left_size[:, None] + right_size[None, :] - both)
+    within = b.column("low")[0] == b.column("high")[0]
+    nodes = left if within else np.concatenate([left, right])
+    lefts = np.arange(len(left))
+    rights = lefts if within else len(left) + np.arange(len(right))
     label = nodes.copy()
     none = np.iinfo(np.int64).max
     while True:
@@ -205,7 +275,7 @@ def _links(group: pa.Table, percent: int) -> pa.Table:
             break
         label = new
     moved = label != nodes
-    return pa.table({"a": nodes[moved], "b": label[moved]})
+    return pa.RecordBatch.from_arrays([pa.array(nodes[moved]), pa.array(label[moved])], names=["a", "b"])
 
 
 def near_duplicates(docs: DataFrame, work_dir: str, n: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -221,7 +291,8 @@ def near_duplicates(docs: DataFrame, work_dir: str, n: int = WORDS, percent: int
     spark = docs.sparkSession
     _set_rows(docs, n, percent).write.parquet(f"{work_dir}/sets")
     sets = spark.read.parquet(f"{work_dir}/sets")
-    (sets.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("node"))
+    (sets.where("set_id IS NOT NULL").groupBy("set_id")
+     .agg(F.min("doc_id").alias("node"), F.min("n_shingles").alias("n_shingles"))
      .write.parquet(f"{work_dir}/distinct"))
     distinct = spark.read.parquet(f"{work_dir}/distinct")
 
@@ -239,23 +310,13 @@ def near_duplicates(docs: DataFrame, work_dir: str, n: int = WORDS, percent: int
                        F.col("set_id").alias("b")))
     groups = connected_components(near, f"{work_dir}/groups")
 
-    blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = (groups.join(blocks, "component")
-               .select(F.col("node").alias("set_id"), F.col("component").alias("group"), "blocks",
-                       F.expr("int(pmod(xxhash64(node), blocks))").alias("block"))
-               .join(distinct, "set_id"))
-    dealt = (docs.select(F.col("doc_id").alias("node"), "text").join(members, "node")
-             .select("node", "set_id", "group", "block", "blocks", set_of(F.col("text"), n).alias("s"))
-             .where("s.set_id = set_id")
-             .select("node", "group", "block", F.col("s.grams").alias("grams"),
-                     F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-             .select("node", "group", "block", "grams", F.least("block", "other").alias("low"),
-                     F.greatest("block", "other").alias("high")))
-
-    def links(group: pa.Table) -> pa.Table:
-        return _links(group, percent)
-
-    found = dealt.groupBy("group", "low", "high").applyInArrow(links, "a long, b long")
+    def links(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _links(parts, percent)
+
+    found = (dealt(docs, groups, distinct, n).groupBy("group", "low", "high", "part")
+             .applyInArrow(_overlaps, "group long, low int, high int, left array<long>, right array<long>, "
+                                      "left_size array<long>, right_size array<long>, both array<int>")
+             .groupBy("group", "low", "high").applyInArrow(links, "a long, b long"))
     named = (distinct.join(connected_components(found, f"{work_dir}/links"), "node", "left")
              .select("set_id", F.coalesce("component", "node").alias("component_id")))
     return (sets.where("set_id IS NOT NULL").join(named, "set_id")
