@@ -8,9 +8,9 @@ without replacement in proportion to these weights, drawn as the ``k``
 largest of log weight plus Gumbel noise.
 
 The n-grams are runs of four bytes, hashed into a fixed number of buckets,
-and for each word whether it repeats the word before it.  Each of the most
-frequent languages has its own pair of models, and the others share one, so
-the weights do not favour languages that happen to have many labels.
+and for each word whether it repeats the word before it.  Each language has
+its own pair of models (documents without a language count as one), so the
+weights do not favour languages that happen to have many labels.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,7 +29,11 @@ from wxtwin.llm.words import Texts, in_chunks
 BUCKET_BITS = 14
 BUCKETS = (1 << BUCKET_BITS) + 2     # the last two: word is new, word repeats
 
-STRATA = 16           # languages with models of their own, and one for the rest
+HELD = 256            # languages that a task counts before it sends their counts
+# Labelled n-grams per bucket that give the target model half of its full share.
+# Chance differences of thin labels then cost a document about one unit of log
+# weight per 2000 n-grams at most.
+ENOUGH = 64
 UNIT = 1 << 20
 
 
@@ -54,88 +59,96 @@ def _events(t: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
             np.diff(first) - repeats, repeats)
 
 
-def _stratum(lang: F.Column, strata: list[str]) -> F.Column:
-    """Index of the language among ``strata``; the last index for others."""
-    return F.coalesce(*[F.when(lang == x, F.lit(i)) for i, x in enumerate(strata)], F.lit(len(strata)))
+def bucket_counts(docs: DataFrame) -> DataFrame:
+    """Occurrences of each bucket in each language, in all of ``docs`` and in
+    the target documents; ``docs`` has ``text``, ``lang`` and ``target``."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[str | None, np.ndarray] = {}
 
+        def sent() -> Iterator[pa.RecordBatch]:
+            for lang, n in held.items():
+                at = np.flatnonzero(n[0])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * len(at), pa.string()), pa.array(at), pa.array(n[0, at]), pa.array(n[1, at])],
+                    names=["lang", "bucket", "n_raw", "n_target"])
+            held.clear()
 
-def bucket_counts(docs: DataFrame, strata: int) -> DataFrame:
-    """Occurrences of each bucket in each stratum, in all of ``docs`` and in
-    the target documents; ``docs`` has ``text``, ``stratum`` and ``target``.
-    A task sends one row per bucket that occurs in it."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n = np.zeros((2, strata * BUCKETS), dtype=np.int64)
         for b in batches:
-            target = b.column("target").to_numpy(zero_copy_only=False).astype(bool)
-            base = b.column("stratum").to_numpy().astype(np.int64) * BUCKETS
+            langs, target = b.column("lang").to_pylist(), b.column("target").to_pylist()
             for i, t in in_chunks(b.column("text")):
                 buckets, bounds, new, repeats = _events(t)
-                mine, at, length = target[i:i + t.count], base[i:i + t.count], np.diff(bounds)
-                buckets = buckets + np.repeat(at, length)
-                for row, events, chosen in ((0, buckets, slice(None)),
-                                            (1, buckets[np.repeat(mine, length)], mine)):
-                    n[row] += np.bincount(events, minlength=n.shape[1])
-                    np.add.at(n[row], at[chosen] + BUCKETS - 2, new[chosen])
-                    np.add.at(n[row], at[chosen] + BUCKETS - 1, repeats[chosen])
-        at = np.flatnonzero(n[0])
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(n[0, at]), pa.array(n[1, at])],
-                                         names=["bucket", "n_raw", "n_target"])
-    return (docs.mapInArrow(count, "bucket long, n_raw long, n_target long")
-            .groupBy("bucket").agg(F.sum("n_raw").alias("n_raw"), F.sum("n_target").alias("n_target")))
+                for k in range(t.count):
+                    lang = langs[i + k]
+                    if lang not in held:
+                        if len(held) == HELD:
+                            yield from sent()
+                        held[lang] = np.zeros((2, BUCKETS), dtype=np.int64)
+                    for n in held[lang][:1 + target[i + k]]:
+                        np.add.at(n, buckets[bounds[k]:bounds[k + 1]], 1)
+                        n[-2:] += new[k], repeats[k]
+        yield from sent()
+    return (docs.mapInArrow(count, "lang string, bucket long, n_raw long, n_target long")
+            .groupBy("lang", "bucket").agg(F.sum("n_raw").alias("n_raw"), F.sum("n_target").alias("n_target")))
 
 
 def log_ratios(raw: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Log ratio of the target and the raw model from their counts.  The
-    target model is mixed half and half with the raw one, so an n-gram that
-    the labelled documents happen to lack costs little."""
+    target model is mixed with the raw one, half and half where labels abound,
+    so an n-gram that the labelled documents happen to lack costs little.  The
+    fewer n-grams are labelled, the closer it is to the raw one."""
     out = np.zeros(len(raw))
     for part in (slice(None, -2), slice(-2, None)):
         p = (raw[part] + 1) / (raw[part] + 1).sum()
         total = target[part].sum()
         if total:
-            out[part] = np.log((target[part] / total + p) / 2) - np.log(p)
+            share = total / (total + ENOUGH * len(p)) / 2
+            out[part] = np.log1p(share * (target[part] / total / p - 1))
     return out
 
 
-def fit(docs: DataFrame, labels: DataFrame, strata: list[str],
-        max_target_docs: int = 20_000) -> np.ndarray:
-    """Log ratios of the buckets, one row for each stratum and the rest.
+def fit(docs: DataFrame, labels: DataFrame, max_target_docs: int = 20_000) -> dict[str | None, np.ndarray]:
+    """Log ratios of the buckets for each language with documents labelled
+    good, in whole units of 2**-20; they are 0 in all others.
 
     The raw models count all documents.  The target models count up to
     ``max_target_docs`` documents labelled good, taken in order of a hash of
     their id; that bound also makes their ids small enough to broadcast.
-    A stratum without any labelled document has ratios of 0.
     """
     target = (labels.where("quality = 1").select("doc_id").distinct()
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_target_docs)
               .withColumn("target", F.lit(True)))
-    counts = bucket_counts(
-        docs.select("doc_id", "text", _stratum(F.col("lang"), strata).alias("stratum"))
-        .join(F.broadcast(target), "doc_id", "left")
-        .select("text", "stratum", F.coalesce("target", F.lit(False)).alias("target")), len(strata) + 1)
-    n = np.zeros((2, (len(strata) + 1) * BUCKETS))
-    for r in counts.collect():
-        n[:, r["bucket"]] = r["n_raw"], r["n_target"]
-    return np.array([log_ratios(raw, good) for raw, good in zip(*n.reshape(2, -1, BUCKETS))])
+
+    def ratios(counts: pa.Table) -> pa.Table:
+        n = np.zeros((2, BUCKETS))
+        n[:, counts["bucket"].to_numpy()] = counts["n_raw"].to_numpy(), counts["n_target"].to_numpy()
+        units = np.round(log_ratios(*n) * UNIT).astype("<i4")
+        return pa.table({"lang": counts["lang"][:1], "units": pa.array([units.tobytes()], pa.binary())}
+                        ).slice(0, int(n[1].any()))
+
+    counts = bucket_counts(docs.select("doc_id", "text", "lang").join(F.broadcast(target), "doc_id", "left")
+                           .select("text", "lang", F.coalesce("target", F.lit(False)).alias("target")))
+    return {r["lang"]: np.frombuffer(r["units"], dtype="<i4")
+            for r in counts.groupBy("lang").applyInArrow(ratios, "lang string, units binary").collect()}
 
 
-def log_weight(text: F.Column, stratum: F.Column, ratios: np.ndarray) -> F.Column:
+def log_weight(text: F.Column, lang: F.Column, ratios: dict[str | None, np.ndarray]) -> F.Column:
     """Column with the log importance weight of a text; null for a null text
     and for one without words.  Sums are taken in whole units of 2**-20, so
     a weight does not depend on how rows are batched."""
-    units = np.round(ratios * UNIT).astype(np.int64)
+    names = pa.array(list(ratios), pa.string())
+    units = np.stack([*ratios.values(), np.zeros(BUCKETS, dtype="<i4")])
 
-    def weigh(texts: pa.Array, strata: pa.Array) -> pa.Array:
+    def weigh(texts: pa.Array, langs: pa.Array) -> pa.Array:
         out = []
-        at = strata.to_numpy().astype(np.int64)
+        at = pc.index_in(langs.cast(pa.string()), value_set=names).fill_null(len(names)).to_numpy()
         for i, t in in_chunks(texts):
             buckets, bounds, new, repeats = _events(t)
             row = at[i:i + t.count]
-            sums = np.concatenate([[0], np.cumsum(units[np.repeat(row, np.diff(bounds)), buckets])])
+            sums = np.concatenate([[0], np.cumsum(units[np.repeat(row, np.diff(bounds)), buckets], dtype=np.int64)])
             w = np.diff(sums[bounds]) + new * units[row, -2] + repeats * units[row, -1]
             out.append(pa.array(w / UNIT, mask=new + repeats == 0))
         return pa.concat_arrays(out) if out else pa.array([], pa.float64())
-    return F.arrow_udf(weigh, T.DoubleType()).asNondeterministic()(text, stratum)
+    return F.arrow_udf(weigh, T.DoubleType()).asNondeterministic()(text, lang)
 
 
 def gumbel_key(weight: F.Column, doc_id: F.Column, seed: int = 0) -> F.Column:
@@ -185,12 +198,9 @@ def resample(docs: DataFrame, labels: DataFrame, work_dir: str, keep_docs: int |
     ``work_dir``, which must not exist.
     """
     labels = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
-    common = (docs.where("lang IS NOT NULL").groupBy("lang").count()
-              .orderBy(F.desc("count"), "lang").limit(STRATA - 1).collect())
-    strata = sorted(r["lang"] for r in common)
-    ratios = fit(docs, labels, strata, max_target_docs)
+    ratios = fit(docs, labels, max_target_docs)
     weighed = (docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
-                           log_weight(F.col("text"), _stratum(F.col("lang"), strata), ratios)
+                           log_weight(F.col("text"), F.col("lang"), ratios)
                            .alias("log_weight"))
                .withColumn("gumbel_key", gumbel_key(F.col("log_weight"), F.col("row.doc_id"), seed)))
     weighed.select("log_weight", F.col("gumbel_key").alias("value")).write.parquet(work_dir)
