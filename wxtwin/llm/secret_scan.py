@@ -8,7 +8,10 @@ alphabet.  Each candidate is tested for
 
 * even use of the alphabet (chi-squared),
 * the number of runs above and below the middle of the alphabet,
-* correlation of neighbouring characters.
+* correlation of neighbouring characters,
+* and in strings without a digit, how common their letters are in words.
+
+Strings without any letter are numbers or lines, and no candidates.
 
 A string that was not drawn at random fails.  Candidates of one encoding and
 similar length are judged together, since a longer string gives the tests more
@@ -32,12 +35,16 @@ KINDS = ("assign", "access", "hex", "random")
 DIGITS, UPPER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # Encoding, the strings that are in it, and its alphabet; the first match counts.
 ENCODINGS = (
+    ("letters", "^[a-z]+$", UPPER.lower()),
+    ("LETTERS", "^[A-Z]+$", UPPER),
+    ("Letters", "^[^0-9]+$", UPPER + UPPER.lower() + "+/"),
     ("hex", "^[0-9a-f]+$", DIGITS + "abcdef"),
     ("HEX", "^[0-9A-F]+$", DIGITS + "ABCDEF"),
     ("lower", "^[0-9a-z]+$", DIGITS + UPPER.lower()),
     ("upper", "^[0-9A-Z]+$", DIGITS + UPPER),
     ("base64", "", DIGITS + UPPER + UPPER.lower() + "+/"),
 )
+COMMON_FIRST = "etaoinsrhldcumfpgwybvkxjqz"     # letters by their frequency in words
 BINS_PER_UNIT = 50         # of the logarithm of a p-value
 
 
@@ -77,7 +84,7 @@ def _upper_tail(z: str) -> str:
 
 def tested(candidates: DataFrame) -> DataFrame:
     """Add to candidates (column ``s``) their ``encoding``, length ``n`` and
-    ``p``, the smallest p-value of the three tests times three."""
+    ``p``, the smallest p-value of the tests times their number."""
     encoding = " ".join(f"WHEN s RLIKE '{p}' THEN '{e}'" for e, p, _ in ENCODINGS)
     alphabet = " ".join(f"WHEN '{e}' THEN '{a}'" for e, _, a in ENCODINGS)
     return (candidates
@@ -85,8 +92,10 @@ def tested(candidates: DataFrame) -> DataFrame:
                         # "-" and "_" are the last two characters of one base64 alphabet.
                         "translate(s, '-_=', '+/') AS plain")
             .selectExpr("*", "length(plain) AS n", f"CASE encoding {alphabet} END AS alphabet")
-            .selectExpr("*", "length(alphabet) AS k", "transform(sequence(1, n), "
-                        "i -> locate(substring(plain, i, 1), alphabet) - 1) AS x")
+            .selectExpr("*", "length(alphabet) AS k",
+                        "transform(split(plain, ''), c -> locate(c, alphabet) - 1) AS x",
+                        "if(lower(encoding) = 'letters', split(translate(lower(plain), '+/', ''), ''), null)"
+                        " AS letters")
             .selectExpr("*", "aggregate(x, 0D, (a, v) -> a + v) / n AS mean",
                         "size(filter(x, v -> 2 * v >= k)) AS high")
             .selectExpr(
@@ -104,8 +113,12 @@ def tested(candidates: DataFrame) -> DataFrame:
                 # All characters on one side: no random string of this length.
                 "coalesce(2 * " + _upper_tail("try_divide(abs(runs - expected_runs), sqrt((expected_runs - 1)"
                                               " * (expected_runs - 2) / (n - 1)))") + ", 0D) AS p_runs",
-                f"coalesce(2 * {_upper_tail('try_divide(abs(near), spread) * sqrt(n)')}, 0D) AS p_serial")
-            .withColumn("p", F.least(F.lit(1.0), 3 * F.least("p_even", "p_runs", "p_serial")))
+                f"coalesce(2 * {_upper_tail('try_divide(abs(near), spread) * sqrt(n)')}, 0D) AS p_serial",
+                # Ranks of random letters have a mean of 13.5 and a variance of 56.25.
+                "if(letters IS NULL, null, " + _upper_tail(f"aggregate(letters, 0D, (a, c) -> a + 13.5D - locate(c, '{COMMON_FIRST}'))"
+                            " / sqrt(56.25D * size(letters))") + ") AS p_words")
+            .withColumn("p", F.least(F.lit(1.0), F.when(F.col("letters").isNull(), 3).otherwise(4)
+                                     * F.least("p_even", "p_runs", "p_serial", "p_words")))
             .select(*candidates.columns, "encoding", "n", "p"))
 
 
@@ -145,7 +158,7 @@ def find_secrets(docs: DataFrame, work_dir: str) -> DataFrame:
         F.filter(_matches(text, ASSIGN), lambda m: F.length(value(m["s"], ASSIGN, 1)) >= 6).alias("assign"),
         _matches(text, ACCESS).alias("access"), _matches(text, HEX).alias("hex"),
         F.filter(_matches(text, CANDIDATE),
-                 lambda m: m["s"].rlike("[0-9]") & m["s"].rlike("[A-Za-z]")).alias("candidates"),
+                 lambda m: m["s"].rlike("[A-Za-z]")).alias("candidates"),
     ).write.parquet(work_dir)
     found = docs.sparkSession.read.parquet(work_dir)
     candidates = found.select("doc_id", "text_hash", F.explode("candidates").alias("c"))
