@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxtwin.llm import (
-    byte_bpe, chat, jaccard, main_text, packing, quality_rules, records, resampling, secret_scan, topk,
+    alignment, byte_bpe, chat, divergence, jaccard, main_text, packing, quality_rules, records, repeats,
+    resampling, secret_scan, topk,
 )
 from wxtwin.llm.labelled_pages import labelled_pages
 from wxtwin.plans.common import job_dir
@@ -133,3 +134,23 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", *[number(i).alias(f"n_{k}") for i, k in enumerate(secret_scan.KINDS[:3])],
                         F.sha2(secret_scan.listed(base), 256).alias("base_sha256"),
                         secret_scan.listed(F.col("spans")).alias("spans"))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How a byte-level BPE and a sentencepiece model cut every document."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        pieces = f.read()
+    return alignment.token_alignment(_read(spark, tables_dir, "documents"), _vocabulary("byte_bpe_50k.json", tokenizer_dir),
+                                     pieces, job_dir(spark, "alignment"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the vocabularies of the sources of each language differ, and the
+    terms that each source overuses."""
+    return divergence.source_divergence(_read(spark, tables_dir, "documents"), job_dir(spark, "divergence"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without its passages of 400 bytes or more that occur
+    elsewhere too."""
+    return repeats.without_repeats(_read(spark, tables_dir, "documents"), job_dir(spark, "repeats"))
