@@ -31,6 +31,9 @@ ANCHOR_SHARES = (0.32, 0.64, 0.96, 1)
 # so many with one anchor.
 GROUP_BYTES = 1_000_000
 MAX_ANCHOR_BYTES = 4_000_000
+# Tasks that share the groups.  Searching takes long for the size of its input,
+# by which Spark would otherwise join tasks.
+MAX_TASKS = 20_000
 # Strings of one piece, and of a long text in one step.
 MAX_PIECE = 512
 STEP = 1 << 20
@@ -143,10 +146,11 @@ def repeated_spans(strings: DataFrame, length: int, work_dir: str,
                    .where("n > 1 or any_again"), "sizes")
     crowded = (F.col("size") > MAX_ANCHOR_BYTES) & F.lit(len(shares) > 1)
     total = sizes.where(~crowded).agg(F.sum("size")).first()[0] or 0
-    group = F.pmod(F.xxhash64("anchor"), F.lit(math.ceil(total / GROUP_BYTES) or 1))
+    n_groups = math.ceil(total / GROUP_BYTES) or 1
+    group = F.pmod(F.xxhash64("anchor"), F.lit(n_groups))
     found = whole.unionByName(
         different.join(sizes.where(~crowded), "anchor").select(group.alias("group"), "piece_id.*", "piece")
-        .groupBy("group").applyInArrow(_search(length), _SPANS))
+        .repartition(min(n_groups, MAX_TASKS), "group").groupBy("group").applyInArrow(_search(length), _SPANS))
     if sizes.where(crowded).limit(1).count():
         rest = different.join(sizes.where(crowded), "anchor").select(F.col("piece_id").alias("id"), F.col("piece").alias("data"))
         found = found.unionByName(repeated_spans(rest, length, f"{work_dir}/finer", shares[1:])
