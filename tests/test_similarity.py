@@ -1,4 +1,4 @@
-"""The grid-pruned twin search against a brute-force search, and the
+"""The cell-pruned twin search against a brute-force search, and the
 hand-worked cases of the matching rules."""
 
 from __future__ import annotations
@@ -60,15 +60,15 @@ def random_rows(rng, n, prefix, ids=None):
 
 @pytest.mark.parametrize("attrs", [None, ("avg_temp",), ("avg_wind_speed", "avg_wind_dir"),
                                    ("avg_temp", "avg_ceiling", "avg_visibility")])
-@pytest.mark.parametrize("rows_per_cell", [1, 3, 64])
-def test_grid_search_equals_brute_force(spark, attrs, rows_per_cell):
+@pytest.mark.parametrize("cell_rows", [2, 9, 256])
+def test_cell_search_equals_brute_force(spark, attrs, cell_rows):
     rng = random.Random(7)
     ids = [f"{i:06d}" for i in range(120)]
     o_rows = random_rows(rng, 80, "", ids[:80])
     t_rows = random_rows(rng, 100, "", ids[30:130] if len(ids) >= 130 else ids[20:120])
     t_rows += t_rows[:5]  # repeated target profiles
     got = (S.twin_matches(profiles(spark, o_rows), profiles(spark, t_rows), attrs, k=3,
-                          rows_per_cell=rows_per_cell, max_cells=4096)
+                          cell_rows=cell_rows)
            .collect())
     want = brute_force(o_rows, t_rows, S.chosen_attributes(attrs), k=3)
     got_by = {}
@@ -87,7 +87,7 @@ def test_approximate_search_is_within_factor(spark):
     o_rows = random_rows(rng, 60, "o")
     t_rows = random_rows(rng, 200, "t")
     got = S.weather_twins(profiles(spark, o_rows), profiles(spark, t_rows), None,
-                          epsilon=0.05, rows_per_cell=2).collect()
+                          epsilon=0.05, cell_rows=8).collect()
     want = brute_force(o_rows, t_rows, S.ATTRIBUTES)
     for r in got:
         if want[r.origin_id]:
@@ -176,3 +176,26 @@ def test_station_profiles_projection(spark):
         "year", "month", "station_id", "avg_temp"]
     with pytest.raises(ValueError):
         station_profiles(df, ("min_temp",))
+
+
+def test_groups_that_share_ids_have_bounds_of_their_own(spark):
+    rng = random.Random(31)
+    rows = [(m, i, *(rng.choice([0.0, rng.random() * 10 ** m]) for _ in S.DIMS)) for m in range(3) for i in range(90)]
+    points = spark.createDataFrame(rows, ["month", "_tid", *S.DIMS])
+    origins = points.withColumnRenamed("_tid", "_oid").withColumn("_sid", F.col("_oid"))
+    got = {}
+    for r in S.nearest(origins, points, ["month"], k=5, cell_rows=6).collect():
+        got.setdefault((r.month, r._oid), []).append((r.rank, r._tid))
+    for m, i, *x in rows:
+        near = sorted((math.dist(x, y), j) for n, j, *y in rows if n == m and j != i)[:5]
+        assert [j for _, j in sorted(got[m, i])] == [j for _, j in near]
+
+
+def test_pairs_within_a_distance(spark):
+    rng = random.Random(8)
+    rows = [(m, f"{i:03d}", *(float(rng.choice([0, 0, 1, rng.randint(0, 50)])) for _ in S.DIMS))
+            for m in range(2) for i in range(150)]
+    got = S.pairs_within(spark.createDataFrame(rows, ["month", "_tid", *S.DIMS]), ["month"], 20.0, cell_rows=10)
+    want = {(m, i, j): math.dist(x, y) for m, i, *x in rows for n, j, *y in rows
+            if m == n and i < j and math.dist(x, y) <= 20}
+    assert {(r.month, r.station_a, r.station_b): r.distance for r in got.collect()} == pytest.approx(want)

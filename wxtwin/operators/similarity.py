@@ -1,27 +1,18 @@
 """Weather-twin search: for each origin profile, the most similar target
 profiles by Euclidean distance over a chosen set of attributes.
 
-The search is exact without comparing every origin with every target.  It
-runs in three distributed steps, each an equi-join or an aggregation:
-
-1. **Grid.**  Per search group (for example one target month), approximate
-   quantiles of each active attribute cut the attribute space into at most
-   ``max_cells`` cells, each holding roughly ``rows_per_cell`` targets.
-   Every target gets its cell; every cell gets the tight bounding box of its
-   targets.
-2. **Bound.**  Each origin is joined with the targets of its own cell; the
-   k-th smallest distance there is an upper bound ``u`` on its answer.
-3. **Refine.**  Each origin lists the cells that overlap the box of
-   half-width ``u`` around it (a local explode, bounded by the grid size),
-   keeps those whose bounding box lies within ``u``, and is joined with the
-   targets of those cells only.  The best k of these are exact.
-
-With ``epsilon > 0`` step 3 only visits cells closer than ``u / (1 + eps)``,
-which guarantees a result within ``1 + eps`` of the exact distance.
-
-Nothing is collected to the Spark driver; the only broadcast tables are the
-per-group grid and the per-cell boxes, and both are broadcast only after a
-row count shows they are small, with a shuffle join otherwise.
+The search is exact without comparing every origin with every target:
+
+1. **Cells.**  The targets of each search group (for example one target month)
+   are cut into cells of nearby profiles (``wxtwin.operators.cells``).
+2. **Bound.**  The k-th smallest distance among the targets of an origin's own
+   cell bounds its answer; so does the far corner of any box with enough stations,
+   which serves origins whose cell has too few others.
+3. **Refine.**  Each origin meets the targets of the cells within that bound.
+
+With ``epsilon > 0`` step 3 only visits cells closer than the bound over
+``1 + epsilon``, which guarantees a result within that factor of the exact
+distance.
 """
 
 from __future__ import annotations
@@ -31,28 +22,14 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wxtwin.operators.joins import broadcast_if_small
+from wxtwin.operators.cells import CELL_ROWS, build_cells
+from wxtwin.operators.joins import BROADCAST_ROWS
 from wxtwin.sources.store import stored
 
 # Profile attributes a search may compare, in their canonical order.
 ATTRIBUTES = ("avg_temp", "avg_wind_speed", "avg_ceiling", "avg_wind_dir", "avg_visibility")
 DIMS = tuple(f"_d{j}" for j in range(len(ATTRIBUTES)))
 
-# Quantiles are computed at multiples of 1/QUANTILE_STEPS; the number of
-# cells per attribute is a divisor of it.
-QUANTILE_STEPS = 240
-CELL_COUNTS = tuple(d for d in range(1, QUANTILE_STEPS + 1) if QUANTILE_STEPS % d == 0)
-CELL_BASE = 256  # radix that packs per-attribute cell numbers into one id
-
-DEFAULT_ROWS_PER_CELL = 64
-# An attribute is cut into cells only if its standard deviation is at least
-# this share of the widest attribute's.
-SPLIT_SPREAD_RATIO = 0.1
-DEFAULT_MAX_CELLS = 4096
-# Largest table broadcast to every task by the search.
-BROADCAST_ROWS = 200_000
-
-
 def chosen_attributes(attributes=None) -> tuple[str, ...]:
     """Validate an attribute list; ``None`` means all five.  Repeats are
     ignored and an empty list is refused."""
@@ -93,173 +70,100 @@ def euclidean(left: str, right: str) -> Column:
     return F.sqrt(total)
 
 
-def _counted(df: DataFrame) -> DataFrame:
-    return broadcast_if_small(df, BROADCAST_ROWS)
-
-
-def _cell_of(cuts: Column, x: Column) -> Column:
-    return F.size(F.filter(cuts, lambda c: c <= x))
-
-
-def _grid(targets: DataFrame, group: list[str], rows_per_cell: int, max_cells: int) -> DataFrame:
-    """Per group: the cut points of every dimension."""
-    # one literal array, built by a single expression
-    fractions = F.expr("array(" + ", ".join(
-        f"{i / QUANTILE_STEPS!r}D" for i in range(1, QUANTILE_STEPS)) + ")")
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for d in DIMS:
-        aggs.append(F.percentile_approx(d, fractions, 10000).alias(f"_p{d}"))
-        aggs.append(F.coalesce(F.stddev_pop(d), F.lit(0.0)).alias(f"_s{d}"))
-    g = targets.groupBy(*group).agg(*aggs)
-    # Only attributes whose spread is comparable to the widest one are cut:
-    # distances are dominated by the wide ones, and cutting a narrow one
-    # would only multiply the cells each origin has to visit.
-    widest = F.greatest(*[F.col(f"_s{d}") for d in DIMS])
-    g = g.select(*group, "_n", *[F.col(f"_p{d}") for d in DIMS], *[
-        ((F.col(f"_s{d}") > 0) & (F.col(f"_s{d}") >= F.lit(SPLIT_SPREAD_RATIO) * widest))
-        .alias(f"_a{d}") for d in DIMS])
-    active = sum(F.col(f"_a{d}").cast("int") for d in DIMS)
-    per_dim = F.greatest(active, F.lit(1)).cast("double")
-    cap = F.least(
-        F.pow(F.col("_n") / F.lit(float(rows_per_cell)), F.lit(1.0) / per_dim),
-        F.pow(F.lit(float(max_cells)), F.lit(1.0) / per_dim),
-    )
-    counts = F.expr("array(" + ", ".join(str(c) for c in CELL_COUNTS) + ")")
-    q = F.array_max(F.filter(counts, lambda c: c <= F.greatest(cap, F.lit(1.0))))
-    g = g.select("*", q.alias("_q"))
-    cols = list(group)
-    for d in DIMS:
-        step = F.lit(QUANTILE_STEPS) / F.col("_q")
-        picked = F.filter(F.col(f"_p{d}"), lambda x, i: ((i + 1) % step) == 0)
-        cuts = F.when(F.col(f"_a{d}"), F.array_distinct(picked)).otherwise(
-            F.array().cast("array<double>"))
-        cols.append(cuts.alias(f"_cut{d}"))
-    return g.select(*cols)
-
-
-def _cell_id(cell_cols: list[Column]) -> Column:
-    total = F.lit(0).cast("long")
-    for j, c in enumerate(cell_cols):
-        total = total + c.cast("long") * F.lit(CELL_BASE ** j)
-    return total
-
-
-def _cap_duplicates(targets: DataFrame, group: list[str], k: int,
+def _cap_duplicates(targets: DataFrame, group: list[str], vector: tuple[str, ...], k: int,
                     payload: tuple[str, ...]) -> DataFrame:
     """Keep, of the targets that share one exact vector, the k + 1 lowest
     station ids (each at its lowest payload).
 
     Targets with the same vector are equally far from every origin, so
     ties go to the lowest ids and one more covers an origin's own station;
-    the rest can never be chosen.  This bounds how many targets any one
-    point of the space can hold, so a flood of identical profiles cannot
+    the rest can never be chosen.  So a flood of identical profiles cannot
     make one cell's comparisons quadratic.  The row-number filter is
     applied per partition before the shuffle as well.
     """
-    distinct = targets.groupBy(*group, *DIMS, "_tid").agg(
+    distinct = targets.groupBy(*group, *vector, "_tid").agg(
         *[F.min(F.struct(*payload))[p].alias(p) for p in payload]) if payload else \
-        targets.select(*group, *DIMS, "_tid").distinct()
-    w = Window.partitionBy(*group, *DIMS).orderBy("_tid")
+        targets.select(*group, *vector, "_tid").distinct()
+    w = Window.partitionBy(*group, *vector).orderBy("_tid")
     return (distinct.withColumn("_dup", F.row_number().over(w))
             .where(F.col("_dup") <= k + 1).drop("_dup"))
 
 
+def _best(pairs: DataFrame, key: list[str], k: int, payload: tuple[str, ...]) -> DataFrame:
+    """The k nearest stations of each origin, every station at its nearest row."""
+    if k == 1:
+        return (pairs.groupBy(*key).agg(F.min(F.struct("distance", "_tid", *payload)).alias("_b"))
+                .select(*key, F.lit(1).alias("rank"), "_b._tid", "_b.distance", *[f"_b.{p}" for p in payload]))
+    per_station = pairs.groupBy(*key, "_tid").agg(F.min(F.struct("distance", *payload)).alias("_b"))
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy("_b.distance", "_tid"))
+    return (per_station.withColumn("rank", rank).where(F.col("rank") <= k)
+            .select(*key, "rank", "_tid", "_b.distance", *[f"_b.{p}" for p in payload]))
+
+
 def nearest(origins: DataFrame, targets: DataFrame, group: list[str], k: int = 1,
-            epsilon: float = 0.0, payload: tuple[str, ...] = (),
-            rows_per_cell: int = DEFAULT_ROWS_PER_CELL,
-            max_cells: int = DEFAULT_MAX_CELLS) -> DataFrame:
+            epsilon: float = 0.0, payload: tuple[str, ...] = (), vector: tuple[str, ...] = DIMS,
+            distance: Column | None = None, cell_rows: int = CELL_ROWS) -> DataFrame:
     """Exact (or 1+epsilon approximate) k nearest targets of every origin.
 
-    ``origins`` has the ``group`` columns, ``_oid`` (a unique, deterministic
-    key), ``_sid`` (its station id) and the ``DIMS`` columns, none null.
+    ``origins`` has the ``group`` columns, ``_oid`` (a key that is unique within
+    its group), ``_sid`` (its station id) and the ``DIMS`` columns, none null.
     ``targets`` has the ``group`` columns, ``_tid`` (station id), ``DIMS``
     and the ``payload`` columns.  A target never matches an origin with the
     same station id; a station with several target rows counts at its
     smallest distance.  Ties go to the lower ``_tid``.
 
+    By default distances are Euclidean over ``DIMS``.  Otherwise ``distance`` is
+    computed from the columns ``vector`` of the origin and, prefixed ``_t``, of
+    the target.  These include ``DIMS``, over which the distance is never shorter,
+    and ``_spread``: over both points, the hypotenuse of the distance over ``DIMS``
+    and of the sum of their spreads is never shorter than ``distance``.
+
     Returns ``group``, ``_oid``, ``rank`` (1..k), ``_tid``, ``distance`` and
     the payload of the matched row, for origins that have a match.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    group = list(group)
-    targets = _cap_duplicates(targets, group, k, payload)
-    grid = stored(_grid(targets, group, rows_per_cell, max_cells))
-    grid_b = _counted(grid)
-    cut_cols = [f"_cut{d}" for d in DIMS]
-
-    tc = stored(targets.join(grid_b, group)
-          .withColumn("_cell", _cell_id([_cell_of(F.col(f"_cut{d}"), F.col(d)) for d in DIMS]))
-          .drop(*cut_cols))
-    boxes = stored(tc.groupBy(*group, "_cell").agg(
-        *[F.min(d).alias(f"_lo{d}") for d in DIMS],
-        *[F.max(d).alias(f"_hi{d}") for d in DIMS],
-    ))
-
-    oc = (origins.join(grid_b, group)
-          .withColumn("_home", _cell_id([_cell_of(F.col(f"_cut{d}"), F.col(d)) for d in DIMS]))
-          .drop(*cut_cols))
-
-    # Step 2: an upper bound from the targets of the origin's own cell.
-    t_home = tc.select(*[F.col(g).alias("_h" + g) for g in group],
-                       F.col("_cell").alias("_hcell"), "_tid",
-                       *[F.col(d).alias("_t" + d) for d in DIMS])
-    same_cell = F.col("_home") == F.col("_hcell")
-    for g in group:
-        same_cell = same_cell & (F.col(g) == F.col("_h" + g))
-    home = (oc.join(t_home, same_cell & (F.col("_tid") != F.col("_sid")), "left")
-            .withColumn("_dist", euclidean("", "_t")))
-    origin_cols = [*group, "_oid", "_sid", "_home", *DIMS]
-    if k == 1:
-        bounded = home.groupBy(*origin_cols).agg(F.min("_dist").alias("_u"))
+    group, distance = list(group), euclidean("", "_t") if distance is None else distance
+    targets = _cap_duplicates(targets, group, vector, k, payload)
+    if "_spread" not in vector:
+        origins, targets = (x.withColumn("_spread", F.lit(0.0)) for x in (origins, targets))
+    cells = build_cells(targets, group, DIMS, cell_rows)
+    key, others = [*group, "_oid"], F.col("_tid") != F.col("_sid")
+
+    def facing(columns: tuple[str, ...] = ()) -> DataFrame:
+        return cells.points.select(*group, "_cell", "_tid", *columns, *[F.col(c).alias("_t" + c) for c in vector])
+
+    if len(cells.levels) > 1:
+        origins = stored(cells.at_home(origins, k + 1))
+        home = origins.join(facing(), [*group, "_cell"]).where(others).select(*key, "_tid", distance.alias("distance"))
+        bound = _best(home, key, k, ()).where(F.col("rank") == k).select(*key, F.col("distance").alias("_bound"))
+        reach = F.least(F.col("_far"), F.col("_bound") / F.lit(1.0 + epsilon))
+        bounded = origins.join(bound, key, "left").withColumn("_reach", reach)
+        near = cells.within_reach(bounded.drop("_cell"))
+        # A shortened reach may miss the own cell, which holds the answer then.
+        origins = near.unionByName(bounded).distinct() if epsilon else near
     else:
-        per_station = home.groupBy(*origin_cols, "_tid").agg(F.min("_dist").alias("_dist"))
-        w = Window.partitionBy("_oid").orderBy("_dist", "_tid")
-        kth = (per_station.where(F.col("_tid").isNotNull())
-               .withColumn("_r", F.row_number().over(w))
-               .where(F.col("_r") == k).select("_oid", F.col("_dist").alias("_u")))
-        bounded = oc.select(*origin_cols).join(kth, "_oid", "left")
-
-    # Step 3: the cells within reach of the bound.
-    reach = F.col("_u") / F.lit(1.0 + epsilon)
-    near = bounded.join(grid_b, group)
-    for j, d in enumerate(DIMS):
-        cuts = F.col(f"_cut{d}")
-        lo = F.when(F.col("_u").isNull(), F.lit(0)).otherwise(_cell_of(cuts, F.col(d) - reach))
-        hi = F.when(F.col("_u").isNull(), F.size(cuts)).otherwise(_cell_of(cuts, F.col(d) + reach))
-        near = near.withColumn(f"_c{j}", F.explode(F.sequence(lo, hi)))
-    near = (near.withColumn("_cell", _cell_id([F.col(f"_c{j}") for j in range(len(DIMS))]))
-            .drop(*cut_cols, *[f"_c{j}" for j in range(len(DIMS))]))
-
-    gap = None
-    for d in DIMS:
-        g = F.greatest(F.lit(0.0), F.col(f"_lo{d}") - F.col(d), F.col(d) - F.col(f"_hi{d}"))
-        gap = g * g if gap is None else gap + g * g
-    cells = (near.join(_counted(boxes), [*group, "_cell"])
-             .where(F.col("_u").isNull() | (F.col("_cell") == F.col("_home"))
-                    | (F.sqrt(gap) <= reach))
-             .select(*group, "_oid", "_sid", "_cell", *DIMS))
-
-    t_cell = tc.select(*group, "_cell", "_tid", *payload,
-                       *[F.col(d).alias("_t" + d) for d in DIMS])
-    pairs = (cells.join(t_cell, [*group, "_cell"])
-             .where(F.col("_tid") != F.col("_sid"))
-             .withColumn("distance", euclidean("", "_t")))
+        origins = origins.withColumn("_cell", F.lit(0).cast("long"))
+    pairs = origins.join(facing(payload), [*group, "_cell"]).where(others).withColumn("distance", distance)
+    return _best(pairs, key, k, payload)
 
-    if k == 1:
-        best = pairs.groupBy(*group, "_oid").agg(
-            F.min(F.struct("distance", "_tid", *payload)).alias("_best"))
-        return best.select(*group, "_oid", F.lit(1).alias("rank"),
-                           "_best._tid", "_best.distance",
-                           *[F.col(f"_best.{p}").alias(p) for p in payload])
-
-    per_station = pairs.groupBy(*group, "_oid", "_tid").agg(
-        F.min(F.struct("distance", *payload)).alias("_best"))
-    w = Window.partitionBy(*group, "_oid").orderBy("_best.distance", "_tid")
-    return (per_station.withColumn("rank", F.row_number().over(w))
-            .where(F.col("rank") <= k)
-            .select(*group, "_oid", "rank", "_tid", "_best.distance",
-                    *[F.col(f"_best.{p}").alias(p) for p in payload]))
+
+def pairs_within(points: DataFrame, group: list[str], max_distance: float, cell_rows: int = CELL_ROWS) -> DataFrame:
+    """Every unordered pair of stations of one group whose points lie at most
+    ``max_distance`` apart: ``group``, ``station_a`` (the lower id), ``station_b``
+    and ``distance``.
+
+    ``points`` has the ``group`` columns, ``_tid`` and the ``DIMS`` columns, one row
+    per station and group.  Each point meets only the cells within the distance,
+    so the work follows the number of pairs found rather than of all pairs.
+    """
+    cells = build_cells(points.withColumn("_spread", F.lit(0.0)), list(group), DIMS, cell_rows)
+    here = cells.within_reach(cells.points.drop("_cell", "_parent").withColumn("_reach", F.lit(float(max_distance))))
+    there = cells.points.select(*group, "_cell", F.col("_tid").alias("station_b"), *[F.col(d).alias("_t" + d) for d in DIMS])
+    return (here.withColumnRenamed("_tid", "station_a").join(there, [*group, "_cell"])
+            .where(F.col("station_a") < F.col("station_b"))
+            .select(*group, "station_a", "station_b", euclidean("", "_t").alias("distance"))
+            .where(F.col("distance") <= max_distance))
 
 
 USE = tuple(f"use_{a}" for a in ATTRIBUTES)

@@ -29,9 +29,11 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """``df`` computed once and read from the shared folder from then on."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint()
+    """``df`` computed once, written to the shared folder and read from there
+    from then on.  (``checkpoint()`` would compute it twice.)"""
+    path = f"{shared_dir(df.sparkSession).rstrip('/')}/wxtwin/stored-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def clustered(df: DataFrame, *columns: str) -> DataFrame:
