@@ -18,10 +18,10 @@ from wxtwin.plans.monthly import summarize_lines
 from wxtwin.sources.archives import split_lines
 
 
-def read_directly(tables_dir):
+def read_directly(tables_dir, table="year_archives"):
     """Lines and entry facts of every archive, with the standard library."""
     lines, entries = [], []
-    arch = pd.read_parquet(f"{tables_dir}/year_archives.parquet")
+    arch = pd.read_parquet(f"{tables_dir}/{table}.parquet")
     for path, content in zip(arch.path, arch.content):
         zf = zipfile.ZipFile(io.BytesIO(content))
         for info in zf.infolist():
@@ -64,6 +64,25 @@ def test_summary_from_archives(spark, data_root):
     assert got
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_summary_of_all_sources(spark, data_root, scale):
+    d = f"{data_root}/{scale}"
+    files = {}
+    for table in ("year_archives", "reissued_archives"):
+        times = pd.read_parquet(f"{d}/{table}.parquet", columns=["path", "modification_time"])
+        times = dict(zip(times.path, times.modification_time))
+        for path, member, _, _, value in read_directly(d, table)[0]:
+            files.setdefault(member, {}).setdefault((times[path], path, table), []).append(value)
+    values = [v for versions in files.values() for v in versions[max(versions)]]
+    delivered = pd.read_parquet(f"{d}/surface_lines.parquet").sort_values("landed_at")
+    delivered = delivered.drop_duplicates(["member", "line_no"], keep="last")
+    values += delivered[~delivered.member.isin(files.keys())].value.tolist()
+    raw = spark.createDataFrame([(v,) for v in values], "value string")
+    want = [tuple(r[c] for c in SUMMARY_COLUMNS) for r in summarize_lines(raw, on_malformed="drop").collect()]
+    got = [tuple(r[c] for c in SUMMARY_COLUMNS) for r in archives.all_sources_summary(spark, d).collect()]
+    assert_same_rows(got, want)
+
+
 def test_reload_replaces_all_lines_of_an_archive(spark, scratch):
     """Archives made up for the test: damaged first, then repaired, then with
     fewer members."""

@@ -78,6 +78,10 @@ CASES = {
     "snapshot_month_load": (exports.snapshot_month_load, exports.SNAPSHOT_MONTH_LOAD_SQL),
     "station_popup_report": (exports.station_popup_report, exports.STATION_POPUP_REPORT_SQL),
     "legacy_results_export": (exports.legacy_results_export, exports.LEGACY_RESULTS_EXPORT_SQL),
+    "year_round_twins": (twins.year_round_twins, twins.YEAR_ROUND_TWINS_SQL),
+    "similar_weather_pairs": (twins.similar_weather_pairs, twins.SIMILAR_WEATHER_PAIRS_SQL),
+    "map_zoom_tiles": (exports.map_zoom_tiles, exports.MAP_ZOOM_TILES_SQL),
+    "additional_data_decode": (climate.additional_data_decode, climate.ADDITIONAL_DATA_DECODE_SQL),
     "twin_request_popularity": (requests.twin_request_popularity,
                                 requests.TWIN_REQUEST_POPULARITY_SQL),
 }

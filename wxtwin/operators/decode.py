@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wxtwin.functions import parse as P
-from wxtwin.functions.layout import BAD_CODES, FIELDS, MEASURE_CODES
+from wxtwin.functions.layout import BAD_CODES, FIELDS, FULL_LENGTH, MEASURE_CODES
 
 # Columns that identify where a line came from, carried when present.
 PROVENANCE = ("member", "line_no", "landed_at")
@@ -122,3 +122,45 @@ def measure_states(raw: DataFrame, bad_codes: tuple[str, ...] = BAD_CODES) -> Da
         F.substring(v, 20, 2).cast("int").alias("month"),
         F.inline(states),
     )
+
+
+# Groups of the additional data: name and length of the content that follows it.
+GROUPS = {"AA[1-4]": 8, "GF1": 23, "MA1": 12, "MW[1-7]": 3}
+# Per value: group, first position in its content, length, missing value, position
+# of the quality code, type, and the unit's divisor.
+GROUP_VALUES = {
+    "precip_hours": ("AA1", 1, 2, "99", 8, "int", 1),
+    "precip_mm": ("AA1", 3, 4, "9999", 8, "double", 10),
+    "cloud_cover": ("GF1", 1, 2, "99", 5, "int", 1),
+    "cloud_base": ("GF1", 12, 5, "99999", 17, "int", 1),
+    "altimeter_hpa": ("MA1", 1, 5, "99999", 6, "double", 10),
+    "pressure_hpa": ("MA1", 7, 5, "99999", 12, "double", 10),
+    "weather_code": ("MW1", 1, 2, None, 3, "string", 1),
+}
+
+
+def decode_additional(raw: DataFrame, bad_codes: tuple[str, ...] = BAD_CODES) -> DataFrame:
+    """Precipitation, cloud, pressure and present weather from the groups that
+    directly follow the ``ADD`` mark of complete lines; lines without any group
+    are left out.
+
+    Reading stops at the first text that is no whole group, such as remarks.  Of
+    groups with one name the first counts.  A value is null if its group is
+    absent, if it is missing or not all digits, or if its quality code is bad.
+    """
+    v = F.col("value")
+    group = "(?:" + "|".join(f"{name}.{{{length}}}" for name, length in GROUPS.items()) + ")"
+    tail = F.regexp_extract(F.substring(v, FULL_LENGTH + 1, 1 << 30), f"(?s)^ADD({group}++)", 1)
+    complete = raw.where(P.full_record_ok(v)).select(
+        *_provenance(raw), P.text_or_null(v, "station_id").alias("station_id"), P.obs_timestamp(v).alias("obs_ts"),
+        F.regexp_extract_all(tail, F.lit(f"(?s){group}"), 0).alias("groups"))
+
+    def value(name: str, at: int, length: int, missing: str | None, code: int, kind: str, unit: int) -> Column:
+        content = F.substring(F.get(F.filter("groups", lambda g: g.startswith(name)), F.lit(0)), 4, 1 << 30)
+        text = F.substring(content, at, length)
+        good = text.rlike("^[0-9]+$") & ~F.substring(content, code, 1).isin(*bad_codes)
+        text = F.when(good & (text != missing) if missing else good, text)
+        return (text.cast(kind) / unit if unit > 1 else text.cast(kind))
+
+    return complete.where(F.size("groups") > 0).select(
+        *_provenance(raw), "station_id", "obs_ts", *[value(*spec).alias(c) for c, spec in GROUP_VALUES.items()])

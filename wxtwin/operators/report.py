@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -87,3 +89,30 @@ def station_points(profiles: DataFrame, limit: int | None = 1001) -> DataFrame:
                             (F.col("avg_lon") / 1000).alias("lon_deg"))
     ordered = points.orderBy("station_id", "lat_deg", "lon_deg")
     return ordered.limit(limit) if limit is not None else ordered
+
+
+# Web map tiles cover the globe between these latitudes.
+TILE_MAX_LATITUDE = 85.0511
+MAX_ZOOM = 18
+
+
+def zoom_tiles(summary: DataFrame, max_zoom: int = MAX_ZOOM) -> DataFrame:
+    """Every month's stations by web map tile, for each zoom level from 0: their
+    number, mean position and mean temperature, and the id of a lone station.
+    Tiles count from the west and the north; no station is left out."""
+    n = F.pow(F.lit(2.0), F.col("zoom"))
+    lat = F.radians(F.greatest(F.least("lat", F.lit(TILE_MAX_LATITUDE)), F.lit(-TILE_MAX_LATITUDE)))
+    x = n * (F.col("lon") + 180) / 360
+    y = n * (1 - F.log(F.tan(lat) + 1 / F.cos(lat)) / math.pi) / 2
+
+    def tile(place: Column) -> Column:
+        return F.greatest(F.least(F.floor(place), n - 1), F.lit(0)).cast("int")
+
+    placed = summary.select("year", "month", "station_id", "avg_temp", (F.col("avg_lat") / 1000).alias("lat"),
+                            (F.col("avg_lon") / 1000).alias("lon"),
+                            F.explode(F.sequence(F.lit(0), F.lit(max_zoom))).alias("zoom"))
+    stations = F.count(F.lit(1))
+    return (placed.select("*", tile(x).alias("tile_x"), tile(y).alias("tile_y"))
+            .groupBy("year", "month", "zoom", "tile_x", "tile_y")
+            .agg(stations.alias("n_stations"), F.avg("lat").alias("lat_deg"), F.avg("lon").alias("lon_deg"),
+                 F.avg("avg_temp").alias("avg_temp"), F.when(stations == 1, F.min("station_id")).alias("station_id")))

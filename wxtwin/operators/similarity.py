@@ -288,3 +288,67 @@ def pair_distances(origins: DataFrame, targets: DataFrame, attributes=None,
         t = F.broadcast(t)
     joined = o.join(t, "_salt").where(F.col("origin_id") != F.col("match_id"))
     return joined.select("origin_id", "match_id", euclidean("", "_t").alias("distance"))
+
+
+def year_profiles(summary: DataFrame, attributes=None) -> DataFrame:
+    """``station_id`` and ``months``: one value per calendar month and attribute,
+    the mean over the years (the circular mean for directions), for stations that
+    lack none."""
+    attrs = chosen_attributes(attributes)
+    means = [F.atan2(F.sum(F.sin(a)), F.sum(F.cos(a))) if a == "avg_wind_dir" else F.avg(a) for a in attrs]
+    by_month = summary.groupBy("station_id", "month").agg(F.array(*means).alias("values"))
+    months = F.array_sort(F.collect_list(F.struct("month", "values")))
+
+    def of(i: int) -> Column:
+        return F.transform("_m", lambda m: m["values"][i])
+
+    # The twelve values of an attribute stand together.
+    values = F.flatten(F.array(*[of(i) for i in range(len(attrs))]))
+    return (by_month.groupBy("station_id").agg(months.alias("_m")).select("station_id", values.alias("months"))
+            .where((F.size("months") == 12 * len(attrs)) & ~F.exists("months", lambda x: x.isNull())))
+
+
+def year_round_twins(profiles: DataFrame, attributes=None) -> DataFrame:
+    """Every station of ``year_profiles`` with the other one whose whole year is
+    most similar: ``station_id``, ``match_id`` and ``distance``.
+
+    The search runs over the five yearly means.  Times the root of twelve, they are
+    never farther apart than the months are, and the deviations of the months from
+    them bound by how much.
+    """
+    attrs = chosen_attributes(attributes)
+
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda s, x: s + x)
+
+    def squares(values: Column, centre: Column) -> Column:
+        return total(F.transform(values, lambda x: (x - centre) * (x - centre)))
+
+    profiles = stored(profiles)
+    dims, deviation = [], F.lit(0.0)
+    for a, d in zip(ATTRIBUTES, DIMS):
+        if a in attrs:
+            values = F.slice("months", 12 * attrs.index(a) + 1, 12)
+            mean = total(values) / 12
+            dims.append((mean * math.sqrt(12)).alias(d))
+            deviation = deviation + squares(values, mean)
+        else:
+            dims.append(F.lit(0.0).alias(d))
+    points = stored(profiles.select(F.col("station_id").alias("_tid"), *dims, F.sqrt(deviation).alias("_spread"), "months",
+                                    F.lit(0).alias("_grp")))
+    distance = F.sqrt(total(F.zip_with("months", "_tmonths", lambda x, y: (x - y) * (x - y))))
+    found = nearest(points.withColumnRenamed("_tid", "_oid").withColumn("_sid", F.col("_oid")), points, ["_grp"],
+                    vector=(*DIMS, "_spread", "months"), distance=distance)
+    return (profiles.select("station_id").join(found.withColumnRenamed("_oid", "station_id"), "station_id", "left")
+            .select("station_id", F.col("_tid").alias("match_id"), "distance"))
+
+
+def similar_pairs(summary: DataFrame, max_distance: float, attributes=None) -> DataFrame:
+    """Pairs of stations whose weather of a month lies within ``max_distance``,
+    and the number of months in which each pair does."""
+    attrs = chosen_attributes(attributes)
+    month = ["year", "month"]
+    points = summary.where(has_all(attrs)).select(*month, F.col("station_id").alias("_tid"), *vector(attrs))
+    found = pairs_within(points, month, max_distance)
+    times = F.count(F.lit(1)).over(Window.partitionBy("station_a", "station_b"))
+    return found.withColumn("n_months", times)

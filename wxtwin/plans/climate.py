@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wxtwin.functions.parse import is_usable
 from wxtwin.operators import climate as C
-from wxtwin.operators.decode import decode_full_records
+from wxtwin.operators.decode import GROUP_VALUES, GROUPS, decode_additional, decode_full_records
 from wxtwin.plans.common import observations, raw_lines, summary
 from wxtwin.plans.lines import DECODED_LINES_SQL
 from wxtwin.plans.monthly import FULL_RECORDS_SQL, SUMMARY_STATS_SQL, TIMED_LINES_SQL
@@ -68,6 +68,12 @@ def monthly_precipitation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.precipitation(usable)
 
 
+def additional_data_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precipitation, cloud, pressure and present weather of every complete line
+    that reports any of them in its additional data."""
+    return decode_additional(raw_lines(spark, tables_dir))
+
+
 def neighbour_temperature_check(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Each station-month's mean temperature beside that of the ``k`` nearest
     stations, to find wrong positions and faulty sensors."""
@@ -275,3 +281,22 @@ SELECT year, month, station_id, avg_temp, coalesce(n_neighbours, 0) AS n_neighbo
        neighbour_temp, avg_temp - neighbour_temp AS difference
 FROM s LEFT JOIN g USING (year, month, station_id)
 """
+
+_GROUP_SQL = "(?:" + "|".join(f"{name}.{{{length}}}" for name, length in GROUPS.items()) + ")"
+
+
+def _group_value_sql(name, at, length, missing, code, kind, unit) -> str:
+    content = f"substring(list_filter(groups, lambda g: starts_with(g, '{name}'))[1], 4)"
+    text = f"substring({content}, {at}, {length})"
+    good = f"regexp_full_match({text}, '[0-9]+') AND substring({content}, {code}, 1) NOT IN ('3', '7')"
+    value = {"int": f"CAST({text} AS INT)", "double": f"CAST({text} AS DOUBLE) / {unit}", "string": text}[kind]
+    return f"CASE WHEN {good} AND {text} <> '{missing or ''}' THEN {value} END"
+
+
+ADDITIONAL_DATA_DECODE_SQL = FULL_RECORDS_SQL + f""",
+tails AS (SELECT *, regexp_extract(substring(value, 106), '(?s)^ADD({_GROUP_SQL}+)', 1) AS tail FROM full_records),
+found AS (SELECT *, regexp_extract_all(tail, '(?s){_GROUP_SQL}') AS groups FROM tails WHERE tail <> '')
+SELECT member, line_no, landed_at, station_id, obs_ts,
+  {', '.join(f"{_group_value_sql(*spec)} AS {name}" for name, spec in GROUP_VALUES.items())}
+FROM found
+"""

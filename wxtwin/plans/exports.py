@@ -54,6 +54,11 @@ SNAPSHOT_LOAD_COLUMNS = ("year", "month") + SN.PROFILE_COLUMNS
 DOC_PATH = r"(?:^|/)([0-9]+)/([0-9]+)-([0-9]+)\.json$"
 
 
+def map_zoom_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every month's stations grouped by map tile, for each zoom level of the map."""
+    return R.zoom_tiles(summary(spark, tables_dir))
+
+
 def _element_schema(fields) -> T.StructType:
     return T.StructType([
         T.StructField(k, T.StringType() if c == "station_id" else T.DoubleType())
@@ -326,3 +331,17 @@ SELECT year, month,
          AS mad_wind_dir
 FROM j GROUP BY year, month
 """
+
+MAP_ZOOM_TILES_SQL = SUMMARY_STATS_SQL + f""",
+placed AS (
+  SELECT year, month, station_id, avg_temp, avg_lat / 1000 AS lat, avg_lon / 1000 AS lon, zoom, power(2, zoom) AS n,
+    radians(greatest(least(avg_lat / 1000, {R.TILE_MAX_LATITUDE}), -{R.TILE_MAX_LATITUDE})) AS phi
+  FROM summary, range(0, {R.MAX_ZOOM + 1}) AS z(zoom)
+)
+SELECT year, month, zoom,
+  CAST(greatest(least(floor(n * (lon + 180) / 360), n - 1), 0) AS INT) AS tile_x,
+  CAST(greatest(least(floor(n * (1 - ln(tan(phi) + 1 / cos(phi)) / pi()) / 2), n - 1), 0) AS INT) AS tile_y,
+  count(*) AS n_stations, avg(lat) AS lat_deg, avg(lon) AS lon_deg, avg(avg_temp) AS avg_temp,
+  CASE WHEN count(*) = 1 THEN min(station_id) END AS station_id
+FROM placed GROUP BY ALL
+"""

@@ -242,6 +242,20 @@ def approx_weather_twins(spark: SparkSession, tables_dir: str, origin=DEFAULT_OR
     return r.select("origin_id", "match_id", "distance")
 
 
+def year_round_twins(spark: SparkSession, tables_dir: str, attributes=None) -> DataFrame:
+    """For each station with a value for every calendar month, the station whose
+    weather is most similar all year round."""
+    attrs = S.chosen_attributes(attributes)
+    return S.year_round_twins(S.year_profiles(summary(spark, tables_dir), attrs), attrs)
+
+
+def similar_weather_pairs(spark: SparkSession, tables_dir: str, max_distance: float = 250.0,
+                          attributes=None) -> DataFrame:
+    """All pairs of stations with nearly the same weather in a month, for every
+    month, and in how many months each pair is so."""
+    return S.similar_pairs(summary(spark, tables_dir), max_distance, attributes)
+
+
 # ---------------------------------------------------------------------------
 # Checking SQL: the same searches stated as a brute-force comparison of
 # every pair, for checking the grid search on small tables.
@@ -475,3 +489,26 @@ FROM o LEFT JOIN best b ON b.rk = o.station_id AND b.r = 1
 
 
 STANDARDIZED_WEATHER_TWINS_SQL = _standardized_sql()
+
+YEAR_ROUND_TWINS_SQL = SUMMARY_STATS_SQL + f""",
+m AS (SELECT station_id, month, {', '.join(
+    f"atan2(sum(sin({a})), sum(cos({a}))) AS {a}" if a == "avg_wind_dir" else f"avg({a}) AS {a}" for a in S.ATTRIBUTES)}
+      FROM summary GROUP BY station_id, month),
+full_year AS (SELECT station_id FROM m WHERE {' AND '.join(f"{a} IS NOT NULL" for a in S.ATTRIBUTES)}
+              GROUP BY station_id HAVING count(*) = 12),
+p AS (SELECT m.* FROM m JOIN full_year USING (station_id)),
+d AS (SELECT o.station_id, t.station_id AS match_id, sqrt(sum({' + '.join(f"power(o.{a} - t.{a}, 2)" for a in S.ATTRIBUTES)}))
+             AS distance
+      FROM p o JOIN p t ON o.month = t.month AND o.station_id <> t.station_id GROUP BY ALL),
+best AS (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY distance, match_id) AS r FROM d)
+SELECT station_id, match_id, distance
+FROM full_year LEFT JOIN (SELECT * FROM best WHERE r = 1) USING (station_id)
+"""
+
+SIMILAR_WEATHER_PAIRS_SQL = SUMMARY_STATS_SQL + f""",
+pairs AS (
+  SELECT o.year, o.month, o.station_id AS station_a, t.station_id AS station_b, {_distance(S.ATTRIBUTES)} AS distance
+  FROM summary o JOIN summary t ON o.year = t.year AND o.month = t.month AND o.station_id < t.station_id
+)
+SELECT *, count(*) OVER (PARTITION BY station_a, station_b) AS n_months FROM pairs WHERE distance <= 250
+"""

@@ -32,7 +32,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ENTRY_SCHEMA = ("path string, entry string, stored_bytes bigint, kind string, "
                 "zip_ok boolean, data binary")
-MEMBER_SCHEMA = ("path string, member string, line_no int, value string, "
+MEMBER_SCHEMA = ("path string, member string, kind string, line_no int, value string, "
                  "is_status boolean, readable boolean, n_lines bigint")
 
 LINE_BATCH = 20_000
@@ -99,16 +99,16 @@ def split_lines(text: str) -> list[str]:
 
 
 def _members(batches):
-    cols = ["path", "member", "line_no", "value", "is_status", "readable", "n_lines"]
+    cols = ["path", "member", "kind", "line_no", "value", "is_status", "readable", "n_lines"]
     for pdf in batches:
-        for path, member, ok, data in zip(pdf["path"], pdf["entry"], pdf["zip_ok"], pdf["data"]):
+        for path, member, kind, ok, data in zip(*(pdf[c] for c in ("path", "entry", "kind", "zip_ok", "data"))):
             lines = None
             if ok and data is not None:
                 try:
                     lines = split_lines(gzip.decompress(data).decode("utf-8", errors="replace"))
                 except (OSError, EOFError, zlib.error):
                     lines = None
-            status = (path, member, None, None, True, lines is not None,
+            status = (path, member, kind, None, None, True, lines is not None,
                       len(lines) if lines is not None else None)
             yield pd.DataFrame([status], columns=cols)
             if not lines:
@@ -116,46 +116,39 @@ def _members(batches):
             for start in range(0, len(lines), LINE_BATCH):
                 chunk = lines[start:start + LINE_BATCH]
                 yield pd.DataFrame({
-                    "path": path, "member": member,
+                    "path": path, "member": member, "kind": kind,
                     "line_no": range(start + 1, start + 1 + len(chunk)), "value": chunk,
                     "is_status": False, "readable": None, "n_lines": None,
                 }, columns=cols)
 
 
 def expand_members(entries: DataFrame) -> DataFrame:
-    """Lines of every gzip member plus one status row per member telling
+    """Lines of every gzip member plus one status row per entry telling
     whether it decompressed and how many lines it holds."""
-    gz = entries.where(F.col("kind") == "gzip")
-    spread = gz.repartition(F.xxhash64("path", "entry"))
-    return spread.select("path", "entry", "zip_ok", "data").mapInPandas(_members, MEMBER_SCHEMA)
+    spread = entries.repartition(F.xxhash64("path", "entry"))
+    return spread.select("path", "entry", "kind", "zip_ok", "data").mapInPandas(_members, MEMBER_SCHEMA)
 
 
 def member_year(member) -> F.Column:
     return F.substring_index(member, "/", 1).try_cast("int")
 
 
-def archive_lines(expanded: DataFrame) -> DataFrame:
-    """The raw line table of the archives: path, member, year, line_no,
-    value."""
-    return (expanded.where(~F.col("is_status"))
-            .select("path", "member", member_year(F.col("member")).alias("year"),
-                    "line_no", "value"))
-
-
-def unreadable_entries(entries: DataFrame, expanded: DataFrame) -> DataFrame:
-    """Entries that give no lines because they are not gzip members, are
-    folders, or fail to decompress, with the reason."""
-    foreign = entries.where(F.col("kind") != "gzip").select(
-        "path", "entry", F.col("kind").alias("reason"))
-    damaged = (expanded.where(F.col("is_status") & ~F.col("readable"))
-               .select("path", F.col("member").alias("entry"), F.lit("damaged").alias("reason")))
-    return foreign.unionByName(damaged)
+def lines_and_skipped(expanded: DataFrame) -> DataFrame:
+    """The lines of all members (``table`` is ``lines``: member, year, line_no,
+    value) and the entries that give none because they are not gzip members, are
+    folders or fail to decompress (``skipped``: entry and reason)."""
+    status, member = F.col("is_status"), F.col("member")
+    reason = F.when(F.col("kind") == "gzip", "damaged").otherwise(F.col("kind"))
+    return expanded.where(~status | ~F.col("readable")).select(
+        F.when(status, "skipped").otherwise("lines").alias("table"), "path",
+        F.when(~status, member).alias("member"), F.when(~status, member_year(member)).alias("year"),
+        "line_no", "value", F.when(status, member).alias("entry"), F.when(status, reason).alias("reason"))
 
 
 def inventory(entries: DataFrame, expanded: DataFrame) -> DataFrame:
     """Every entry with its compressed size, kind, readability and line
     count."""
-    status = expanded.where(F.col("is_status")).select(
+    status = expanded.where(F.col("is_status") & (F.col("kind") == "gzip")).select(
         "path", F.col("member").alias("entry"), "readable", "n_lines")
     return (entries.select("path", "entry", "stored_bytes", "kind")
             .join(status, ["path", "entry"], "left")

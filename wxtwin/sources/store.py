@@ -63,13 +63,20 @@ def replace_partitions(df: DataFrame, path: str, columns: tuple[str, ...], scope
     new = df.select(*columns).distinct()
     old = spark.read.schema(df.schema).parquet(path) if path_exists(spark, path) else df.limit(0)
     stale = (old.select(*columns).distinct().join(scope, scope.columns, "left_semi")
-             .join(new, list(columns), "left_anti").collect())
+             .join(new, list(columns), "left_anti"))
+    stale = stored(stale)
     (clustered(df, *columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*columns).parquet(path))
-    escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
-    for row in stale:
-        folder = "/".join(f"{c}={escape(str(row[c]))}" for c in columns)
-        df.limit(0).drop(*columns).write.mode("overwrite").parquet(f"{path}/{folder}")
+    empty_partitions(df, path, columns, stale)
+
+
+def empty_partitions(df: DataFrame, path: str, columns: tuple[str, ...], stale: DataFrame) -> None:
+    """Empty the partitions listed in ``stale`` of a table stored like ``df``."""
+    names = df.sparkSession.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    for row in stale.select(*columns).toLocalIterator():
+        folder = "/".join(f"{c}={names.DEFAULT_PARTITION_NAME() if row[c] is None else names.escapePathName(str(row[c]))}"
+                          for c in columns)
+        df.sparkSession.createDataFrame([], df.drop(*columns).schema).write.mode("overwrite").parquet(f"{path}/{folder}")
 
 
 def read_back(spark: SparkSession, path: str, columns: tuple[str, ...]) -> DataFrame:
