@@ -146,3 +146,11 @@ def test_moving_gate_on_variance(spark):
     stats = spark.createDataFrame([("A", 89999.0, 0.0), ("B", 90000.0, 0.0)],
                                   "station_id string, var_lat double, var_lon double")
     assert [r.station_id for r in A.filter_stationary(stats).collect()] == ["A"]
+
+
+def test_select_measure(spark):
+    from wxtwin.operators.decode import select_measure
+    obs = spark.createDataFrame([(2015, 5, "A", 1.5, 3), (2015, 5, "A", None, 4)],
+                                "year int, month int, station_id string, temp double, wind_speed int")
+    assert [tuple(r) for r in select_measure(obs, "temp").collect()] == [(2015, 5, "A", 1.5)]
+    assert select_measure(obs, "wind_speed", ("station_id",)).columns == ["station_id", "wind_speed"]

@@ -120,8 +120,8 @@ def test_archive_expansion(spark):
     archives = spark.createDataFrame([("/x/2014.zip", content)], "path string, content binary")
     entries = Z.archive_entries(archives).persist()
     expanded = Z.expand_members(entries).persist()
-    lines = sorted((r.member, r.line_no, r.value, r.year)
-                   for r in Z.archive_lines(expanded).collect())
+    rows = Z.lines_and_skipped(expanded).collect()
+    lines = sorted((r.member, r.line_no, r.value, r.year) for r in rows if r.table == "lines")
     assert lines == [("2014/a.gz", 1, "a", 2014), ("2014/a.gz", 2, "b", 2014),
                      ("2014/a.gz", 3, "c", 2014)]
     inv = {r.entry: r for r in Z.inventory(entries, expanded).collect()}
@@ -129,8 +129,8 @@ def test_archive_expansion(spark):
     assert inv["2014/empty.gz"].readable and inv["2014/empty.gz"].n_lines == 0
     assert inv["2014/bad.gz"].readable is False and inv["2014/bad.gz"].n_lines is None
     assert inv["2014/note.txt"].kind == "other"
-    skipped = {r.entry for r in Z.unreadable_entries(entries, expanded).collect()}
-    assert skipped == {"2014/", "2014/bad.gz", "2014/note.txt"}
+    skipped = {r.entry: r.reason for r in rows if r.table == "skipped"}
+    assert skipped == {"2014/": "folder", "2014/bad.gz": "damaged", "2014/note.txt": "other"}
 
 
 def test_split_lines():

@@ -15,6 +15,7 @@ from wxtwin.functions.geo import great_circle_km
 from wxtwin.functions.layout import BAD_CODES
 from wxtwin.functions.times import minutes_between
 from wxtwin.operators.joins import broadcast_if_small
+from wxtwin.operators.decode import select_measure
 from wxtwin.operators.similarity import DIMS, nearest
 from wxtwin.sources.store import stored
 
@@ -235,8 +236,8 @@ def outlier_readings(obs: DataFrame, min_readings: int = 30, z_limit: float = 4.
 
 def hourly_temperature_profile(obs: DataFrame) -> DataFrame:
     """Mean temperature per station, calendar month and hour of day."""
-    rows = obs.where(F.col("temp").isNotNull() & F.col("hour").isNotNull())
-    return rows.groupBy("station_id", "month", "hour").agg(
+    key = ("station_id", "month", "hour")
+    return select_measure(obs, "temp", key).where(F.col("hour").isNotNull()).groupBy(*key).agg(
         F.count(F.lit(1)).alias("n_temp"), F.avg("temp").alias("avg_temp"))
 
 
@@ -249,9 +250,8 @@ def approx_distinct_stations(obs: DataFrame, rsd: float = 0.01) -> DataFrame:
 def approx_temperature_percentiles(obs: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate 10th, 50th and 90th percentile temperature per
     station-month; each value is one of the readings."""
-    rows = obs.where(F.col("temp").isNotNull())
     p = F.percentile_approx("temp", [0.1, 0.5, 0.9], accuracy)
-    agg = rows.groupBy("year", "month", "station_id").agg(
+    agg = select_measure(obs, "temp").groupBy("year", "month", "station_id").agg(
         F.count(F.lit(1)).alias("n_temp"), p.alias("_p"))
     return agg.select("year", "month", "station_id", "n_temp",
                       F.col("_p")[0].alias("p10"), F.col("_p")[1].alias("p50"),

@@ -57,30 +57,6 @@ def position_exprs() -> list[Column]:
     ]
 
 
-def monthly_mean(obs: DataFrame, measures=FOUR_MEASURES, keys=MONTH_KEY) -> DataFrame:
-    """Mean of each measure per group; null with no readings."""
-    return obs.groupBy(*keys).agg(*mean_exprs(measures))
-
-
-def monthly_circular_mean(obs: DataFrame, measure: str = "wind_dir", keys=MONTH_KEY) -> DataFrame:
-    """Unweighted mean of angles: degrees in, radians out."""
-    return obs.groupBy(*keys).agg(circular_mean(F.col(measure)).alias(f"avg_{measure}"))
-
-
-def monthly_variance(obs: DataFrame, measures=FOUR_MEASURES, keys=MONTH_KEY) -> DataFrame:
-    """Sample variance (n - 1); null below two readings."""
-    return obs.groupBy(*keys).agg(*variance_exprs(measures))
-
-
-def monthly_extremes(obs: DataFrame, measures=FOUR_MEASURES, keys=MONTH_KEY) -> DataFrame:
-    return obs.groupBy(*keys).agg(*extreme_exprs(measures))
-
-
-def monthly_position(obs: DataFrame, keys=MONTH_KEY) -> DataFrame:
-    """Count, mean and sample variance of each coordinate."""
-    return obs.groupBy(*keys).agg(*position_exprs())
-
-
 def filter_min_observations(stats: DataFrame, minimum: int = DEFAULT_MIN_OBSERVATIONS) -> DataFrame:
     """Keep groups with at least ``minimum`` latitudes and longitudes."""
     return stats.where(F.least("n_lat", "n_lon") >= minimum)
