@@ -169,10 +169,10 @@ def token_alignment(docs: DataFrame, first: str, second: bytes, work_dir: str) -
     counts.withColumn("second_id", second_id).write.parquet(f"{work_dir}/counts")
     counts = spark.read.parquet(f"{work_dir}/counts")
     best = counts.groupBy("second_id").agg(F.max("n").alias("most"))
-    all_links = counts.agg(F.sum("n").alias("all_links"))
-    counts = (counts.join(best, "second_id").join(F.broadcast(all_links))  # one row
-              .select("pair", "n", (F.col("n") == F.col("most")).alias("best"),
-                      (F.col("n") * FREQUENT_SHARE >= F.col("all_links")).alias("frequent")))
+    all_links = counts.agg(F.sum("n")).first()[0] or 0
+    counts = counts.join(best, "second_id").select(
+        "pair", "n", (F.col("n") == F.col("most")).alias("best"),
+        (F.col("n") * FREQUENT_SHARE >= F.lit(all_links)).alias("frequent"))
 
     # Frequent pairs are few by definition, so they meet the links by broadcast;
     # the others are spread evenly and meet them in a shuffle.
