@@ -72,6 +72,13 @@ def test_packing_places_every_token_once(spark, docs, word_ids):
     assert packing.packed(docs.limit(0), vocabulary("word_bpe_49k.json")).count() == 0
 
 
+def test_partitions_follow_the_size_of_the_texts(docs, word_ids, monkeypatch):
+    monkeypatch.setattr(packing, "PARTITION_BYTES", 1000)
+    rows = packing.packed(docs, vocabulary("word_bpe_49k.json"), length=64).collect()
+    assert sum(r.length for r in rows) == sum(len(ids) + 1 for ids in word_ids)
+    assert max(r.sequence_id >> 32 for r in rows) > 8
+
+
 def test_hilbert_neighbours_touch():
     points = np.array([[x, y, z] for x in range(8) for y in range(8) for z in range(8)])
     keys = packing.hilbert_key(points, 3)

@@ -10,6 +10,7 @@ cut into sequences whose lengths are powers of two, so nothing is padded.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +25,7 @@ DIMENSIONS = 3
 BITS = 16                  # per dimension, of the curve's grid
 HASHED = 4096              # dimensions of the hashed document vector
 SAMPLE_PER_PARTITION = 100
+PARTITION_BYTES = 128 << 20
 
 _PROJECTION = np.random.default_rng(0).normal(size=(HASHED, DIMENSIONS))
 
@@ -146,12 +148,14 @@ def packed(docs: DataFrame, vocabulary: str, length: int = 2048, end_id: int = 1
     id alone, a null ``doc_id`` stays null, repeated rows are packed each, and an empty table gives an
     empty one.  A text of any length is cut like others.
 
-    Partition bounds come from the keys of a sample of the documents, about
-    100 for each partition; they only balance the partitions.
+    There are as many partitions as the session shuffles into, and more where they
+    would hold over ``PARTITION_BYTES`` of text.  Their bounds come from the keys of
+    a sample of the documents, some for each partition; they only balance them.
     """
     spark = docs.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    share = min(1.0, SAMPLE_PER_PARTITION * parts / max(1, docs.count()))
+    n, size = docs.agg(F.count(F.lit(1)), F.sum(F.octet_length("text"))).first()
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil((size or 0) / PARTITION_BYTES))
+    share = min(1.0, SAMPLE_PER_PARTITION * parts / max(1, n))
     keys = np.sort([r["key"] for r in _encoded(docs.sample(share, seed=0), vocabulary, end_id, None).collect()])
     bounds = keys[np.arange(1, parts) * len(keys) // parts] if len(keys) else keys
 
