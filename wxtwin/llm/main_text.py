@@ -11,6 +11,7 @@ on labelled pages, see ``labelled_pages``.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from html import unescape
 
@@ -59,8 +60,11 @@ def leaf_blocks(html: str) -> list[Block]:
     """The blocks with text of a page, in order; white space in a block is
     one space, and character references are decoded."""
     blocks: list[Block] = []
-    # Open elements: tag, ancestor features with its own, nearest mark.
-    stack: list[tuple[str, frozenset[str], str | None]] = [("", frozenset(), None)]
+    # Open elements: tag, ancestor features with its own, nearest mark, nearest
+    # block; and how many of each tag are open, so that a page with very many open
+    # elements need not be walked for each of its parts.
+    stack: list[tuple[str, frozenset[str], str | None, str]] = [("", frozenset(), None, "")]
+    opened: Counter[str] = Counter()
     text: list[str] = []
     linked, hidden, at = 0, "", 0
 
@@ -68,22 +72,26 @@ def leaf_blocks(html: str) -> list[Block]:
         nonlocal linked
         joined = " ".join("".join(text).split())
         if joined:
-            tag = next((t for t, _, _ in reversed(stack) if t in BLOCK_TAGS), "")
-            blocks.append(Block(joined, stack[-1][1], tag, linked, stack[-1][2]))
+            _, above, mark, block = stack[-1]
+            blocks.append(Block(joined, above, block, linked, mark))
         text.clear()
         linked = 0
 
+    def close(position: int) -> None:
+        opened.subtract(t for t, *_ in stack[position:])
+        del stack[position:]
+
     def pop(position: int) -> None:
-        if any(t in BLOCK_TAGS for t, _, _ in stack[position:]):
+        if any(t in BLOCK_TAGS for t, *_ in stack[position:]):
             end_block()
-        del stack[position:]
+        close(position)
 
     while at < len(html):
         m = _TOKEN.search(html, at)
         plain = unescape(html[at:m.start() if m else len(html)])
         if plain and not hidden:
             text.append(plain)
-            if any(t == "a" for t, _, _ in stack):
+            if opened["a"]:
                 linked += len(plain)
         if not m:
             break
@@ -96,7 +104,7 @@ def leaf_blocks(html: str) -> list[Block]:
                 hidden = ""
             continue
         if m[1]:
-            found = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
+            found = opened[tag] and next(i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag)
             if found:
                 pop(found)
             elif tag in BLOCK_TAGS:
@@ -117,9 +125,9 @@ def leaf_blocks(html: str) -> list[Block]:
             if tag in BLOCK_TAGS:
                 end_block()
                 ends = SIBLINGS.get(tag, {"p"})
-                for i in range(len(stack) - 1, 0, -1):
+                for i in range(len(stack) - 1, 0, -1) if any(opened[t] for t in ends) else ():
                     if stack[i][0] in ends:
-                        del stack[i:]
+                        close(i)
                         break
                     if stack[i][0] in CONTAINERS or stack[i][0] in BLOCK_TAGS and tag not in SIBLINGS:
                         break
@@ -127,8 +135,10 @@ def leaf_blocks(html: str) -> list[Block]:
             for names in _NAMES.findall(m[3]):
                 words.update(f"name:{w.lower()}" for w in _NAME_WORD.findall("".join(names)))
             mark = re.search(r'data-main="(\w+)"', m[3])
-            _, above, old = stack[-1]
-            stack.append((tag, above | words if words else above, mark[1] if mark else old))
+            _, above, old, block = stack[-1]
+            stack.append((tag, above | words if words else above, mark[1] if mark else old,
+                          tag if tag in BLOCK_TAGS else block))
+            opened[tag] += 1
     end_block()
     return blocks
 
