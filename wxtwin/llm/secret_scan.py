@@ -22,6 +22,8 @@ random after all.  The rest are reported.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,25 +51,33 @@ BINS_PER_UNIT = 50         # of the logarithm of a p-value
 
 
 SPANS = "array<struct<start:bigint,kind:int,stop:bigint>>"
+UTF32_MARK = b"\x00\x00\xfe\xff"     # the byte order mark, which decoding removes
+
+
+def _running(items: F.Column, combined: Callable[[F.Column, F.Column], F.Column]) -> F.Column:
+    """Combine each item of an array with all before it, as in a running sum.
+
+    Every step combines items twice as far apart as the step before, so the
+    time grows with ``n log n``.  ``combined`` takes an item and an earlier one.
+    """
+    def step(a: F.Column, apart: F.Column) -> F.Column:
+        return F.when(F.size(a) > apart, F.transform(
+            a, lambda x, i: F.when(i >= apart, combined(x, a[i - apart])).otherwise(x))).otherwise(a)
+
+    return F.aggregate(F.array(*[F.lit(1 << i) for i in range(31)]), items, step)
 
 
 def _matches(text: F.Column, pattern: str) -> F.Column:
     """``start``, ``stop`` (exclusive, in characters) and ``s`` of all matches
     in order; null when there is none."""
-    none = F.expr("cast(array() as array<struct<start:bigint,stop:bigint,s:string>>)")
-
-    def step(acc: F.Column, p: F.Column) -> F.Column:
-        start = acc["at"] + F.length(p["gap"])
-        stop = start + F.length(p["hit"])
-        return F.struct(stop.alias("at"), F.concat(acc["found"], F.array(F.struct(
-            start.alias("start"), stop.alias("stop"), p["hit"].alias("s")))).alias("found"))
-
     pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
                           F.regexp_extract_all(text, F.lit(pattern), 0).alias("hit"))
-    walked = F.aggregate(F.filter(pieces, lambda p: p["hit"].isNotNull()),
-                         F.struct(F.lit(0).cast("long").alias("at"), none.alias("found")),
-                         step, lambda acc: acc["found"])
-    return F.when(text.rlike(pattern), walked)
+    # Each match with its length and that of the text since the match before.
+    sized = F.transform(F.filter(pieces, lambda p: p["hit"].isNotNull()), lambda p: F.struct(
+        (F.length(p["gap"]) + F.length(p["hit"])).cast("long").alias("stop"), p["hit"].alias("s")))
+    placed = _running(sized, lambda m, before: F.struct((m["stop"] + before["stop"]).alias("stop"), m["s"].alias("s")))
+    return F.when(text.rlike(pattern), F.transform(placed, lambda m: F.struct(
+        (m["stop"] - F.length(m["s"])).alias("start"), m["stop"].alias("stop"), m["s"].alias("s"))))
 
 
 def _spans(kind: str, matches: F.Column) -> F.Column:
@@ -147,7 +157,9 @@ def find_secrets(docs: DataFrame, work_dir: str) -> DataFrame:
 
     Positions count characters from 0, ``stop`` is exclusive.  ``docs`` has
     ``doc_id`` and ``text``; each of its rows gives one, also where ids repeat
-    or are null.  Null and empty texts have no span.
+    or are null.  Null and empty texts have no span, and an empty table gives
+    an empty one.  Texts are searched whole, in time about linear in their
+    length and their number of matches.
     Strings that a pattern found are not reported again as random.  What the
     texts are searched for once is stored in ``work_dir``, which must not exist.
     """
@@ -166,26 +178,49 @@ def find_secrets(docs: DataFrame, work_dir: str) -> DataFrame:
               .groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
               .agg(F.collect_set(F.struct("start", "stop", "s")).alias("random")))
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
-    base = F.concat(*[_spans(k, F.col(k)) for k in KINDS[:3]])
-    return (found.select("doc_id", "text_hash", base.alias("base")).join(random, same, "left")
-            .select("doc_id", "text_hash", F.array_sort(F.concat("base", F.filter(
-                _spans("random", F.col("random")),
-                lambda r: ~F.exists("base", lambda b: (b["start"] <= r["start"]) & (r["stop"] <= b["stop"])))))
-                .alias("spans")))
+    spans = F.concat(*[_spans(k, F.col(k)) for k in KINDS[:3]], _spans("random", F.col("random")))
+    return (found.join(random, same, "left")
+            .select("doc_id", "text_hash", _without_known(F.array_sort(spans)).alias("spans")))
+
+
+def _without_known(spans: F.Column) -> F.Column:
+    """Drop random spans that lie within the span of a pattern.  ``spans`` is
+    sorted, so that only earlier ones can hold a span."""
+    is_random = KINDS.index("random")
+    reach = _running(
+        F.transform(spans, lambda s: F.struct(
+            s.alias("span"), F.when(s["kind"] < is_random, s["stop"]).otherwise(F.lit(0)).alias("reach"))),
+        lambda x, before: F.struct(x["span"].alias("span"), F.greatest(x["reach"], before["reach"]).alias("reach")))
+    return F.transform(F.filter(reach, lambda x: (x["span"]["kind"] < is_random) | (x["span"]["stop"] > x["reach"])),
+                       lambda x: x["span"])
 
 
 def redacted(text: F.Column, spans: F.Column, put: str = "[secret]") -> F.Column:
-    """``text`` with each span, or run of overlapping spans, replaced."""
-    def step(acc: F.Column, s: F.Column) -> F.Column:
-        new = s["start"] >= acc["at"]
-        return F.struct(
-            F.greatest(acc["at"], s["stop"]).alias("at"),
-            F.when(new, F.concat(acc["out"], F.substring(text, (acc["at"] + 1).cast("int"),
-                                                         (s["start"] - acc["at"]).cast("int")), F.lit(put)))
-            .otherwise(acc["out"]).alias("out"))
-    return F.aggregate(spans, F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out")), step,
-                       lambda acc: F.concat(acc["out"], F.substring(text, (acc["at"] + 1).cast("int"),
-                                                                    F.length(text))))
+    """``text`` with each span, or run of overlapping spans, replaced.
+
+    ``spans`` is in order; without any, the text stays.  The text is cut in a
+    form with four bytes per character, in which every position is found at
+    once; it may have up to 500 million characters.
+    """
+    reach = _running(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["stop"].alias("stop"))),
+                     lambda s, before: F.struct(s["start"].alias("start"),
+                                                F.greatest(s["stop"], before["stop"]).alias("stop")))
+
+    def cut(row: F.Column) -> F.Column:
+        def part(start: F.Column, stop: F.Column) -> F.Column:
+            piece = F.substring(row["chars"], (4 * start + 1).cast("int"), (4 * (stop - start)).cast("int"))
+            return F.decode(F.concat(F.lit(UTF32_MARK), piece), "UTF-32")
+
+        after = F.transform(row["reach"], lambda s, i: F.struct(
+            F.when(i > 0, row["reach"][i - 1]["stop"]).otherwise(F.lit(0)).alias("at"), s["start"].alias("start")))
+        last = F.coalesce(F.try_element_at(row["reach"], F.lit(-1))["stop"], F.lit(0))
+        return F.concat(
+            F.array_join(F.transform(F.filter(after, lambda p: p["start"] >= p["at"]),
+                                     lambda p: F.concat(part(p["at"], p["start"]), F.lit(put))), ""),
+            part(last, F.length(row["chars"]) / 4))
+
+    # A lambda's variable is computed once, not again for every span.
+    return F.transform(F.array(F.struct(F.encode(text, "UTF-32").alias("chars"), reach.alias("reach"))), cut)[0]
 
 
 def listed(spans: F.Column) -> F.Column:
