@@ -116,11 +116,24 @@ def test_long_near_copies_are_compared_in_parts(spark, scratch, monkeypatch):
     assert got == {i: 0 for i in range(20)} | {20: 20}
     distinct = spark.read.parquet(f"{scratch}/near/distinct").where("n_shingles > 1000")
     groups = distinct.select(F.col("set_id").alias("node"), F.lit(1).cast("long").alias("component"))
-    tasks = (jaccard.dealt(docs, groups, distinct, 4).groupBy("low", "high", "part")
+    tasks = (jaccard.dealt(docs, jaccard.in_blocks(groups, distinct), 4).groupBy("low", "high", "part")
              .agg(F.sum(F.size("grams")).alias("n")).collect())
     assert max(r.n for r in tasks) < 4 * 1000
 
 
+def test_chains_and_crowds_of_near_copies(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK", 4)
+    # Made-up texts: in the chain, only neighbours are similar enough; the crowd is one text with one change each.
+    chain = [" ".join(f"c{k}" for k in range(12 * i, 12 * i + 200)) for i in range(30)]
+    crowd = [" ".join(f"x{i}" if k == 5 * i else f"d{k}" for k in range(200)) for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate(chain + crowd)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in jaccard.near_duplicates(docs, f"{scratch}/near").collect()}
+    assert got == {i: 0 if i < 30 else 30 for i in range(70)}
+    again = spark.read.parquet(f"{scratch}/near/members").join(
+        spark.read.parquet(f"{scratch}/near/rest").select(F.col("a").alias("node")), "node").select("node").distinct()
+    assert {r.node for r in again.collect()} <= set(range(30))
+
+
 def test_overlaps_are_summed_over_fragments(monkeypatch):
     monkeypatch.setattr(jaccard, "FRAGMENT", 3)
     rng = np.random.default_rng(0)

@@ -13,8 +13,11 @@ into fragments cuts every document's set into segments.
   classed by size, and every set also takes part in the next larger class.
 * **Verification.**  Sets that are connected by equal segments form a group.
   Groups are cut into blocks, and the order of n-grams into as many parts as
-  keep a block's n-grams in one part few.  For each pair of blocks the overlaps
-  of all their pairs are counted part by part and summed per pair.
+  keep a block's n-grams in one part few.  For a pair of blocks the overlaps
+  of all their pairs are counted part by part and summed per pair.  First, all
+  blocks of a group meet its first one, which connects most near copies.  Only
+  sets that stay outside the group's largest component then meet all others,
+  so the work grows with the size of a group, not with its square.
 
 Equal sets are reduced to one first, so copies cost nothing further.
 """
@@ -126,10 +129,9 @@ def set_key(s: np.ndarray) -> int | None:
     return int(mix(mix(s).sum(keepdims=True) + _U(len(s)))[0]) >> 1 if len(s) else None
 
 
-def dealt(docs: DataFrame, groups: DataFrame, distinct: DataFrame, n: int) -> DataFrame:
-    """The sets of each group for comparison: a row for each set, pair of
-    blocks (``low`` and ``high``) and part of the n-grams' order, with the
-    n-grams ``grams`` in it and the ``size`` of the whole set.
+def in_blocks(groups: DataFrame, distinct: DataFrame) -> DataFrame:
+    """The sets of each group with their ``block``, the group's number of
+    ``blocks`` and the number of ``parts`` of the n-grams' order.
 
     ``groups`` has ``node`` (a set's identifier) and ``component``,
     ``distinct`` has ``set_id``, ``node`` (a document with that set) and ``n_shingles``.
@@ -139,10 +141,43 @@ def dealt(docs: DataFrame, groups: DataFrame, distinct: DataFrame, n: int) -> Da
                                           F.sum("n_shingles").alias("all"), F.max("n_shingles").alias("most"))
              .select("group", "blocks", F.ceil((F.col("all") / F.col("blocks") + F.col("most")) / PART)
                      .cast("int").alias("parts")))
-    members = (members.join(shape, "group")
-               .select("set_id", "node", "group", "blocks", "parts",
-                       F.expr("int(pmod(xxhash64(set_id), blocks))").alias("block")))
-    kept = ["set_id", "node", "group", "blocks", "block"]
+    return (members.join(shape, "group")
+            .select("set_id", "node", "group", "blocks", "parts",
+                    F.expr("int(pmod(xxhash64(set_id), blocks))").alias("block"),
+                    F.lit(0).alias("rest_blocks"), F.lit(None).cast("int").alias("rest_block")))
+
+
+def outside(members: DataFrame, found: DataFrame, work_dir: str) -> DataFrame:
+    """Of groups with several blocks, those with sets that the links ``found``
+    leave outside the largest component.  These sets have a ``rest_block``,
+    counted from 1; ``rest_blocks`` is their number in the group."""
+    large = members.where("blocks > 1")
+    edges = found.join(large.select(F.col("node").alias("a")), "a", "left_semi")
+    known = (large.join(connected_components(edges, work_dir), "node", "left")
+             .withColumn("component", F.coalesce("component", "node")))
+    largest = (known.groupBy("group", "component").count()
+               .groupBy("group").agg(F.max(F.struct("count", "component"))["component"].alias("largest"),
+                                     F.ceil((F.sum("count") - F.max("count")) / BLOCK).cast("int").alias("rest")))
+    return (known.join(largest.where("rest > 0"), "group")
+            .select("set_id", "node", "group", "blocks", "parts", "block", F.col("rest").alias("rest_blocks"),
+                    F.expr("if(component <> largest, 1 + int(pmod(xxhash64(set_id), rest)), null)")
+                    .alias("rest_block")))
+
+
+# Where a set goes: its block there, and the pair of blocks that meet.
+WITH_FIRST_BLOCK = """transform(if(block = 0, sequence(0, blocks - 1), array(block)),
+                                j -> struct(block, 0 AS low, j AS high))"""
+REST_WITH_ALL = """concat(
+    transform(sequence(1, rest_blocks), r -> struct(block, -r AS low, block AS high)),
+    transform(filter(sequence(0, blocks - 1), j -> rest_block IS NOT NULL),
+              j -> struct(-rest_block AS block, -rest_block AS low, j AS high)))"""
+
+
+def dealt(docs: DataFrame, members: DataFrame, n: int, meet: str = WITH_FIRST_BLOCK) -> DataFrame:
+    """The sets of each group for comparison: a row for each set, pair of
+    blocks (``low`` and ``high``) and part of the n-grams' order, with the
+    n-grams ``grams`` in it and the ``size`` of the whole set."""
+    kept = ["set_id", "node", "group", "blocks", "block", "rest_blocks", "rest_block"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -178,11 +213,10 @@ def dealt(docs: DataFrame, groups: DataFrame, distinct: DataFrame, n: int) -> Da
                 yield sent()
     return (docs.select(F.col("doc_id").alias("node"), "text").join(members, "node")
             .select(*kept, "parts", "text")
-            .mapInArrow(cut, "set_id long, node long, group long, blocks int, block int, part int, size long, "
-                             "grams array<long>")
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .select("set_id", "node", "group", "block", "part", "size", "grams",
-                    F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
+            .mapInArrow(cut, "set_id long, node long, group long, blocks int, block int, rest_blocks int, "
+                             "rest_block int, part int, size long, grams array<long>")
+            .withColumn("to", F.explode(F.expr(meet)))
+            .select("set_id", "node", "group", "part", "size", "grams", "to.*"))
 
 
 def _set_rows(docs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -286,7 +320,8 @@ def near_duplicates(docs: DataFrame, work_dir: str, n: int = WORDS, percent: int
     one row per row of ``docs`` (``doc_id`` and ``text`` are read):
     ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id of the
     group.  A null text or one without words has no n-gram and is linked to
-    nothing.  Intermediate tables go to ``work_dir``, which must not exist.
+    nothing; an empty table gives an empty one.  Texts are compared whole,
+    whatever their length.  Intermediate tables go to ``work_dir``, which must not exist.
     """
     spark = docs.sparkSession
     _set_rows(docs, n, percent).write.parquet(f"{work_dir}/sets")
@@ -313,10 +348,20 @@ def near_duplicates(docs: DataFrame, work_dir: str, n: int = WORDS, percent: int
     def links(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _links(parts, percent)
 
-    found = (dealt(docs, groups, distinct, n).groupBy("group", "low", "high", "part")
-             .applyInArrow(_overlaps, "group long, low int, high int, left array<long>, right array<long>, "
-                                      "left_size array<long>, right_size array<long>, both array<int>")
-             .groupBy("group", "low", "high").applyInArrow(links, "a long, b long"))
+    def compared(sets_in_blocks: DataFrame, name: str) -> DataFrame:
+        (sets_in_blocks.groupBy("group", "low", "high", "part")
+         .applyInArrow(_overlaps, "group long, low int, high int, left array<long>, right array<long>, "
+                                  "left_size array<long>, right_size array<long>, both array<int>")
+         .groupBy("group", "low", "high").applyInArrow(links, "a long, b long")
+         .write.parquet(f"{work_dir}/{name}"))
+        return spark.read.parquet(f"{work_dir}/{name}")
+
+    in_blocks(groups, distinct).write.parquet(f"{work_dir}/members")
+    members = spark.read.parquet(f"{work_dir}/members")
+    found = compared(dealt(docs, members, n), "first")
+    if members.where("blocks > 1").limit(1).count():
+        rest = outside(members, found, f"{work_dir}/known")
+        found = found.unionByName(compared(dealt(docs, rest, n, REST_WITH_ALL), "rest"))
     named = (distinct.join(connected_components(found, f"{work_dir}/links"), "node", "left")
              .select("set_id", F.coalesce("component", "node").alias("component_id")))
     return (sets.where("set_id IS NOT NULL").join(named, "set_id")
