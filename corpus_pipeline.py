@@ -5,6 +5,9 @@ that the step before left and the folder of the stored tables, and returns
 documents with the same columns; the last returns the pieces of the packed
 sequences.  ``run`` applies them to the stored documents and keeps each
 step's result as a table, so a stopped run loses one step at most.
+
+Every step reads whole texts of any length, handles repeated rows one by one,
+keeps columns that it does not know, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -23,12 +26,13 @@ def _labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_sound(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
+    """Drop documents that fail the quality rules, as null and empty texts do."""
     return quality_rules.judged(docs, _labels(spark, tables_dir)).where("kept").select("row.*")
 
 
 def keep_target_like(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Draw documents by how much they read like those labelled good."""
+    """Draw documents by how much they read like those labelled good; null and
+    empty texts are not drawn."""
     drawn = resampling.resample(docs, _labels(spark, tables_dir), job_dir(spark, "importance"))
     return drawn.where("kept").select("row.*")
 
@@ -41,21 +45,23 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replace secrets in texts by a placeholder."""
+    """Replace secrets in texts by a placeholder, and count the characters anew
+    where the documents have a column ``n_chars``.  Null and empty texts stay."""
     found = secret_scan.find_secrets(docs, job_dir(spark, "secrets")).where(F.size("spans") > 0).distinct()
     same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("row.text") == F.col("text_hash"))
     row, hit = F.col("row"), F.col("spans").isNotNull()
     clean = F.when(hit, secret_scan.redacted(row["text"], F.col("spans"))).otherwise(row["text"])
-    n_chars = F.when(hit, F.length(row["text"]).cast("long")).otherwise(row["n_chars"])
-    return (docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    rows = (docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
             .join(found, same, "left")
-            .withColumn("row", row.withField("text", clean))
-            .withColumn("row", row.withField("n_chars", n_chars))
-            .select("row.*"))
+            .withColumn("row", row.withField("text", clean)))
+    if "n_chars" in docs.columns:
+        n_chars = F.when(hit, F.length(row["text"]).cast("long")).otherwise(row["n_chars"])
+        rows = rows.withColumn("row", row.withField("n_chars", n_chars))
+    return rows.select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pack the documents into sequences."""
+    """Pack the documents into sequences; a null or empty text is its end mark alone."""
     return pack_digests(docs)
 
 
