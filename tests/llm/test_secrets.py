@@ -24,7 +24,7 @@ def made_up_texts():
     """Credentials made up for the test, between odd characters."""
     rng = random.Random(4)
     parts = ["password", "Passwd", "TOKEN", "api_key", "apikey", "secret", "=", ":", " ", "  ", "\"", "'", "\n", "é", "😀",
-             "﻿", "AKIA", "ABCDEFGHIJKLMNOP", "0123456789ab", "cdef", "x", "-", "a.b/c", "7Gk29sLqPz81MnbV3cXa0"]
+             "\ufeff", "AKIA", "ABCDEFGHIJKLMNOP", "0123456789ab", "cdef", "x", "-", "a.b/c", "7Gk29sLqPz81MnbV3cXa0"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(60))) for _ in range(400)]
     sums = "\n".join(f"{rng.getrandbits(256):064x}  file{i}" for i in range(700))
     return [*texts, texts[0], None, "", sums]
