@@ -3,7 +3,9 @@ components and the learned forecast."""
 
 from __future__ import annotations
 
+import datetime as dt
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,6 +39,23 @@ def test_line_versions_any_order_and_twice(spark, data_root, scratch):
     assert_same_rows(collect(got, cols), rows_of(expected, cols))
 
 
+def test_small_delivery_leaves_other_folders(spark, scratch):
+    def deliver(*lines):
+        rows = [(m, n, v, dt.datetime(2015, 1, day)) for m, n, v, day in lines]
+        history.upsert_line_versions(
+            spark, spark.createDataFrame(rows, "member string, line_no int, value string, landed_at timestamp"), scratch)
+        return set(Path(scratch).rglob("*.parquet"))
+
+    members = [f"2014/{i}.gz" for i in range(40)]
+    before = deliver(*[(m, 1, "old", 1) for m in members])
+    after = deliver((members[0], 1, "new", 2), (members[0], 2, "more", 2))
+    rewritten = {p.parent for p in before - after}
+    assert rewritten == {p.parent for p in after - before}
+    assert len(rewritten) == 2      # one folder of each table
+    latest = {(r.member, r.line_no): (r.value, r.n_versions) for r in spark.read.parquet(f"{scratch}/latest").collect()}
+    assert latest == {(m, 1): ("old", 1) for m in members} | {(members[0], 1): ("new", 2), (members[0], 2): ("more", 1)}
+
+
 def test_catalog_merge_is_idempotent(spark, data_root, scratch):
     lines = read_table(spark, f"{data_root}/sf0.001", "surface_lines")
     once = history.merge_landing_days(spark, lines, f"{scratch}/a")

@@ -256,6 +256,23 @@ def weather_twins(origins: DataFrame, targets: DataFrame, attributes=None,
     )
 
 
+def standardized_twins(origins: DataFrame, targets: DataFrame, attributes=None) -> DataFrame:
+    """``weather_twins`` after each chosen attribute of both sides became its
+    distance from the mean of the targets with both coordinates, in their sample
+    deviations; an attribute without spread is null everywhere."""
+    attrs = chosen_attributes(attributes)
+    located = targets.where(F.col("avg_lat").isNotNull() & F.col("avg_lon").isNotNull())
+    scale = located.agg(*[F.avg(a).alias(f"mean_{a}") for a in attrs],
+                        *[F.stddev_samp(a).alias(f"spread_{a}") for a in attrs]).first()
+
+    def rescaled(profiles: DataFrame) -> DataFrame:
+        return profiles.withColumns({
+            a: (F.col(a) - F.lit(scale[f"mean_{a}"])) / F.lit(scale[f"spread_{a}"]) if scale[f"spread_{a}"]
+            else F.lit(None).cast("double") for a in attrs})
+
+    return weather_twins(rescaled(origins), rescaled(targets), attrs)
+
+
 def nearest_station(origins: DataFrame, targets: DataFrame, station_id: str,
                     attributes=None, origin_key: str = "station_id", **tuning) -> DataFrame:
     """The twin of one station: ``weather_twins`` for the origin rows of

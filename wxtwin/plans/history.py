@@ -20,6 +20,16 @@ from wxtwin.plans.monthly import FULL_RECORDS_SQL
 from wxtwin.sources.store import clustered, path_exists
 
 
+# Folders of the line tables per source year; part of their layout on disk.
+SHARDS = 16
+
+
+def _folder() -> F.Column:
+    """Where a line is stored: its source year and a share of that year's members."""
+    shard = F.pmod(F.xxhash64("member"), F.lit(SHARDS)).cast("string")
+    return F.concat_ws("_", F.substring_index("member", "/", 1), shard)
+
+
 def _overwrite_partitions(df: DataFrame, path: str, cols: tuple[str, ...]) -> None:
     (clustered(df, *cols).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path))
@@ -28,22 +38,19 @@ def _overwrite_partitions(df: DataFrame, path: str, cols: tuple[str, ...]) -> No
 def upsert_line_versions(spark: SparkSession, delivery: DataFrame, store: str) -> None:
     """Merge one delivery of raw lines into ``<store>/versions`` (distinct
     versions of each line) and ``<store>/latest`` (the newest version of
-    each line), touching only the folders of the delivery's source years.
+    each line).  Only the folders that hold members of the delivery are read
+    and rewritten: a few of each source year for a small delivery.
     """
     shared_dir(spark)
     versions_path, latest_path = f"{store}/versions", f"{store}/latest"
-    new = (delivery.select("member", "line_no", "value", "landed_at")
-           .withColumn("member_dir", F.substring_index("member", "/", 1)))
+    merged = delivery.select("member", "line_no", "value", "landed_at").withColumn("folder", _folder())
     if path_exists(spark, versions_path):
-        touched = new.select("member_dir").distinct()
-        old = spark.read.parquet(versions_path).join(F.broadcast(touched), "member_dir")
-        merged = old.unionByName(new)
-    else:
-        merged = new
+        # One name per folder; as a filter of values they prune the scan.
+        touched = [r.folder for r in merged.select("folder").distinct().collect()]
+        merged = spark.read.parquet(versions_path).where(F.col("folder").isin(touched)).unionByName(merged)
     merged = merged.dropDuplicates(["member", "line_no", "landed_at"]).checkpoint()
-    _overwrite_partitions(merged, versions_path, ("member_dir",))
-    latest = latest_versions(merged).withColumn("member_dir", F.substring_index("member", "/", 1))
-    _overwrite_partitions(latest, latest_path, ("member_dir",))
+    _overwrite_partitions(merged, versions_path, ("folder",))
+    _overwrite_partitions(latest_versions(merged).withColumn("folder", _folder()), latest_path, ("folder",))
 
 
 def latest_line_versions(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:

@@ -206,26 +206,10 @@ def standardized_weather_twins(spark: SparkSession, tables_dir: str, origin=DEFA
     """Twins after rescaling each chosen attribute to unit spread, with
     the mean and sample deviation of the target month's profiles that
     have both coordinates."""
-    attrs = S.chosen_attributes(attributes)
     s = summary_months(spark, tables_dir, [origin, target])
     o = s.where((F.col("year") == origin[0]) & (F.col("month") == origin[1]))
     t = s.where((F.col("year") == target[0]) & (F.col("month") == target[1]))
-    located = t.where(F.col("avg_lat").isNotNull() & F.col("avg_lon").isNotNull())
-    scale = located.agg(*[F.avg(a).alias(f"_m_{a}") for a in attrs],
-                        *[F.stddev_samp(a).alias(f"_s_{a}") for a in attrs])
-
-    def rescale(df: DataFrame) -> DataFrame:
-        # ``scale`` is a global aggregate: exactly one row of constants.
-        df = df.withColumn("_one", F.lit(1)).join(
-            F.broadcast(scale.withColumn("_one", F.lit(1))), "_one").drop("_one")
-        for a in attrs:
-            sd = F.col(f"_s_{a}")
-            df = df.withColumn(a, F.when(sd.isNotNull() & (sd != 0),
-                                         (F.col(a) - F.col(f"_m_{a}")) / sd))
-        return df.drop(*[c for c in scale.columns])
-
-    r = S.weather_twins(rescale(o), rescale(t), attrs)
-    return r.select("origin_id", "match_id", "distance")
+    return S.standardized_twins(o, t, attributes).select("origin_id", "match_id", "distance")
 
 
 def approx_weather_twins(spark: SparkSession, tables_dir: str, origin=DEFAULT_ORIGIN,
