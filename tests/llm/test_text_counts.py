@@ -131,6 +131,23 @@ def test_chains_and_crowds_of_near_copies(spark, scratch, monkeypatch):
     assert got == {i: 0 if i < 30 else 30 for i in range(70)}
 
 
+def test_common_passages_do_not_connect_texts(spark, scratch, monkeypatch):
+    compared = []
+    whole = jaccard.dealt
+
+    def dealt(docs, groups, distinct, n):
+        compared.append(groups.count())
+        return whole(docs, groups, distinct, n)
+    monkeypatch.setattr(jaccard, "dealt", dealt)
+    # Made-up texts: each holds two of thirty common passages, and two of them are near copies.
+    passages = [" ".join(f"p{i}x{k}" for k in range(40)) for i in range(30)]
+    texts = [" ".join([passages[i % 30], *(f"o{i}x{k}" for k in range(120)), passages[(i + 1) % 30]]) for i in range(90)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[7] + " end"])), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in jaccard.near_duplicates(docs, f"{scratch}/near").collect()}
+    assert got == {i: i for i in range(90)} | {90: 7}
+    assert compared[0] < 10
+
+
 def test_overlaps_are_summed_over_fragments(monkeypatch):
     monkeypatch.setattr(jaccard, "FRAGMENT", 3)
     rng = np.random.default_rng(0)
