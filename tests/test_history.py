@@ -56,6 +56,15 @@ def test_small_delivery_leaves_other_folders(spark, scratch):
     assert latest == {(m, 1): ("old", 1) for m in members} | {(members[0], 1): ("new", 2), (members[0], 2): ("more", 1)}
 
 
+def test_texts_are_stored_once(spark, scratch):
+    schema = "member string, line_no int, value string, landed_at timestamp"
+    for value, day in (("new", 3), ("old", 1), ("new", 3), ("older", 2)):
+        history.upsert_line_versions(
+            spark, spark.createDataFrame([("2014/1.gz", 1, value, dt.datetime(2015, 1, day))], schema), scratch)
+    assert "value" not in spark.read.parquet(f"{scratch}/versions").columns
+    assert [(r.value, r.landed_at.day, r.n_versions) for r in spark.read.parquet(f"{scratch}/latest").collect()] == [("new", 3, 3)]
+
+
 def test_catalog_merge_is_idempotent(spark, data_root, scratch):
     lines = read_table(spark, f"{data_root}/sf0.001", "surface_lines")
     once = history.merge_landing_days(spark, lines, f"{scratch}/a")

@@ -2,7 +2,7 @@
 raw line, and a catalog of stations.
 
 Both merges are idempotent.  Each keeps what it needs to merge again
-(the distinct versions of a line; a station's per-landing-day partial
+(when the versions of a line landed; a station's per-landing-day partial
 aggregates), writes it with dynamic partition overwrite, and derives the
 published table from it, so re-applying a delivery, applying deliveries
 in another order, or restarting after a stop gives the same table.
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from wxtwin.operators.decode import decode_full_records
 from wxtwin.plans.common import job_dir, raw_lines, shared_dir
-from wxtwin.plans.lines import latest_versions
 from wxtwin.plans.monthly import FULL_RECORDS_SQL
 from wxtwin.sources.store import clustered, path_exists
 
@@ -31,26 +30,43 @@ def _folder() -> F.Column:
 
 
 def _overwrite_partitions(df: DataFrame, path: str, cols: tuple[str, ...]) -> None:
-    (clustered(df, *cols).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path))
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path)
+
+
+def _by_folder(df: DataFrame) -> DataFrame:
+    """``df`` moved to where its folders are written, each by at most ``SHARDS``
+    tasks.  Grouping by ``folder``, ``slice`` and others then moves nothing."""
+    return df.withColumn("slice", F.pmod(F.hash("member"), F.lit(SHARDS))).repartition("folder", "slice")
 
 
 def upsert_line_versions(spark: SparkSession, delivery: DataFrame, store: str) -> None:
-    """Merge one delivery of raw lines into ``<store>/versions`` (distinct
-    versions of each line) and ``<store>/latest`` (the newest version of
+    """Merge one delivery of raw lines into ``<store>/versions`` (when each
+    version of a line landed) and ``<store>/latest`` (the newest version of
     each line).  Only the folders that hold members of the delivery are read
     and rewritten: a few of each source year for a small delivery.
+
+    Every text moves once, and a merge that was stopped can be repeated.
     """
-    shared_dir(spark)
     versions_path, latest_path = f"{store}/versions", f"{store}/latest"
-    merged = delivery.select("member", "line_no", "value", "landed_at").withColumn("folder", _folder())
-    if path_exists(spark, versions_path):
-        # One name per folder; as a filter of values they prune the scan.
-        touched = [r.folder for r in merged.select("folder").distinct().collect()]
-        merged = spark.read.parquet(versions_path).where(F.col("folder").isin(touched)).unionByName(merged)
-    merged = merged.dropDuplicates(["member", "line_no", "landed_at"]).checkpoint()
-    _overwrite_partitions(merged, versions_path, ("folder",))
-    _overwrite_partitions(latest_versions(merged).withColumn("folder", _folder()), latest_path, ("folder",))
+    delivery = delivery.select("member", "line_no", "value", "landed_at").withColumn("folder", _folder())
+    # One name per folder; as a filter of values they prune the scan.
+    touched = [r.folder for r in delivery.select("folder").distinct().collect()]
+
+    def with_stored(new: DataFrame, path: str) -> DataFrame:
+        if not path_exists(spark, path):
+            return new
+        return new.unionByName(spark.read.parquet(path).where(F.col("folder").isin(touched)).select(*new.columns))
+
+    line = ["folder", "slice", "member", "line_no"]
+    landings = with_stored(delivery.select("folder", "member", "line_no", "landed_at"), versions_path)
+    _overwrite_partitions(_by_folder(landings).dropDuplicates().drop("slice"), versions_path, ("folder",))
+    landings = spark.read.parquet(versions_path).where(F.col("folder").isin(touched))
+    lines = with_stored(delivery, latest_path).unionByName(
+        landings.withColumnRenamed("landed_at", "version"), allowMissingColumns=True)
+    latest = _by_folder(lines).groupBy(*line).agg(
+        F.max_by(F.struct("value"), "landed_at")["value"].alias("value"), F.max("landed_at").alias("landed_at"),
+        F.count("version").alias("n_versions"))
+    _overwrite_partitions(latest.drop("slice"), latest_path, ("folder",))
 
 
 def latest_line_versions(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
@@ -106,7 +122,7 @@ def merge_landing_days(spark: SparkSession, lines: DataFrame, store: str) -> Dat
     partial, so it changes nothing."""
     shared_dir(spark)
     full = decode_full_records(lines, on_malformed="drop")
-    _overwrite_partitions(_day_partials(full), f"{store}/partials", ("landing_day",))
+    _overwrite_partitions(clustered(_day_partials(full), "landing_day"), f"{store}/partials", ("landing_day",))
     return station_catalog(spark.read.parquet(f"{store}/partials"))
 
 

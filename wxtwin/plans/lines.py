@@ -253,21 +253,6 @@ def report_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def latest_versions(lines: DataFrame) -> DataFrame:
-    """The newest version of every (member, line_no): the row with the
-    latest ``landed_at``, and how many distinct landings the line had.
-
-    Copies that agree in member, line_no and landed_at are one version, so
-    the result does not depend on the order or repetition of deliveries.
-    """
-    latest = F.max_by(F.struct("value"), "landed_at")
-    return lines.groupBy("member", "line_no").agg(
-        latest["value"].alias("value"),
-        F.max("landed_at").alias("landed_at"),
-        F.count_distinct("landed_at").alias("n_versions"),
-    )
-
-
 REPORT_TYPE_MIX_SQL = """WITH full_records AS (
   SELECT strptime(substring(value, 16, 12), '%Y%m%d%H%M') AS obs_ts,
          substring(value, 5, 6) AS station_id,
