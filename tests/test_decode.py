@@ -6,6 +6,7 @@ import math
 
 import pytest
 
+from wxtwin.functions import parse as P
 from wxtwin.operators import decode as D
 from wxtwin.operators import summary as A
 
@@ -53,6 +54,16 @@ def test_variable_tail_changes_nothing(spark):
     assert a == b
 
 
+def test_dates_are_made_from_their_digits(spark):
+    # Made-up times; parsing them by a pattern took most of the time of a full decoding.
+    times = ["201602292359", "201502290000", "201613010000", "201601012400", "201601010060", "2016010100 0"]
+    lines = spark.createDataFrame([("0" * 15 + t,) for t in times], "value string")
+    found = lines.select(P.obs_timestamp("value").cast("string").alias("t"), P.obs_date("value").cast("string").alias("d"))
+    assert [(r.t, r.d) for r in found.collect()] == [
+        ("2016-02-29 23:59:00", "2016-02-29"), (None, None), (None, None), *[(None, "2016-01-01")] * 3]
+    assert "yyyyMMdd" not in D.decode_full_records(lines)._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_full_record(spark):
     r = D.decode_full_records(raw(spark, LINE)).collect()[0]
     assert r.wban_id == "99999" and r.temp == 123 and r.dew_point == -12

@@ -57,10 +57,18 @@ SUMMARY_NUMERIC_REGEX = numeric_fields_regex(SUMMARY_NUMERIC)
 FULL_NUMERIC_REGEX = numeric_fields_regex(FULL_NUMERIC)
 
 
+def _digits(value: Column | str, pos: int, length: int) -> Column:
+    return F.substring(_col(value), pos, length).cast("int")
+
+
 def obs_date(value: Column | str) -> Column:
-    """Observation date from positions 16-23, null unless a real date."""
-    text = fixed(value, "obs_date")
-    return F.when(text.rlike("^[0-9]{8}$"), F.try_to_date(text, "yyyyMMdd"))
+    """Observation date from positions 16-23, null unless a real date.
+
+    It is made from its numbers, which takes far less time than a date pattern.
+    """
+    midnight = F.try_make_timestamp_ntz(_digits(value, 16, 4), _digits(value, 20, 2), _digits(value, 22, 2),
+                                        F.lit(0), F.lit(0), F.lit(0))
+    return F.when(fixed(value, "obs_date").rlike("^[0-9]{8}$"), midnight.cast("date"))
 
 
 def line_problem(value: Column | str) -> Column:
@@ -85,23 +93,14 @@ def obs_hour(value: Column | str) -> Column:
     return F.when(hour.between(0, 23), hour)
 
 
-def obs_minute(value: Column | str) -> Column:
-    text = F.substring(_col(value), 26, 2)
-    minute = F.when(text.rlike("^[0-9]{2}$"), text.cast("int"))
-    return F.when(minute.between(0, 59), minute)
-
-
 def obs_timestamp(value: Column | str) -> Column:
     """Observation date and time as a timestamp without zone, null when the
     date or the HHMM time is not valid."""
-    d = obs_date(value)
-    h = obs_hour(value)
-    m = obs_minute(value)
+    text = F.substring(_col(value), 16, 12)
     return F.when(
-        d.isNotNull() & h.isNotNull() & m.isNotNull(),
-        F.make_timestamp_ntz(
-            F.year(d), F.month(d), F.dayofmonth(d), h, m, F.lit(0)
-        ),
+        text.rlike("^[0-9]{8}(?:[01][0-9]|2[0-3])[0-5][0-9]$"),
+        F.try_make_timestamp_ntz(_digits(value, 16, 4), _digits(value, 20, 2), _digits(value, 22, 2),
+                                 _digits(value, 24, 2), _digits(value, 26, 2), F.lit(0)),
     )
 
 
