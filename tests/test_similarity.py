@@ -199,3 +199,22 @@ def test_pairs_within_a_distance(spark):
     want = {(m, i, j): math.dist(x, y) for m, i, *x in rows for n, j, *y in rows
             if m == n and i < j and math.dist(x, y) <= 20}
     assert {(r.month, r.station_a, r.station_b): r.distance for r in got.collect()} == pytest.approx(want)
+
+
+@pytest.mark.parametrize("k", [1, 3])
+def test_only_pairs_within_the_bound_are_ranked(spark, monkeypatch, k):
+    rng = random.Random(11)
+    rows = [(f"{i:06d}", *[rng.random() for _ in range(5)], 1.0, 1.0) for i in range(600)]
+    ranked, best = [], S._best
+
+    def noted(pairs, *rest):
+        ranked.append(pairs.count())
+        return best(pairs, *rest)
+
+    monkeypatch.setattr(S, "_best", noted)
+    got = S.twin_matches(profiles(spark, rows), profiles(spark, rows), ("avg_temp", "avg_wind_speed"), k=k,
+                         cell_rows=100).collect()
+    want = brute_force(rows, rows, ("avg_temp", "avg_wind_speed"), k=k)
+    assert {(r.station_id, r["rank"], r.match_id) for r in got} == {
+        (s, i, m) for s, found in want.items() for i, (_, m) in enumerate(found, 1)}
+    assert sum(ranked) < 12 * k * len(rows)

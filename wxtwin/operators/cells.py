@@ -26,6 +26,10 @@ WAYS = 16
 SLACK = 1e-9
 
 
+def with_slack(distance: Column) -> Column:
+    return distance * (1 + SLACK) + SLACK
+
+
 def _sum_of_squares(terms: list[Column]) -> Column:
     total = terms[0] * terms[0]
     for t in terms[1:]:
@@ -71,7 +75,7 @@ class Cells:
     def within_reach(self, origins: DataFrame) -> DataFrame:
         """``origins`` once per ``_cell`` whose box is no farther than ``_reach``."""
         found = origins.withColumn("_cell", F.lit(0).cast("long"))
-        reach = F.col("_reach") * (1 + SLACK) + SLACK
+        reach = with_slack(F.col("_reach"))
         for nodes in self.levels[1:]:
             below = broadcast_if_small(nodes.select(*self.group, F.col("_parent").alias("_cell"), F.col("_cell").alias("_below"),
                                                     *[c for d in self.dims for c in (f"_lo{d}", f"_hi{d}")]))

@@ -5,10 +5,11 @@ The search is exact without comparing every origin with every target:
 
 1. **Cells.**  The targets of each search group (for example one target month)
    are cut into cells of nearby profiles (``wxtwin.operators.cells``).
-2. **Bound.**  The k-th smallest distance among the targets of an origin's own
-   cell bounds its answer; so does the far corner of any box with enough stations,
-   which serves origins whose cell has too few others.
-3. **Refine.**  Each origin meets the targets of the cells within that bound.
+2. **Bound.**  The distances of k stations of an origin's own cell bound its
+   answer; so does the far corner of any box with enough stations, which serves
+   origins whose cell has too few others.
+3. **Refine.**  Each origin meets the targets of the cells within that bound, and
+   only pairs within it are ranked.
 
 With ``epsilon > 0`` step 3 only visits cells closer than the bound over
 ``1 + epsilon``, which guarantees a result within that factor of the exact
@@ -22,13 +23,15 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wxtwin.operators.cells import CELL_ROWS, build_cells
+from wxtwin.operators.cells import CELL_ROWS, build_cells, with_slack
 from wxtwin.operators.joins import BROADCAST_ROWS
 from wxtwin.sources.store import stored
 
 # Profile attributes a search may compare, in their canonical order.
 ATTRIBUTES = ("avg_temp", "avg_wind_speed", "avg_ceiling", "avg_wind_dir", "avg_visibility")
 DIMS = tuple(f"_d{j}" for j in range(len(ATTRIBUTES)))
+# Shares per wanted match into which a cell's stations are dealt to bound a search.
+SHARES = 4
 
 def chosen_attributes(attributes=None) -> tuple[str, ...]:
     """Validate an attribute list; ``None`` means all five.  Repeats are
@@ -100,6 +103,20 @@ def _best(pairs: DataFrame, key: list[str], k: int, payload: tuple[str, ...]) ->
             .select(*key, "rank", "_tid", "_b.distance", *[f"_b.{p}" for p in payload]))
 
 
+def _bounds(pairs: DataFrame, key: list[str], k: int) -> DataFrame:
+    """Per origin a distance within which k of its stations lie.
+
+    The stations are dealt to shares, and the k nearest of the shares' nearest
+    stations count.  So the pairs are reduced as they are made, and never sorted.
+    """
+    if k == 1:
+        return pairs.groupBy(*key).agg(F.min("distance").alias("_bound"))
+    share = F.pmod(F.xxhash64("_tid"), F.lit(SHARES * k)).alias("_share")
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy("_bound"))
+    return (pairs.groupBy(*key, share).agg(F.min("distance").alias("_bound"))
+            .withColumn("_rank", rank).where(F.col("_rank") == k).select(*key, "_bound"))
+
+
 def nearest(origins: DataFrame, targets: DataFrame, group: list[str], k: int = 1,
             epsilon: float = 0.0, payload: tuple[str, ...] = (), vector: tuple[str, ...] = DIMS,
             distance: Column | None = None, cell_rows: int = CELL_ROWS) -> DataFrame:
@@ -128,7 +145,7 @@ def nearest(origins: DataFrame, targets: DataFrame, group: list[str], k: int = 1
     if "_spread" not in vector:
         origins, targets = (x.withColumn("_spread", F.lit(0.0)) for x in (origins, targets))
     cells = build_cells(targets, group, DIMS, cell_rows)
-    key, others = [*group, "_oid"], F.col("_tid") != F.col("_sid")
+    key, others, within = [*group, "_oid"], F.col("_tid") != F.col("_sid"), F.lit(True)
 
     def facing(columns: tuple[str, ...] = ()) -> DataFrame:
         return cells.points.select(*group, "_cell", "_tid", *columns, *[F.col(c).alias("_t" + c) for c in vector])
@@ -136,16 +153,17 @@ def nearest(origins: DataFrame, targets: DataFrame, group: list[str], k: int = 1
     if len(cells.levels) > 1:
         origins = stored(cells.at_home(origins, k + 1))
         home = origins.join(facing(), [*group, "_cell"]).where(others).select(*key, "_tid", distance.alias("distance"))
-        bound = _best(home, key, k, ()).where(F.col("rank") == k).select(*key, F.col("distance").alias("_bound"))
         reach = F.least(F.col("_far"), F.col("_bound") / F.lit(1.0 + epsilon))
-        bounded = origins.join(bound, key, "left").withColumn("_reach", reach)
+        bounded = (origins.join(_bounds(home, key, k), key, "left").withColumn("_reach", reach)
+                   .withColumn("_bound", F.coalesce("_bound", "_far")))
         near = cells.within_reach(bounded.drop("_cell"))
         # A shortened reach may miss the own cell, which holds the answer then.
         origins = near.unionByName(bounded).distinct() if epsilon else near
+        within = F.col("distance") <= with_slack(F.col("_bound"))
     else:
         origins = origins.withColumn("_cell", F.lit(0).cast("long"))
     pairs = origins.join(facing(payload), [*group, "_cell"]).where(others).withColumn("distance", distance)
-    return _best(pairs, key, k, payload)
+    return _best(pairs.where(within), key, k, payload)
 
 
 def pairs_within(points: DataFrame, group: list[str], max_distance: float, cell_rows: int = CELL_ROWS) -> DataFrame:
