@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wxtwin.operators import similarity as S
+from wxtwin.operators.cells import _described, build_cells
 
 COLS = ("station_id", "avg_temp", "avg_wind_speed", "avg_ceiling", "avg_wind_dir",
         "avg_visibility", "avg_lat", "avg_lon")
@@ -218,3 +219,14 @@ def test_only_pairs_within_the_bound_are_ranked(spark, monkeypatch, k):
     assert {(r.station_id, r["rank"], r.match_id) for r in got} == {
         (s, i, m) for s, found in want.items() for i, (_, m) in enumerate(found, 1)}
     assert sum(ranked) < 12 * k * len(rows)
+
+
+def test_cells_are_described_without_telling_stations_apart(spark, capsys):
+    rows = [(0, f"{i % 40:06d}", float(i), 0.0) for i in range(60)]
+    points = spark.createDataFrame(rows, "g int, _tid string, _d0 double, _spread double")
+    cells = build_cells(points, ["g"], ("_d0",), 30)
+    assert cells.levels[0].first()["_stations"] == 40
+    stations = {r["_cell"]: r["n"] for r in cells.points.groupBy("_cell").agg(F.count_distinct("_tid").alias("n")).collect()}
+    assert all(r["_stations"] <= stations[r["_cell"]] for r in cells.levels[-1].collect())
+    _described(cells.points, ["g"], ("_d0",), 30).explain()
+    assert "_tid" not in capsys.readouterr().out

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxtwin.operators.joins import broadcast_if_small
@@ -40,7 +40,7 @@ def _sum_of_squares(terms: list[Column]) -> Column:
 @dataclass
 class Cells:
     """``points`` with their ``_cell``, and per level the cells with their parent,
-    bounding box, number of stations and, if they were cut, the cuts."""
+    bounding box, least number of stations and, if they were cut, the cuts."""
 
     points: DataFrame
     levels: list[DataFrame]
@@ -88,7 +88,7 @@ class Cells:
 def _described(points: DataFrame, group: list[str], dims: tuple[str, ...], cell_rows: int) -> DataFrame:
     fractions = F.expr("array(" + ", ".join(f"{i / WAYS}D" for i in range(1, WAYS)) + ")")
     nodes = points.groupBy(*group, "_parent", "_cell").agg(
-        F.count(F.lit(1)).alias("_n"), F.count_distinct("_tid").alias("_stations"), F.max("_spread").alias("_spread"),
+        F.count(F.lit(1)).alias("_n"), F.count_if("_first").alias("_stations"), F.max("_spread").alias("_spread"),
         *[a for d in dims for a in (F.min(d).alias(f"_lo{d}"), F.max(d).alias(f"_hi{d}"),
                                     F.percentile_approx(d, fractions, 1000).alias(f"_q{d}"))])
     width = F.array(*[F.col(f"_hi{d}") - F.col(f"_lo{d}") for d in dims])
@@ -108,6 +108,10 @@ def build_cells(points: DataFrame, group: list[str], dims: tuple[str, ...], cell
     ``dims`` and ``_spread``: by how much, at most, a distance may exceed what the
     dimensions show, as the hypotenuse over the spreads of both points."""
     root = F.lit(0).cast("long")
+    # One row of each station is counted: a cell has at least as many stations, and
+    # no cell's stations must be told apart.
+    first = F.row_number().over(Window.partitionBy(*group, "_tid").orderBy(*dims)) == 1
+    points = points.withColumn("_first", first)
     cells = Cells(stored(points.withColumn("_parent", root).withColumn("_cell", root)), [], group, dims)
     while True:
         cells.levels.append(stored(_described(cells.points, group, dims, cell_rows)))
