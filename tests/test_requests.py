@@ -10,7 +10,10 @@ import re
 import pandas as pd
 import pytest
 
-from wxtwin.plans.requests import twin_request_batch
+from wxtwin.operators.similarity import USE
+from wxtwin.plans.requests import ANSWER_COLUMNS, MonthProfiles, answer_requests, twin_request_batch
+from wxtwin.sources.requests import normalise_requests
+from wxtwin.sources.tables import read_table
 
 KEYS = {"avg-temp": "avg-temp", "avg-wind-speed": "avg-wind-speed", "avg-sky": "avg-sky",
         "avg-wind-direction": "avg-wind-direction", "avg-visibility": "avg-visibility"}
@@ -104,3 +107,17 @@ def test_batch_matches_plain_search(spark, data_root, scale):
         assert g[:3] == w[:3], (rid, g, w)
         if w[3] is not None:
             assert math.isclose(g[3], w[3], rel_tol=1e-9), (rid, g, w)
+
+
+def test_later_batches_reuse_what_was_prepared(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    requests = normalise_requests(read_table(spark, d, "twin_requests"))
+    profiles = MonthProfiles(read_table(spark, d, "month_snapshots"))
+    asked = requests.where("attrs_ok AND target_month IS NOT NULL").select(*MonthProfiles.GROUP, *USE).distinct()
+    first = profiles.cells(asked.where("target_month <= 6"))
+    assert profiles.cells(asked.where("target_month <= 3")) is first
+    assert profiles.cells(asked) is not first
+    assert profiles.cells(asked) is profiles.cells(asked.where("target_month > 3"))
+    cols = ANSWER_COLUMNS
+    want = sorted(map(str, twin_request_batch(spark, d).select(*cols).collect()))
+    assert sorted(map(str, answer_requests(requests, profiles).select(*cols).collect())) == want

@@ -230,3 +230,17 @@ def test_cells_are_described_without_telling_stations_apart(spark, capsys):
     assert all(r["_stations"] <= stations[r["_cell"]] for r in cells.levels[-1].collect())
     _described(cells.points, ["g"], ("_d0",), 30).explain()
     assert "_tid" not in capsys.readouterr().out
+
+
+def test_joined_cells_answer_like_one_table(spark):
+    rng = random.Random(5)
+    # one search group needs several levels of cells, the other only one
+    points = [(g, f"{g}{i:04d}", *[rng.uniform(0, 9) for _ in S.DIMS]) for g, n in (("a", 400), ("b", 5)) for i in range(n)]
+    targets = spark.createDataFrame(points, ["g", "_tid", *S.DIMS])
+    origins = targets.withColumn("_sid", F.col("_tid")).withColumnRenamed("_tid", "_oid")
+    deep, flat = (S.target_cells(targets.where(F.col("g") == g), ["g"], cell_rows=8) for g in "ab")
+    assert len(deep.levels) > len(flat.levels)
+    want = sorted(S.nearest(origins, targets, ["g"]).collect())
+    assert len(want) == 405
+    for cells in (deep.joined(flat), flat.joined(deep)):
+        assert sorted(S.nearest(origins, cells, ["g"]).collect()) == want

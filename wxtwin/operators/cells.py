@@ -47,6 +47,17 @@ class Cells:
     group: list[str]
     dims: tuple[str, ...]
 
+    def joined(self, other: Cells) -> Cells:
+        """These cells and ``other``, which are of other search groups."""
+        depth = max(len(self.levels), len(other.levels))
+        levels = [a.unionByName(b) for a, b in zip(self._deepened(depth), other._deepened(depth), strict=True)]
+        return Cells(self.points.unionByName(other.points), levels, self.group, self.dims)
+
+    def _deepened(self, depth: int) -> list[DataFrame]:
+        # No cell of the last level is cut, so each can be its own only child.
+        last = self.levels[-1].withColumn("_parent", F.col("_cell"))
+        return self.levels + [last] * (depth - len(self.levels))
+
     def _child(self) -> Column:
         value = F.element_at(F.array(*self.dims), F.col("_dim"))
         return F.when(F.col("_dim").isNull(), F.col("_cell")).otherwise(

@@ -23,7 +23,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wxtwin.operators.cells import CELL_ROWS, build_cells, with_slack
+from wxtwin.operators.cells import CELL_ROWS, Cells, build_cells, with_slack
 from wxtwin.operators.joins import BROADCAST_ROWS
 from wxtwin.sources.store import stored
 
@@ -117,7 +117,16 @@ def _bounds(pairs: DataFrame, key: list[str], k: int) -> DataFrame:
             .withColumn("_rank", rank).where(F.col("_rank") == k).select(*key, "_bound"))
 
 
-def nearest(origins: DataFrame, targets: DataFrame, group: list[str], k: int = 1,
+def target_cells(targets: DataFrame, group: list[str], k: int = 1, payload: tuple[str, ...] = (),
+                 vector: tuple[str, ...] = DIMS, cell_rows: int = CELL_ROWS) -> Cells:
+    """The targets of ``nearest`` in cells, for any number of searches."""
+    targets = _cap_duplicates(targets, group, vector, k, payload)
+    if "_spread" not in vector:
+        targets = targets.withColumn("_spread", F.lit(0.0))
+    return build_cells(targets, group, DIMS, cell_rows)
+
+
+def nearest(origins: DataFrame, targets: DataFrame | Cells, group: list[str], k: int = 1,
             epsilon: float = 0.0, payload: tuple[str, ...] = (), vector: tuple[str, ...] = DIMS,
             distance: Column | None = None, cell_rows: int = CELL_ROWS) -> DataFrame:
     """Exact (or 1+epsilon approximate) k nearest targets of every origin.
@@ -125,7 +134,8 @@ def nearest(origins: DataFrame, targets: DataFrame, group: list[str], k: int = 1
     ``origins`` has the ``group`` columns, ``_oid`` (a key that is unique within
     its group), ``_sid`` (its station id) and the ``DIMS`` columns, none null.
     ``targets`` has the ``group`` columns, ``_tid`` (station id), ``DIMS``
-    and the ``payload`` columns.  A target never matches an origin with the
+    and the ``payload`` columns, or are the ``target_cells`` of such a table, made
+    for the same search.  A target never matches an origin with the
     same station id; a station with several target rows counts at its
     smallest distance.  Ties go to the lower ``_tid``.
 
@@ -141,10 +151,9 @@ def nearest(origins: DataFrame, targets: DataFrame, group: list[str], k: int = 1
     if k < 1:
         raise ValueError("k must be at least 1")
     group, distance = list(group), euclidean("", "_t") if distance is None else distance
-    targets = _cap_duplicates(targets, group, vector, k, payload)
+    cells = targets if isinstance(targets, Cells) else target_cells(targets, group, k, payload, vector, cell_rows)
     if "_spread" not in vector:
-        origins, targets = (x.withColumn("_spread", F.lit(0.0)) for x in (origins, targets))
-    cells = build_cells(targets, group, DIMS, cell_rows)
+        origins = origins.withColumn("_spread", F.lit(0.0))
     key, others, within = [*group, "_oid"], F.col("_tid") != F.col("_sid"), F.lit(True)
 
     def facing(columns: tuple[str, ...] = ()) -> DataFrame:
@@ -200,23 +209,31 @@ def masked_has_all() -> Column:
     return cond
 
 
-def masked_twin_matches(origins: DataFrame, targets: DataFrame, group: tuple[str, ...] = (),
+def masked_target_cells(targets: DataFrame, group: tuple[str, ...] = (), k: int = 1,
+                        cell_rows: int = CELL_ROWS) -> Cells:
+    """The targets of ``masked_twin_matches`` in cells, for any number of searches."""
+    group = [*group, *USE]
+    t = (targets.where(masked_has_all() & F.col("avg_lat").isNotNull()
+                       & F.col("avg_lon").isNotNull())
+         .select(*group, F.col("station_id").alias("_tid"),
+                 F.col("avg_lat").alias("match_lat"), F.col("avg_lon").alias("match_lon"),
+                 *masked_vector()))
+    return target_cells(t, group, k, ("match_lat", "match_lon"), cell_rows=cell_rows)
+
+
+def masked_twin_matches(origins: DataFrame, targets: DataFrame | Cells, group: tuple[str, ...] = (),
                         origin_key: str = "station_id", k: int = 1, epsilon: float = 0.0,
-                        **tuning) -> DataFrame:
+                        cell_rows: int = CELL_ROWS) -> DataFrame:
     """Like ``twin_matches``, with the attribute set chosen per row by the
     boolean ``use_`` columns of both sides.  Each distinct attribute set is
-    its own search group, so many searches share one distributed job."""
+    its own search group, so many searches share one distributed job.  ``targets``
+    may be ``masked_target_cells``."""
+    cells = targets if isinstance(targets, Cells) else masked_target_cells(targets, group, k, cell_rows)
     group = [*group, *USE]
     o = (origins.where(masked_has_all())
          .select(*group, F.col(origin_key).alias("_oid"), F.col("station_id").alias("_sid"),
                  *masked_vector()))
-    t = (targets.where(masked_has_all() & F.col("avg_lat").isNotNull()
-                       & F.col("avg_lon").isNotNull())
-         .select(*group, F.col("station_id").alias("_tid"),
-                 F.col("avg_lat").alias("match_lat"), F.col("avg_lon").alias("match_lon"),
-                 *masked_vector()))
-    found = nearest(o, t, group, k=k, epsilon=epsilon, payload=("match_lat", "match_lon"),
-                    **tuning)
+    found = nearest(o, cells, group, k=k, epsilon=epsilon, payload=("match_lat", "match_lon"))
     return found.select(*group, F.col("_oid").alias(origin_key), "rank",
                         F.col("_tid").alias("match_id"), "match_lat", "match_lon", "distance")
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxtwin.operators import similarity as S
+from wxtwin.operators.cells import Cells
 from wxtwin.operators.joins import broadcast_if_small
 from wxtwin.sources.requests import normalise_requests
 from wxtwin.sources.snapshots import all_profiles
@@ -15,35 +16,59 @@ from wxtwin.sources.tables import read_table
 ANSWER_COLUMNS = ("request_id", "status", "origin_id", "match_id", "distance")
 
 
-def answer_requests(requests: DataFrame, profiles: DataFrame) -> DataFrame:
+class MonthProfiles:
+    """The profiles of all month snapshots, ready to be searched.
+
+    Every distinct (target month, attribute set) that requests ask for is one
+    search group.  Its cells are built when it is first asked for and kept, so
+    later batches of requests only pay for their own search.
+    """
+
+    GROUP = ("target_year", "target_month")
+
+    def __init__(self, snapshots: DataFrame) -> None:
+        # A few large month files would otherwise be parsed, and their profiles
+        # then read, by as few tasks.
+        self.rows = stored(all_profiles(snapshots.repartition("path")).repartition("_row"))
+        self._asked: DataFrame | None = None
+        self._cells: Cells | None = None
+
+    def cells(self, wanted: DataFrame) -> Cells:
+        """Cells of at least the ``wanted`` search groups."""
+        new = wanted if self._asked is None else wanted.join(self._asked, wanted.columns, "left_anti")
+        new = stored(new)
+        if self._cells is None or not new.isEmpty():
+            targets = self.rows.withColumnsRenamed({"year": "target_year", "month": "target_month"}).join(
+                broadcast_if_small(new), list(self.GROUP))
+            found = S.masked_target_cells(targets, self.GROUP)
+            self._cells = found if self._cells is None else self._cells.joined(found)
+            self._asked = new if self._asked is None else self._asked.unionByName(new)
+        return self._cells
+
+
+def answer_requests(requests: DataFrame, profiles: MonthProfiles) -> DataFrame:
     """Answer normalised requests against month profiles.
 
-    Every distinct (target month, attribute set) among the requests is one
-    search group, and equal requests are searched once.  A
+    Equal requests are searched once.  A
     request whose origin has several profiles takes the smallest distance
     over them, ties to the lower match id.
     """
+    requests = stored(requests.repartition("request_id"))
     good = requests.where(F.col("attrs_ok") & F.col("origin_month").isNotNull()
                           & F.col("target_month").isNotNull())
     asked = ("origin_year", "origin_month", "origin_id", "target_year", "target_month", *S.USE)
     good = good.withColumn("_ask", F.concat_ws("|", *[F.col(c).cast("string") for c in asked]))
     origin_rows = good.select("_ask", *asked).distinct().join(
-        profiles.select(F.col("year").alias("origin_year"), F.col("month").alias("origin_month"),
+        profiles.rows.select(F.col("year").alias("origin_year"), F.col("month").alias("origin_month"),
                         F.col("station_id").alias("origin_id"), "_row",
                         *S.ATTRIBUTES, "avg_lat", "avg_lon"),
         ["origin_year", "origin_month", "origin_id"])
-    origins = origin_rows.select(
+    origins = stored(origin_rows.select(
         "target_year", "target_month", *S.USE,
         F.concat_ws("#", "_ask", F.col("_row").cast("string")).alias("_okey"),
-        "_ask", F.col("origin_id").alias("station_id"), *S.ATTRIBUTES)
-    wanted = stored(good.select("target_year", "target_month", *S.USE).distinct())
-    targets = profiles.join(
-        broadcast_if_small(wanted.withColumnRenamed("target_year", "year")
-                           .withColumnRenamed("target_month", "month")),
-        ["year", "month"]).withColumnRenamed("year", "target_year").withColumnRenamed(
-        "month", "target_month")
-    found = S.masked_twin_matches(origins, targets, group=("target_year", "target_month"),
-                                  origin_key="_okey")
+        "_ask", F.col("origin_id").alias("station_id"), *S.ATTRIBUTES))
+    wanted = good.where(F.col("target_year").isNotNull()).select(*profiles.GROUP, *S.USE).distinct()
+    found = S.masked_twin_matches(origins, profiles.cells(wanted), group=profiles.GROUP, origin_key="_okey")
     best = (origins.select("_okey", "_ask")
             .join(found.select("_okey", "match_id", "distance"), "_okey", "left")
             .groupBy("_ask").agg(F.min(F.when(F.col("match_id").isNotNull(),
@@ -63,9 +88,7 @@ def answer_requests(requests: DataFrame, profiles: DataFrame) -> DataFrame:
 def twin_request_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer every logged request at once."""
     requests = normalise_requests(read_table(spark, tables_dir, "twin_requests"))
-    # parsed once: the search reads the profiles in several of its jobs
-    profiles = stored(all_profiles(read_table(spark, tables_dir, "month_snapshots")))
-    return answer_requests(requests, profiles)
+    return answer_requests(requests, MonthProfiles(read_table(spark, tables_dir, "month_snapshots")))
 
 
 def twin_request_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wxtwin.plans.requests import ANSWER_COLUMNS, answer_requests
+from wxtwin.plans.requests import ANSWER_COLUMNS, MonthProfiles, answer_requests
 from wxtwin.sources.requests import normalise_requests
-from wxtwin.sources.snapshots import all_profiles
-from wxtwin.sources.store import stored
 from wxtwin.sources.tables import TWIN_REQUESTS
 
 FILES_PER_BATCH = 4
@@ -19,12 +17,13 @@ def twin_answer_stream(spark: SparkSession, request_dir: str, snapshots: DataFra
     """Answer the requests landing in ``request_dir`` against the month
     snapshots, appending each batch's answers to ``<store>/answers``.
 
-    The profiles are parsed once and kept for all batches.  A batch's
+    The profiles are parsed once, and what a batch prepares for its search is
+    kept for the later ones.  A batch's
     answers are written to a folder named by its batch id with overwrite,
     so a replayed batch replaces its own answers and every request is
     answered exactly once.
     """
-    profiles = stored(all_profiles(snapshots))
+    profiles = MonthProfiles(snapshots)
     stream = (spark.readStream.schema(TWIN_REQUESTS)
               .option("maxFilesPerTrigger", files_per_batch).parquet(request_dir))
 
