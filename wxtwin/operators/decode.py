@@ -14,6 +14,7 @@ from wxtwin.functions.layout import BAD_CODES, FIELDS, FULL_LENGTH, MEASURE_CODE
 
 # Columns that identify where a line came from, carried when present.
 PROVENANCE = ("member", "line_no", "landed_at")
+PROBLEM = "_problem"
 
 
 def _provenance(df: DataFrame) -> list[str]:
@@ -30,12 +31,22 @@ def _guard(df: DataFrame, problem: Column, on_malformed: str, what: str) -> Data
     raise ValueError(f"on_malformed must be 'fail' or 'drop', not {on_malformed!r}")
 
 
+def with_problem(raw: DataFrame) -> DataFrame:
+    """``raw`` with what ``line_problem`` finds, for jobs that keep the lines and
+    read them several times: the functions below then do not test them again."""
+    return raw.withColumn(PROBLEM, P.line_problem("value"))
+
+
+def _problem(raw: DataFrame) -> Column:
+    return F.col(PROBLEM) if PROBLEM in raw.columns else P.line_problem("value")
+
+
 def malformed_lines(raw: DataFrame) -> DataFrame:
     """Rows whose line the monthly job cannot use, with the first reason:
     'blank', 'short', 'bad_date' or 'bad_number'."""
     keep = _provenance(raw)
     return (
-        raw.select(*keep, P.line_problem("value").alias("reason"), "value")
+        raw.select(*keep, _problem(raw).alias("reason"), "value")
         .where(F.col("reason").isNotNull())
     )
 
@@ -54,7 +65,7 @@ def decode_observations(raw: DataFrame, on_malformed: str = "fail",
     when the time is not valid) and ``hour`` (null unless 0-23).
     """
     v = F.col("value")
-    checked = _guard(raw, P.line_problem(v), on_malformed, "line")
+    checked = _guard(raw, _problem(raw), on_malformed, "line")
     temp = P.masked_measure(v, "temp", bad_codes)
     # the guard has validated the date, so its parts are plain digits
     cols = [

@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wxtwin.functions import parse as P
 from wxtwin.operators import summary as A
-from wxtwin.operators.decode import decode_observations, malformed_lines
-from wxtwin.sources.store import path_exists
+from wxtwin.operators.decode import PROBLEM, decode_observations, malformed_lines, with_problem
+from wxtwin.sources.store import path_exists, stored
 from wxtwin.sources.tables import SURFACE_LINES
 
 DEFAULT_LATENESS_DAYS = 35
@@ -27,7 +26,10 @@ FILES_PER_BATCH = 4
 def landing_stream(spark: SparkSession, landing_dir: str,
                    files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Raw lines as a stream of the deliveries in ``landing_dir``, oldest
-    files first."""
+    files first.
+
+    A file is read by as many tasks as it has row groups, so large deliveries
+    should be written in small ones (``parquet.block.size``)."""
     return (spark.readStream.schema(SURFACE_LINES)
             .option("maxFilesPerTrigger", files_per_batch)
             .option("latestFirst", False)
@@ -63,9 +65,9 @@ def quarantine_lines(spark: SparkSession, landing_dir: str, store: str, checkpoi
     Runs until the landed files are consumed."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = with_problem(batch).persist()
         _batch_write(malformed_lines(batch), f"{store}/quarantine", batch_id)
-        _batch_write(batch.where(P.is_usable("value")), f"{store}/clean", batch_id)
+        _batch_write(batch.where(F.col(PROBLEM).isNull()).drop(PROBLEM), f"{store}/clean", batch_id)
         batch.unpersist()
 
     q = (landing_stream(spark, landing_dir, files_per_batch).writeStream
@@ -199,26 +201,27 @@ def monthly_summary_stream(spark: SparkSession, landing_dir: str, store: str, ch
     partials_path = f"{store}/partials"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = with_problem(batch).persist()
         _batch_write(malformed_lines(batch), f"{store}/quarantine", batch_id)
         obs = decode_observations(batch, on_malformed="drop")
         late = is_late(allowed_lateness_days)
         _batch_write(obs.where(late), f"{store}/late", batch_id)
-        parts = _partials(obs.where(~late)).withColumn("batch", F.lit(batch_id)).checkpoint()
+        parts = stored(_partials(obs.where(~late)).withColumn("batch", F.lit(batch_id)))
         (parts.repartition("year", "month").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("year", "month", "batch").parquet(partials_path))
-        months = parts.select("year", "month").distinct()
-        if months.limit(1).count():
-            stored = (spark.read.parquet(partials_path)
-                      .join(F.broadcast(months), ["year", "month"]).drop("batch"))
-            fresh = merge_partials(stored).checkpoint()
+        months = parts.select("year", "month").distinct().collect()
+        if months:
+            # Only the folders of these months: the table gains some with every batch.
+            folders = [f"{partials_path}/year={r.year}/month={r.month}" for r in months]
+            known = spark.read.schema(parts.schema).option("basePath", partials_path).parquet(*folders)
+            fresh = stored(merge_partials(known.drop("batch")))
             (fresh.repartition("year", "month").write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic")
              .partitionBy("year", "month").parquet(summary_path))
             published = {(r.year, r.month) for r in fresh.select("year", "month").distinct().collect()}
             empty = fresh.limit(0).drop("year", "month")
-            for r in months.collect():
+            for r in months:
                 if (r.year, r.month) not in published:
                     empty.write.mode("overwrite").parquet(
                         f"{summary_path}/year={r.year}/month={r.month}")
